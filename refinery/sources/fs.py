@@ -40,3 +40,9 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     out = fs.create(hpath, True)
     out.close()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
