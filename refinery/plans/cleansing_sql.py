@@ -324,3 +324,7 @@ LATERAL (SELECT CASE step WHEN 'load_staging' THEN n WHEN 'pad_phone' THEN padde
                           WHEN 'insert_audit' THEN loaded WHEN 'load_clean' THEN loaded
                           ELSE 0 END AS row_count)
 ORDER BY log_id"""
+
+STREAMED_STAGING_SQL = JUDGED_CTE + """
+SELECT raw_id, first_name, last_name, email, phone, birth_date, city, phone_padded, reason
+FROM judged"""

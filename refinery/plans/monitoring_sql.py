@@ -192,3 +192,19 @@ SELECT (SELECT coalesce(max(alert_id), 0) FROM backup_alert)
 FROM backup_log l
 WHERE l.status = 'FAILED'
   AND l.log_id NOT IN (SELECT log_id FROM backup_alert WHERE log_id IS NOT NULL)"""
+
+FAILURE_WINDOWS_SQL = """
+SELECT dataset, date_trunc('hour', ts) AS window_start, count(DISTINCT log_id) AS failures
+FROM run_events WHERE status = 'FAILED' GROUP BY 1, 2"""
+
+STREAMED_ALERTS_SQL = """
+WITH f AS (SELECT log_id, arg_min(dataset, ts) AS dataset, arg_min(kind, ts) AS kind,
+                  arg_min(message, ts) AS message, min(ts) AS ts
+           FROM run_events WHERE status = 'FAILED' GROUP BY log_id)
+SELECT row_number() OVER (ORDER BY log_id) AS alert_id, log_id, dataset,
+       'BACKUP_FAILED' AS alert_type,
+       CASE kind WHEN 'FULL' THEN 'Full' WHEN 'DIFFERENTIAL' THEN 'Differential'
+                 WHEN 'COPY_ONLY' THEN 'Copy-only' ELSE kind END
+         || ' snapshot failed: ' || coalesce(message, 'unknown error') AS description,
+       ts AS raised_at, 'ACTIVE' AS status
+FROM f"""
