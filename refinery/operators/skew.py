@@ -33,10 +33,14 @@ def hot_keys(counts: DataFrame, key: str | Sequence[str], count_col: str = "coun
     """The most frequent keys with at least ``min_rows`` rows, at most ``limit`` of them.
 
     ``counts`` holds one row per key with its row count (a partial-aggregated ``groupBy``).
-    Keys beyond the limit still join correctly, only without spreading.
+    Keys beyond the limit still join correctly, only without spreading. NULL keys are left
+    out: they never match and are spread by :func:`salted_join` anyway.
     """
     keys = _keys(key)
-    return (counts.filter(F.col(count_col) >= min_rows)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return (counts.filter(present & (F.col(count_col) >= min_rows))
             .orderBy(F.desc(count_col), *keys)
             .limit(limit)
             .select(*keys))
