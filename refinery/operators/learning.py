@@ -57,8 +57,8 @@ def resolve_city_spellings(raw: DataFrame, aliases: dict[str, str] = CITY_ALIASE
 
     Distinct folded spellings are counted first (one partial aggregate), then each is compared
     with the few alias keys as literal columns, so no join is needed. A spelling maps when one
-    alias is strictly nearest and within ``max_distance`` edits, and the distance is below a
-    third of the spelling's length, so short unrelated names are left alone.
+    alias is strictly nearest and within ``max_distance`` edits; two edits are accepted only for
+    spellings of five or more characters, so short unrelated names are left alone.
     """
     key = city_key(F.col("city"))
     spellings = (raw.filter(F.col("city").isNotNull())
@@ -71,7 +71,7 @@ def resolve_city_spellings(raw: DataFrame, aliases: dict[str, str] = CITY_ALIASE
     best = F.col("cands")[0]
     second = F.col("cands")[1]
     ok = ((best["d"] <= max_distance) & (best["d"] < second["d"])
-          & (best["d"] * 3 < F.length("key")))
+          & ((best["d"] <= 1) | (F.length("key") >= 5)))
     return ranked.select("key", "example", "rows",
                          F.when(ok, best["city"]).alias("canonical"),
                          best["d"].alias("distance"))
