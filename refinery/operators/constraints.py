@@ -75,3 +75,30 @@ def violations_total(report: DataFrame, only: tuple = ()) -> int:
     if only:
         report = report.filter(F.col("constraint_name").isin(list(only)))
     return int(report.agg(F.coalesce(F.sum("violations"), F.lit(0))).first()[0])
+
+
+def check_append(existing: DataFrame, appended: DataFrame,
+                 contract: TableContract = CLEAN_CONTRACT) -> DataFrame:
+    """Violations the table would have after appending ``appended`` to ``existing``, assuming
+    ``existing`` already meets the contract: the appended rows are checked on their own, and
+    for each unique column the appended rows whose value already exists are added. The
+    existing table is only read for those key columns (a semi join), never re-checked whole.
+    """
+    own = check_constraints(appended, contract)
+    clashes = None
+    for c in contract.unique:
+        n = (appended.filter(F.col(c).isNotNull()).select(c)
+             .join(existing.select(c).filter(F.col(c).isNotNull()), c, "left_semi")
+             .agg(F.count(F.lit(1)).alias("extra"))
+             .select(F.lit(f"{c}_unique").alias("constraint_name"), "extra"))
+        clashes = n if clashes is None else clashes.unionByName(n)
+    if clashes is None:
+        return own
+    merged = (own.join(clashes, "constraint_name", "left")
+              .select("constraint_name", (F.col("violations") + F.coalesce("extra", F.lit(0)))
+                      .cast("long").alias("violations")))
+    if contract.order:
+        rank = F.array_position(F.array(*[F.lit(n) for n in contract.order]),
+                                F.col("constraint_name"))
+        merged = merged.orderBy(rank)
+    return merged

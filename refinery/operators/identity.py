@@ -10,6 +10,7 @@ hot values over several tasks, and each round's labels are checkpointed to cut t
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,33 +33,43 @@ def connected_components(nodes: DataFrame, pairs: DataFrame, checkpoint: bool =
                          hot_min_rows: int = HOT_KEY_MIN_ROWS,
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``cluster_id`` = smallest ``raw_id`` of each record's component. ``nodes`` has one row
-    per record (``raw_id``); ``pairs`` links records to shared keys."""
+    per record (``raw_id``); ``pairs`` links records to shared keys.
+
+    Each round: the smallest label per key, the smallest key label per record, then a pointer
+    jump. Labels only decrease, so a round that lowers no label ends the loop; the old label
+    is carried along, so that test needs no join. ``pairs`` and each round's labels are
+    materialised (reliable checkpoints) so no round recomputes earlier ones.
+    """
+    def materialise(df: DataFrame) -> DataFrame:
+        return df.checkpoint() if checkpoint else df
+
+    pairs = materialise(pairs.select("raw_id", "key"))
     key_sizes = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    hot = hot_keys(key_sizes, "key", count_col="n", min_rows=hot_min_rows)
-    if checkpoint:
-        hot = hot.checkpoint()
-    labels = nodes.select("raw_id", F.col("raw_id").alias("label"))
+    hot = materialise(hot_keys(key_sizes, "key", count_col="n", min_rows=hot_min_rows))
+    labels = materialise(nodes.select("raw_id", F.col("raw_id").alias("label")))
     for _ in range(max_rounds):
         key_min = (pairs.join(labels, "raw_id").groupBy("key")
                    .agg(F.min("label").alias("key_label")))
         seen = (salted_join(pairs, key_min, "key", spread=["raw_id"], how="inner", hot=hot)
                 .groupBy("raw_id").agg(F.min("key_label").alias("seen")))
+        # Used twice within the round; kept in memory (spilling to disk), and recomputable
+        # from the checkpointed labels if an executor is lost.
         stepped = (labels.join(seen, "raw_id", "left")
-                   .select("raw_id", F.least("label", F.coalesce("seen", "label"))
-                           .alias("label")))
+                   .select("raw_id", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("seen", "label")).alias("label"))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
         label_sizes = stepped.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
         hot_labels = hot_keys(label_sizes, "label", count_col="n", min_rows=hot_min_rows)
         parent = stepped.select(F.col("raw_id").alias("label"),
                                 F.col("label").alias("parent_label"))
-        jumped = (salted_join(stepped, parent, "label", spread=["raw_id"], how="left",
-                              hot=hot_labels)
-                  .select("raw_id", F.least("label", F.coalesce("parent_label", "label"))
-                          .alias("label")))
-        if checkpoint:
-            jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "raw_id")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        jumped = materialise(
+            salted_join(stepped, parent, "label", spread=["raw_id"], how="left",
+                        hot=hot_labels)
+            .select("raw_id", "old",
+                    F.least("label", F.coalesce("parent_label", "label")).alias("label")))
+        lowered = jumped.filter(F.col("label") < F.col("old")).limit(1).count()
+        stepped.unpersist()
+        labels = jumped.select("raw_id", "label")
+        if lowered == 0:
             break
     return labels.select("raw_id", F.col("label").alias("cluster_id"))

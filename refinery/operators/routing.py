@@ -53,12 +53,16 @@ def skipped_rows(judged: DataFrame, clean: DataFrame) -> DataFrame:
             .select("raw_id", "email", "customer_id", "source_raw_id"))
 
 
-def clean_reject_overlap(judged: DataFrame, clean: DataFrame,
+def clean_reject_overlap(judged: DataFrame, clean: DataFrame, hot: DataFrame | None = None,
                          hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """Clean customers whose e-mail is now rejected as a duplicate in the raw stream. Duplicate
-    rows can pile up on one address, so the join spreads hot addresses."""
+    rows can pile up on one address, so the join spreads hot addresses. ``hot`` may be given
+    from e-mail counts the caller already has (any address with many duplicate rows has many
+    rows); by default it is computed from the duplicate rows."""
     dups = judged.filter(F.col("reason") == "email_duplicate").select("raw_id", "email")
-    hot = hot_keys(email_counts(dups), "email", count_col="occurrences", min_rows=hot_min_rows)
+    if hot is None:
+        hot = hot_keys(email_counts(dups), "email", count_col="occurrences",
+                       min_rows=hot_min_rows)
     return (salted_join(dups, clean.select("email", "customer_id"), "email", spread=["raw_id"],
                         how="inner", hot=hot)
             .select("customer_id", "raw_id", "email"))

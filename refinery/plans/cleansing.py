@@ -19,8 +19,10 @@ from refinery.operators.routing import clean_reject_overlap as overlap_rows
 from refinery.operators.routing import quarantine, skipped_rows
 from refinery.operators.staging import build_staging as staging_rows
 from refinery.operators.staging import clean_names, standardize_phones as phone_rows
+from refinery.operators.skew import hot_keys
 from refinery.operators.validate import (FLAG_COLUMNS, duplicate_emails as duplicate_rows,
-                                         judge, validity_flags as flag_rows, with_copies)
+                                         email_counts, judge, validity_flags as flag_rows,
+                                         with_copies)
 from refinery.plans.etl import (EtlStore, RunStopped, read_appended, read_clean, read_reject,
                                 read_staging, run_etl, run_outcomes)
 from refinery.profiles import CUSTOMER_PROFILE
@@ -214,7 +216,11 @@ def already_loaded_skips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_reject_overlap(spark: SparkSession, root: str) -> DataFrame:
-    return overlap_rows(_judged(spark, root), read_table(spark, root, "customer_clean"))
+    staged = _staged(spark, root)
+    counts = email_counts(staged)
+    hot = hot_keys(counts, "email", count_col="occurrences")
+    return overlap_rows(judge(staged, CUSTOMER_PROFILE, counts),
+                        read_table(spark, root, "customer_clean"), hot=hot)
 
 
 # Results of a cleansing run ----------------------------------------------------------------

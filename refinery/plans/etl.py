@@ -2,7 +2,8 @@
 
 Layout of the folder the job owns (``EtlStore.work``)::
 
-    staging/v=<run>      full staging layer written by run <run>
+    staging/v=<run>      full staging layer written by run <run>, with each row's original
+                         text, from which the reject layer is filtered without a join
     reject/v=<run>       full reject layer written by run <run>
     clean/s=<run>        clean rows appended by run <run>
     etl_log/s=<run>-a-start, s=<run>-b-finished | s=<run>-b-failed
@@ -24,16 +25,18 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.operators.constraints import (CLEAN_CONTRACT, ConstraintViolation,
-                                            check_constraints, violations_total)
-from refinery.operators.routing import max_id, new_customers, quarantine
+from refinery.operators.constraints import (CLEAN_CONTRACT, ConstraintViolation, check_append,
+                                            violations_total)
+from refinery.operators.ids import assign_ids
+from refinery.operators.routing import max_id, new_customers
 from refinery.operators.staging import build_staging
 from refinery.operators.validate import judge
 from refinery.profiles import CUSTOMER_PROFILE, CleansingProfile
 from refinery.sources import fs
 from refinery.sources.layers import (committed_segments, read_segments, read_version,
                                      segment_path, version_path, write_whole)
-from refinery.sources.schemas import CLEAN, ETL_LOG, RAW, STAGING
+from refinery.sources.schemas import (CLEAN, ETL_LOG, RAW, RAW_TEXT_FIELDS, REJECT, STAGING,
+                                      STAGING_STORED)
 
 # Step names of a successful run, in order.
 STEPS = ["start", "clear_staging", "clear_reject", "load_staging", "pad_phone", "validate",
@@ -124,11 +127,11 @@ def current_run(spark: SparkSession, store: EtlStore) -> int | None:
 
 def read_staging(spark: SparkSession, store: EtlStore, run: int | None = None) -> DataFrame:
     run = current_run(spark, store) if run is None else run
-    return read_version(spark, store.staging, run, STAGING)
+    return read_version(spark, store.staging, run, STAGING_STORED).select(
+        *STAGING.fieldNames())
 
 
 def read_reject(spark: SparkSession, store: EtlStore, run: int | None = None) -> DataFrame:
-    from refinery.sources.schemas import REJECT
     run = current_run(spark, store) if run is None else run
     return read_version(spark, store.reject, run, REJECT)
 
@@ -182,11 +185,14 @@ def run_etl(spark: SparkSession, store: EtlStore, profile: CleansingProfile = CU
         step("clear_reject", read_reject(spark, store, previous).count()
              if previous is not None else 0)
 
-        staging = (judge(build_staging(raw, profile), profile)
+        originals = [F.col(c).alias(f"src_{c}") for c in RAW_TEXT_FIELDS]
+        staging = (judge(build_staging(raw.select("*", *originals), profile,
+                                       keep=[f"src_{c}" for c in RAW_TEXT_FIELDS]), profile)
                    .withColumn("loaded_at", F.lit(load_time).cast("timestamp_ntz"))
-                   .select(*STAGING.fieldNames()))
+                   .select(*STAGING_STORED.fieldNames()))
         write_whole(staging, version_path(store.staging, run_id))
-        staged = read_version(spark, store.staging, run_id, STAGING)
+        stored = read_version(spark, store.staging, run_id, STAGING_STORED)
+        staged = stored.select(*STAGING.fieldNames())
         stats = staged.agg(F.count(F.lit(1)).alias("n"),
                            F.count_if("phone_padded").alias("padded"),
                            F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
@@ -194,7 +200,7 @@ def run_etl(spark: SparkSession, store: EtlStore, profile: CleansingProfile = CU
         step("pad_phone", stats["padded"])
         step("validate", stats["n"])
 
-        write_whole(quarantine(raw, staged, load_time), version_path(store.reject, run_id))
+        write_whole(quarantine_stored(stored, load_time), version_path(store.reject, run_id))
         step("load_reject", stats["rejected"])
 
         clean = read_clean(spark, store)
@@ -202,7 +208,7 @@ def run_etl(spark: SparkSession, store: EtlStore, profile: CleansingProfile = CU
         segment = segment_path(store.clean, f"{run_id:012d}")
         write_whole(fresh, segment)
         appended = spark.read.schema(CLEAN).parquet(segment)
-        report = check_constraints(clean.unionByName(appended), CLEAN_CONTRACT)
+        report = check_append(clean, appended, CLEAN_CONTRACT)
         if violations_total(report, CLEAN_CONTRACT.blocking):
             raise ConstraintViolation("clean layer would break its constraints; not published")
         inserted = appended.count()
@@ -224,11 +230,21 @@ def run_etl(spark: SparkSession, store: EtlStore, profile: CleansingProfile = CU
         return EtlResult(False, run_id, dict(steps), message)
 
 
+def quarantine_stored(stored: DataFrame, now: dt.datetime) -> DataFrame:
+    """Reject rows from stored staging: original text and reason; ``reject_id`` ranks raw_id."""
+    bad = stored.filter(F.col("reason").isNotNull()).select(
+        "raw_id", *[F.col(f"src_{c}").alias(c) for c in RAW_TEXT_FIELDS], "reason")
+    return (assign_ids(bad, "raw_id", "reject_id")
+            .select("reject_id", "raw_id", *RAW_TEXT_FIELDS, "reason",
+                    F.lit(now).cast("timestamp_ntz").alias("rejected_at"))
+            .select(*REJECT.fieldNames()))
+
+
 def run_outcomes(spark: SparkSession, store: EtlStore, run: int) -> DataFrame:
     """One row per raw row of a finished run: reason, outcome and the new customer id.
     'rejected' with a reason; 'loaded' when the run appended it; otherwise 'skipped' (its
     e-mail already belonged to a clean customer)."""
-    staged = read_version(spark, store.staging, run, STAGING).select("raw_id", "reason")
+    staged = read_version(spark, store.staging, run, STAGING_STORED).select("raw_id", "reason")
     loaded = read_appended(spark, store, run).select(F.col("source_raw_id").alias("raw_id"),
                                                     "customer_id")
     return (staged.join(loaded, "raw_id", "left")

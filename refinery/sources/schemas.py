@@ -22,6 +22,11 @@ STAGING = _schema(("raw_id", _L), ("first_name", _S), ("last_name", _S), ("email
                   ("phone", _S), ("birth_date", _D), ("city", _S), ("reason", _S),
                   ("loaded_at", _TS), ("phone_padded", _B))
 
+# Staging as stored by the cleansing run: the staging columns plus each row's original text
+# (``src_`` prefix), so the reject layer is a filter of staging rather than a join with raw.
+STAGING_STORED = T.StructType(STAGING.fields + [T.StructField(f"src_{c}", _S, True)
+                                                for c in RAW_TEXT_FIELDS])
+
 CLEAN = _schema(("customer_id", _L), ("first_name", _S), ("last_name", _S), ("email", _S),
                 ("phone", _S), ("birth_date", _D), ("city", _S), ("source_raw_id", _L),
                 ("inserted_at", _TS))
