@@ -28,17 +28,16 @@ def max_id(df: DataFrame, col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def new_customers(judged: DataFrame, clean: DataFrame, now: dt.datetime,
-                  start_after: int | None = None) -> DataFrame:
-    """Valid rows whose e-mail is not yet in ``clean``, with ids continuing the clean ids.
+def load_candidates(judged: DataFrame, clean: DataFrame) -> DataFrame:
+    """Valid rows whose e-mail is not yet in ``clean``. Valid rows never share an e-mail (a
+    shared one is a duplicate), so the anti join has no hot key on this side; ``clean``
+    e-mails are unique by constraint."""
+    return (judged.filter(F.col("reason").isNull())
+            .join(clean.select("email"), "email", "left_anti"))
 
-    Valid rows never share an e-mail (a shared one is a duplicate), so the anti join has no hot
-    key on this side; ``clean`` e-mails are unique by constraint.
-    """
-    if start_after is None:
-        start_after = max_id(clean, "customer_id")
-    fresh = (judged.filter(F.col("reason").isNull())
-             .join(clean.select("email"), "email", "left_anti"))
+
+def number_customers(fresh: DataFrame, now: dt.datetime, start_after: int) -> DataFrame:
+    """Clean rows for load candidates, with ids continuing after ``start_after``."""
     return (assign_ids(fresh, "raw_id", "customer_id", start_after)
             .select("customer_id", "first_name", "last_name", "email", "phone", "birth_date",
                     "city", F.col("raw_id").alias("source_raw_id"),
@@ -46,6 +45,14 @@ def new_customers(judged: DataFrame, clean: DataFrame, now: dt.datetime,
             .select(*CLEAN_COLUMNS))
 
 
+def new_customers(judged: DataFrame, clean: DataFrame, now: dt.datetime,
+                  start_after: int | None = None) -> DataFrame:
+    """Valid rows whose e-mail is not yet in ``clean``, with ids continuing the clean ids."""
+    if start_after is None:
+        start_after = max_id(clean, "customer_id")
+    return number_customers(load_candidates(judged, clean), now, start_after)
+
+
 def skipped_rows(judged: DataFrame, clean: DataFrame) -> DataFrame:
     """Valid rows not loaded because their e-mail already belongs to a clean customer."""
     return (judged.filter(F.col("reason").isNull()).select("raw_id", "email")

@@ -30,14 +30,14 @@ from refinery.session import new_workspace
 from refinery.sources.layers import (committed_segments, read_segments, version_path,
                                      write_whole)
 from refinery.sources.schemas import ETL_LOG, RAW_TEXT_FIELDS
-from refinery.sources.tables import read_table, table_path
+from refinery.sources.tables import ensure_parallelism, read_table, table_path
 
 # As-of time of the named queries: the end of the period the customer tables cover.
 AS_OF = dt.datetime(2026, 7, 1)
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "customer_raw")
+    return ensure_parallelism(read_table(spark, root, "customer_raw"))
 
 
 def _staged(spark: SparkSession, root: str, keep=()) -> DataFrame:

@@ -22,13 +22,14 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators.constraints import (CLEAN_CONTRACT, ConstraintViolation, check_append,
                                             violations_total)
 from refinery.operators.ids import assign_ids
-from refinery.operators.routing import max_id, new_customers
+from refinery.operators.routing import load_candidates, max_id, number_customers
 from refinery.operators.staging import build_staging
 from refinery.operators.validate import judge
 from refinery.profiles import CUSTOMER_PROFILE, CleansingProfile
@@ -37,6 +38,7 @@ from refinery.sources.layers import (committed_segments, read_segments, read_ver
                                      segment_path, version_path, write_whole)
 from refinery.sources.schemas import (CLEAN, ETL_LOG, RAW, RAW_TEXT_FIELDS, REJECT, STAGING,
                                       STAGING_STORED)
+from refinery.sources.tables import ensure_parallelism
 
 # Step names of a successful run, in order.
 STEPS = ["start", "clear_staging", "clear_reject", "load_staging", "pad_phone", "validate",
@@ -178,7 +180,7 @@ def run_etl(spark: SparkSession, store: EtlStore, profile: CleansingProfile = CU
             on_step(name)
 
     try:
-        raw = spark.read.schema(RAW).parquet(store.raw)
+        raw = ensure_parallelism(spark.read.schema(RAW).parquet(store.raw))
         previous = current_run(spark, store)
         step("clear_staging", read_staging(spark, store, previous).count()
              if previous is not None else 0)
@@ -204,9 +206,12 @@ def run_etl(spark: SparkSession, store: EtlStore, profile: CleansingProfile = CU
         step("load_reject", stats["rejected"])
 
         clean = read_clean(spark, store)
-        fresh = new_customers(staged, clean, load_time)
+        # Sizing, counting and numbering the ids each read the candidates; keep them once.
+        candidates = load_candidates(staged, clean).persist(StorageLevel.MEMORY_AND_DISK)
         segment = segment_path(store.clean, f"{run_id:012d}")
-        write_whole(fresh, segment)
+        write_whole(number_customers(candidates, load_time, max_id(clean, "customer_id")),
+                    segment)
+        candidates.unpersist()
         appended = spark.read.schema(CLEAN).parquet(segment)
         report = check_append(clean, appended, CLEAN_CONTRACT)
         if violations_total(report, CLEAN_CONTRACT.blocking):

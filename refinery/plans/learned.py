@@ -12,13 +12,13 @@ from refinery.operators.learning import (failure_risk_model, resolve_city_spelli
 from refinery.operators.runstates import fold_run_states
 from refinery.operators.staging import build_staging
 from refinery.session import checkpoint_root
-from refinery.sources.tables import read_table
+from refinery.sources.tables import ensure_parallelism, read_table
 
 
 def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Records linked through shared e-mails or valid phones, as connected components."""
     checkpoint_root(spark)
-    staged = build_staging(read_table(spark, root, "customer_raw"))
+    staged = build_staging(ensure_parallelism(read_table(spark, root, "customer_raw")))
     return connected_components(staged.select("raw_id"), link_keys(staged))
 
 

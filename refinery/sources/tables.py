@@ -25,3 +25,16 @@ def read_table(spark: SparkSession, root: str, name: str,
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when it arrives in fewer splits than the cluster
+    has cores (a small file, or one written as a single row group), so CPU-heavy projections
+    do not run in one task. A large input already has more splits and is left untouched, so
+    no shuffle is added where the scan itself is parallel."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
