@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from refinery.operators.ranks import group_ranks
 from refinery.operators.scan import running_max
 from refinery.operators.skew import hot_keys, salted_join
 
@@ -114,26 +115,23 @@ def successful_durations(log: DataFrame) -> DataFrame:
 def backup_duration_stats(log: DataFrame, quantiles=(0.5, 0.95)) -> DataFrame:
     """Exact count, mean, interpolated percentiles, min and max of successful durations.
 
-    The percentile rows are located with a sorted, numbered window per (dataset, kind): the
-    sort spills to disk, so no group is ever held in memory whole, unlike an exact percentile
-    aggregate. Only the two neighbouring rows of each percentile are kept.
+    Each duration's position inside its (dataset, kind) comes from :func:`group_ranks`, which
+    spreads a busy group over many tasks; only the two rows around each percentile position
+    are kept, so no group is ever held in memory or sorted in one task.
     """
     d = successful_durations(log)
     keys = ["dataset", "kind"]
-    w = Window.partitionBy(*keys).orderBy("duration_s", "log_id")
-    numbered = (d.withColumn("__pos", (F.row_number().over(w) - 1).cast("long"))
-                .withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*keys))))
+    ranked = group_ranks(d, keys, ["duration_s", "log_id"], "__pos", "__n")
     picks = []
     for p in quantiles:
         exact = (F.col("__n") - 1).cast("double") * F.lit(p)
         lo = F.floor(exact).cast("long")
         hi = F.ceil(exact).cast("long")
-        frac = exact - lo
-        picks.append((p, lo, hi, frac))
+        picks.append((p, lo, hi, exact - lo))
     wanted = F.lit(False)
     for _, lo, hi, _ in picks:
         wanted = wanted | (F.col("__pos") == lo) | (F.col("__pos") == hi)
-    near = numbered.filter(wanted)
+    near = ranked.filter(wanted)
     aggs = []
     for p, lo, hi, frac in picks:
         tag = str(p).replace("0.", "p").ljust(3, "0")
@@ -265,11 +263,18 @@ def diff_chain_check(log: DataFrame) -> DataFrame:
     first_full = (log.filter(ok & (F.col("kind") == FULL) & F.col("finished_at").isNotNull())
                   .groupBy("dataset").agg(F.min("finished_at").alias("first_full")))
     diffs = log.filter(ok & (F.col("kind") == DIFFERENTIAL))
-    return (diffs.join(first_full, "dataset", "left")
+    return (_per_dataset_lookup(diffs, first_full, "left")
             .filter(F.col("first_full").isNull() | (F.col("first_full") > F.col("started_at")))
             .select("log_id", "dataset", "started_at"))
 
 
+def _per_dataset_lookup(rows: DataFrame, per_dataset: DataFrame, how: str) -> DataFrame:
+    """Join attempt rows with a one-row-per-dataset table, spreading busy datasets."""
+    sizes = rows.groupBy("dataset").agg(_rows().alias("n"))
+    return salted_join(rows, per_dataset, "dataset", spread=["log_id"], how=how,
+                       hot=hot_keys(sizes, "dataset", count_col="n"))
+
+
 def restore_point_chain(log: DataFrame, target: dt.datetime) -> DataFrame:
     """The full copy and the latest differential on top of it that restore each dataset to
     ``target``. One row per dataset; each pick is a max-by aggregate."""
@@ -279,9 +284,9 @@ def restore_point_chain(log: DataFrame, target: dt.datetime) -> DataFrame:
     order = F.struct("finished_at", "log_id")
     fulls = (log.filter(usable & (F.col("kind") == FULL)).groupBy("dataset")
              .agg(F.max_by(F.struct("log_id", "finished_at"), order).alias("full")))
-    diffs = (log.filter(usable & (F.col("kind") == DIFFERENTIAL))
-             .select("dataset", "log_id", "started_at", "finished_at")
-             .join(fulls, "dataset", "inner")
+    candidates = (log.filter(usable & (F.col("kind") == DIFFERENTIAL))
+                  .select("dataset", "log_id", "started_at", "finished_at"))
+    diffs = (_per_dataset_lookup(candidates, fulls, "inner")
              .filter(F.col("started_at") > F.col("full.finished_at"))
              .groupBy("dataset").agg(F.max_by(F.col("log_id"), order).alias("diff_log_id")))
     return (log.select("dataset").distinct().join(fulls, "dataset", "left")

@@ -131,3 +131,18 @@ def test_approx_distinct_emails_within_five_percent(spark, data_dir):
     for city, (rows, est) in approx.items():
         assert rows == exact[city][0]
         assert abs(est - exact[city][1]) <= 0.05 * exact[city][1]
+
+
+def test_group_ranks_match_a_window_with_a_hot_group(spark):
+    from refinery.operators.ranks import group_ranks
+
+    random.seed(5)
+    rows = [("hot" if random.random() < 0.6 else f"g{random.randint(0, 9)}", i,
+             random.random()) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, id long, v double")
+    got = group_ranks(df, ["g"], ["v", "id"], partitions=11)
+    w = Window.partitionBy("g").orderBy("v", "id")
+    exp = df.select("g", "id", "v", (F.row_number().over(w) - 1).alias("rank"),
+                    F.count(F.lit(1)).over(Window.partitionBy("g")).alias("group_rows"))
+    assert sorted(map(repr, got.select(*exp.columns).collect())) == sorted(
+        map(repr, exp.collect()))
