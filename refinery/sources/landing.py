@@ -20,6 +20,7 @@ from refinery.operators.routing import max_id
 from refinery.sources import fs
 from refinery.sources.layers import read_segments, segment_path, write_whole
 from refinery.sources.schemas import LANDING, RAW, RAW_TEXT_FIELDS
+from refinery.sources.tables import apply_defaults
 
 # Files are numbered by name order; rows within a file by position. The landing order key is
 # file_number * FILE_STRIDE + row_index, so a file may hold up to 2**40 rows.
@@ -89,8 +90,8 @@ def land_batch(spark: SparkSession, batch_dir: str, table: str, base: str | None
             .join(F.broadcast(numbers), "file_name")
             .withColumn("landing_pos", F.col("file_number") * F.lit(FILE_STRIDE)
                         + F.col("row_index")))
-    landed = (assign_ids(rows, "landing_pos", "raw_id", start_after)
-              .select("raw_id", *RAW_TEXT_FIELDS,
-                      F.lit(load_time).cast("timestamp_ntz").alias("ingested_at")))
+    numbered = assign_ids(rows, "landing_pos", "raw_id", start_after).select(
+        "raw_id", *RAW_TEXT_FIELDS)
+    landed = apply_defaults(numbered, RAW, {"ingested_at": load_time})
     write_whole(landed, target)
     return LandResult(batch, spark.read.parquet(target).count(), False)

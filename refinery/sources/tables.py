@@ -38,3 +38,25 @@ def ensure_parallelism(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a table under a name for SQL users (a temporary view) and return it by name."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
+def apply_defaults(df: DataFrame, schema: T.StructType, defaults: dict) -> DataFrame:
+    """Shape ``df`` to ``schema``: columns it omits get their default from ``defaults`` (or
+    NULL); columns it has keep their values, so an explicit NULL stays NULL."""
+    from pyspark.sql import functions as F
+
+    present = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name in present:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            value = defaults.get(field.name)
+            cols.append(F.lit(value).cast(field.dataType).alias(field.name))
+    return df.select(*cols)

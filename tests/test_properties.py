@@ -146,3 +146,18 @@ def test_group_ranks_match_a_window_with_a_hot_group(spark):
                     F.count(F.lit(1)).over(Window.partitionBy("g")).alias("group_rows"))
     assert sorted(map(repr, got.select(*exp.columns).collect())) == sorted(
         map(repr, exp.collect()))
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    import datetime as dt
+
+    from refinery.sources.schemas import RAW
+    from refinery.sources.tables import apply_defaults, register_view
+
+    now = dt.datetime(2024, 2, 1)
+    df = spark.createDataFrame([(1, None, "x")], "raw_id long, email string, city string")
+    out = apply_defaults(df, RAW, {"ingested_at": now, "phone": "?"}).first()
+    assert out.email is None and out.phone == "?" and out.ingested_at == now
+    assert out.first_name is None and out.city == "x"
+    assert register_view(df, "raw_under_test").count() == 1
+    assert spark.sql("SELECT count(*) FROM raw_under_test").first()[0] == 1
