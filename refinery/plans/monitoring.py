@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from refinery.operators import monitoring as m
 from refinery.operators.runstates import fold_run_states, new_alerts, upsert_backup_log
 from refinery.session import new_workspace
-from refinery.sources.layers import version_path, write_whole
-from refinery.sources.schemas import ALERT_COLUMNS, BACKUP_LOG_COLUMNS
-from refinery.sources.tables import read_table
+from refinery.sources.layers import read_segments, segment_path, version_path, write_whole
+from refinery.sources.schemas import ALERT_COLUMNS, BACKUP_ALERT, BACKUP_LOG_COLUMNS
+from refinery.sources.tables import read_table, table_path
 
 # As-of time of the monitoring queries: the cut of the stored attempt history.
 MONITOR_AS_OF = dt.datetime(2026, 6, 1)
@@ -129,10 +129,12 @@ def backup_log_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raise_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts for failed attempts that have none yet, appended to a copy of the alert table
-    (a new segment) and read back."""
-    alerts = read_table(spark, root, "backup_alert")
+    """Alerts for failed attempts that have none yet. The alert table is the stored alerts
+    plus appended segments; the new alerts are appended as one segment and read back, and a
+    second pass over the grown table raises nothing."""
+    table = f"{new_workspace(spark, 'alerts')}/backup_alert"
+    base = table_path(root, "backup_alert")
+    alerts = read_segments(spark, table, BACKUP_ALERT, base=base)
     fresh = new_alerts(_log(spark, root), alerts)
-    path = version_path(new_workspace(spark, "alerts"), 1)
-    write_whole(fresh.select(*ALERT_COLUMNS), path)
-    return spark.read.parquet(path)
+    write_whole(fresh.select(*ALERT_COLUMNS), segment_path(table, "000000000001"))
+    return spark.read.parquet(segment_path(table, "000000000001"))

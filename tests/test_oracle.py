@@ -83,22 +83,6 @@ CASES = [
     (streams.stream_staging, cs.STREAMED_STAGING_SQL),
 ]
 
-# The small copy of the tables with nulls and repeated rows and keys breaks the promises some
-# queries rely on (unique keys), so only queries that tolerate it run there.
-ODD_SAFE = {
-    "normalize_emails", "standardize_phones", "parse_birth_dates", "canonicalize_cities",
-    "name_cleanup", "build_staging", "validity_flags", "duplicate_emails",
-    "reason_distribution", "email_issue_count", "phone_issue_count", "date_issue_count",
-    "reject_reason_by_city", "daily_quality_trend", "duplicate_email_groups",
-    "top_duplicate_emails", "email_domain_quality", "phone_format_profile",
-    "birth_date_format_profile", "exact_repeat_submissions", "age_band_distribution",
-    "check_constraints_report", "backup_summary", "last_success", "status_counts",
-    "catalog_latest", "backup_summary_rollup", "daily_backup_success_rate", "backup_staleness",
-    "stuck_attempts", "monthly_backup_volume", "diff_chain_check", "diff_snapshot_keyless",
-    "top_failure_messages", "alert_reconciliation", "catalog_log_reconciliation",
-}
-
-
 @pytest.fixture(scope="module")
 def small(data_dir):
     root = os.path.join(data_dir, "sf0.001")
@@ -111,11 +95,16 @@ def test_matches_reference_sql(spark, small, query, sql):
     assert_same(query(spark, root), con, sql)
 
 
-@pytest.mark.parametrize("query,sql", [c for c in CASES if c[0].__name__ in ODD_SAFE],
-                         ids=[q.__name__ for q, _ in CASES if q.__name__ in ODD_SAFE])
-def test_matches_reference_sql_on_odd_rows(spark, data_dir, query, sql):
-    root = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+@pytest.fixture(scope="module")
+def odd(data_dir):
+    root = os.path.join(data_dir, "odd")
     if not os.path.isdir(root):
         pytest.skip("no odd tables")
-    assert_same(query(spark, root), duckdb_over(root), sql)
+    return root, duckdb_over(root)
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd, query, sql):
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    root, con = odd
+    assert_same(query(spark, root), con, sql)
