@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from refinery.sources.layers import (committed_segments, committed_versions, read_paths,
-                                     read_version, segment_path, version_path, write_whole)
+from refinery.sources.layers import (committed_segments, read_paths, segment_path,
+                                     write_whole)
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -27,26 +28,6 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def latest_before(spark: SparkSession, layer: str, batch_id: int) -> int | None:
-    older = [v for v in committed_versions(spark, layer) if v < batch_id]
-    return older[-1] if older else None
-
-
-def read_latest(spark: SparkSession, layer: str, schema: T.StructType) -> DataFrame:
-    versions = committed_versions(spark, layer)
-    return read_version(spark, layer, versions[-1] if versions else None, schema)
-
-
-def merge_into_version(spark: SparkSession, layer: str, updates: DataFrame,
-                       keys: Sequence[str], batch_id: int, schema: T.StructType) -> None:
-    """Write version ``batch_id`` = the previous version with the keys in ``updates``
-    replaced. Re-running a batch rewrites the same version from the same inputs."""
-    previous = read_version(spark, layer, latest_before(spark, layer, batch_id), schema)
-    merged = (previous.join(updates.select(*keys), list(keys), "left_anti")
-              .unionByName(updates.select(*schema.fieldNames())))
-    write_whole(merged, version_path(layer, batch_id))
-
-
 def segments_before(spark: SparkSession, table: str, batch_id: int) -> list[str]:
     """Committed segments written by earlier batches (segments are named by batch id)."""
     return [segment_path(table, n) for n in committed_segments(spark, table)
@@ -62,3 +43,32 @@ def read_segments_before(spark: SparkSession, table: str, batch_id: int,
 def batch_segment(table: str, batch_id: int) -> str:
     return segment_path(table, f"{batch_id:012d}")
 
+
+
+_BATCH = "__batch"
+
+
+def append_changes(spark: SparkSession, table: str, changes: DataFrame, batch_id: int) -> None:
+    """Record the rows a batch changed as the segment of that batch. Writing costs only the
+    changed rows; replaying the batch rewrites the same segment."""
+    write_whole(changes.withColumn(_BATCH, F.lit(batch_id).cast("long")),
+                batch_segment(table, batch_id))
+
+
+def read_current(spark: SparkSession, table: str, keys: Sequence[str], schema: T.StructType,
+                 before: int | None = None) -> DataFrame:
+    """The newest row per key over all change segments (or those of batches before
+    ``before``): one aggregate taking each key's row from its latest batch."""
+    keys = list(keys)
+    stored = T.StructType(schema.fields + [T.StructField(_BATCH, T.LongType())])
+    paths = (segments_before(spark, table, before) if before is not None
+             else [segment_path(table, n) for n in committed_segments(spark, table)
+                   if n.isdigit()])
+    changes = read_paths(spark, paths, stored)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    if not values:
+        return changes.select(*keys).distinct()
+    latest = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(_BATCH)).alias("__row"))
+    return latest.select(*keys, *[F.col(f"__row.{v}").alias(v) for v in values]).select(
+        *schema.fieldNames())

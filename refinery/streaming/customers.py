@@ -15,10 +15,10 @@ from refinery.operators.skew import HOT_KEY_MIN_ROWS
 from refinery.operators.staging import STAGING_COLUMNS, build_staging
 from refinery.operators.validate import email_counts, reason_column, with_copies
 from refinery.profiles import CUSTOMER_PROFILE, CleansingProfile
-from refinery.sources.layers import read_segments, read_version, write_whole
+from refinery.sources.layers import read_paths, read_segments, write_whole
 from refinery.sources.schemas import CLEAN, RAW
-from refinery.streaming.common import (batch_segment, file_stream, latest_before,
-                                       merge_into_version, read_latest, read_segments_before)
+from refinery.streaming.common import (append_changes, batch_segment, file_stream,
+                                       read_current, read_segments_before)
 
 EMAIL_COUNTS = T.StructType([T.StructField("email", T.StringType()),
                              T.StructField("occurrences", T.LongType())])
@@ -48,7 +48,7 @@ def staging_streams(spark: SparkSession, raw: str, staging: str, counts: str,
               .groupBy("email").agg(F.count(F.lit(1)).alias("occurrences")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merge_into_version(spark, counts, batch, ["email"], batch_id, EMAIL_COUNTS)
+        append_changes(spark, counts, batch, batch_id)
 
     q2 = (emails.writeStream.outputMode("update")
           .option("checkpointLocation", f"{checkpoint}/emails").foreachBatch(publish))
@@ -61,7 +61,8 @@ def current_staging(spark: SparkSession, staging: str, counts: str,
     """Staged rows with their reason as of everything read so far: the own-field reason, or
     'email_duplicate' once the e-mail has been seen more than once."""
     rows = spark.read.parquet(staging)
-    copied = with_copies(rows, read_latest(spark, counts, EMAIL_COUNTS), hot_min_rows)
+    copied = with_copies(rows, read_current(spark, counts, ["email"], EMAIL_COUNTS),
+                         hot_min_rows)
     reason = F.coalesce(F.col("base_reason"), F.when(F.col("copies") > 1,
                                                      F.lit("email_duplicate")))
     return copied.select(*STAGING_COLUMNS, reason.alias("reason"))
@@ -87,14 +88,13 @@ def incremental_load_stream(spark: SparkSession, raw: str, clean: str, counts: s
         try:
             load_time = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             staged = build_staging(batch, profile)
-            seen = read_version(spark, counts, latest_before(spark, counts, batch_id),
-                                EMAIL_COUNTS)
             here = email_counts(staged)
-            totals = (here.unionByName(seen.join(here.select("email"), "email", "left_semi"))
-                      .groupBy("email").agg(F.sum("occurrences").cast("long")
-                                            .alias("occurrences")))
-            merge_into_version(spark, counts, totals, ["email"], batch_id, EMAIL_COUNTS)
-            totals = read_version(spark, counts, batch_id, EMAIL_COUNTS)
+            seen = (read_current(spark, counts, ["email"], EMAIL_COUNTS, before=batch_id)
+                    .join(here.select("email"), "email", "left_semi"))
+            totals = (here.unionByName(seen).groupBy("email")
+                      .agg(F.sum("occurrences").cast("long").alias("occurrences")))
+            append_changes(spark, counts, totals, batch_id)
+            totals = read_paths(spark, [batch_segment(counts, batch_id)], EMAIL_COUNTS)
             judged = with_copies(staged, totals).withColumn("reason", reason_column(profile))
             earlier = read_segments_before(spark, clean, batch_id, CLEAN, clean_base)
             write_whole(new_customers(judged, earlier, load_time),

@@ -1,8 +1,9 @@
 """Live attempt states, failure alerts and hourly failure counts from the event feed.
 
 Every job reads the event table as a file stream, keeps its progress in a checkpoint folder,
-and writes each micro-batch to a location named by the batch id, so a restarted query that
-replays a batch rewrites exactly the same output.
+and writes only what each micro-batch changed to a location named by the batch id, so a
+restarted query that replays a batch rewrites exactly the same output; readers take the newest
+row per key.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from refinery.operators.routing import max_id
 from refinery.operators.runstates import fold_run_states, new_alerts
 from refinery.sources.layers import read_segments, write_whole
 from refinery.sources.schemas import ALERT_COLUMNS, BACKUP_ALERT, BACKUP_LOG, RUN_EVENTS
-from refinery.streaming.common import (batch_segment, file_stream, merge_into_version,
-                                       read_latest, read_segments_before)
+from refinery.streaming.common import (append_changes, batch_segment, file_stream,
+                                       read_current, read_segments_before)
 
 FAILURE_WINDOWS = T.StructType([T.StructField("dataset", T.StringType()),
                                 T.StructField("window_start", T.TimestampNTZType()),
@@ -41,14 +42,13 @@ def run_state_stream(spark: SparkSession, events: str, target: str, checkpoint:
     states = fold_run_states(stream)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merge_into_version(spark, target, batch.select(*BACKUP_LOG.fieldNames()), ["log_id"],
-                           batch_id, BACKUP_LOG)
+        append_changes(spark, target, batch.select(*BACKUP_LOG.fieldNames()), batch_id)
 
     return _start(states, checkpoint, publish, "update", once)
 
 
 def current_states(spark: SparkSession, target: str) -> DataFrame:
-    return read_latest(spark, target, BACKUP_LOG)
+    return read_current(spark, target, ["log_id"], BACKUP_LOG)
 
 
 def alert_stream(spark: SparkSession, events: str, alerts: str, checkpoint: str,
@@ -95,11 +95,10 @@ def failure_window_stream(spark: SparkSession, events: str, target: str, checkpo
                       F.size("ids").cast("long").alias("failures")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merge_into_version(spark, target, batch, ["dataset", "window_start"], batch_id,
-                           FAILURE_WINDOWS)
+        append_changes(spark, target, batch, batch_id)
 
     return _start(counts, checkpoint, publish, "update", once)
 
 
 def failure_windows(spark: SparkSession, target: str) -> DataFrame:
-    return read_latest(spark, target, FAILURE_WINDOWS)
+    return read_current(spark, target, ["dataset", "window_start"], FAILURE_WINDOWS)
