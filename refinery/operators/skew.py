@@ -2,25 +2,29 @@
 
 A shuffle join sends every row of a key to one task, so a key holding a third of the table (or
 the NULL key, which all hashes to one partition) stalls the stage. :func:`salted_join` spreads
-the rows of hot and NULL keys over ``salts`` sub-keys and replicates only the matching lookup
-rows. The hot keys are a top-k list whose length is capped, so broadcasting it is safe.
+the rows of each hot key over a number of sub-keys sized from that key's own row count (about
+``ROWS_PER_SALT`` rows each), and replicates only the matching lookup row once per sub-key. The
+hot keys are a top-k list whose length is capped, so broadcasting it is safe, and the total
+replication is bounded by rows / ``ROWS_PER_SALT`` plus the number of hot keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is treated as hot from this many rows on; a normal task handles fewer comfortably.
 HOT_KEY_MIN_ROWS = 10_000
 # At most this many hot keys are broadcast.
 HOT_KEY_LIMIT = 1_000
-# Number of sub-keys a hot key's rows are spread over.
+# Fewest and most sub-keys a hot key is spread over, and the rows aimed at per sub-key.
 SALTS = 64
+MAX_SALTS = 1 << 16
+ROWS_PER_SALT = 1_000_000
 
-_HOT = "__hot"
+_FAN = "__fan"
 _SALT = "__salt"
 
 
@@ -28,22 +32,27 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def fan_out(rows: Column, rows_per_salt: int = ROWS_PER_SALT, low: int = SALTS,
+            high: int = MAX_SALTS) -> Column:
+    """Sub-keys for a key with ``rows`` rows: ceil(rows / rows_per_salt), clamped."""
+    wanted = F.ceil(rows / F.lit(rows_per_salt)).cast("int")
+    return F.greatest(F.lit(low), F.least(F.lit(high), wanted))
+
+
 def hot_keys(counts: DataFrame, key: str | Sequence[str], count_col: str = "count",
              min_rows: int = HOT_KEY_MIN_ROWS, limit: int = HOT_KEY_LIMIT) -> DataFrame:
-    """The most frequent keys with at least ``min_rows`` rows, at most ``limit`` of them.
+    """The most frequent keys with at least ``min_rows`` rows, at most ``limit`` of them, with
+    their fan-out in ``__fan``.
 
     ``counts`` holds one row per key with its row count (a partial-aggregated ``groupBy``).
-    Keys beyond the limit still join correctly, only without spreading. NULL keys are left
-    out: they never match and are spread by :func:`salted_join` anyway.
+    A NULL key group in ``counts`` is kept, so NULL rows are spread by their own size. Keys
+    beyond the limit still join correctly, only without spreading.
     """
     keys = _keys(key)
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    return (counts.filter(present & (F.col(count_col) >= min_rows))
+    return (counts.filter(F.col(count_col) >= min_rows)
             .orderBy(F.desc(count_col), *keys)
             .limit(limit)
-            .select(*keys))
+            .select(*keys, fan_out(F.col(count_col)).alias(_FAN)))
 
 
 def salted_join(big: DataFrame, lookup: DataFrame, key: str | Sequence[str],
@@ -51,28 +60,45 @@ def salted_join(big: DataFrame, lookup: DataFrame, key: str | Sequence[str],
                 salts: int = SALTS) -> DataFrame:
     """Join ``big`` with ``lookup`` (at most one row per key) on ``key``.
 
-    Rows of ``big`` whose key is hot or NULL get a salt from a hash of the ``spread`` columns
-    (deterministic, so a recomputed task gives the same rows); all other rows get salt 0. The
-    lookup rows of hot keys are replicated once per salt. ``how`` is any join type that keeps
-    ``big`` on the left: left, inner, left_semi or left_anti.
+    Rows of ``big`` whose key is hot get a salt from a hash of the ``spread`` columns
+    (deterministic, so a recomputed task gives the same rows) below the key's fan-out; NULL
+    keys never match and are spread the same way (by their own fan-out when ``hot`` lists
+    the NULL key, else over ``salts``); all other rows get salt 0. The lookup rows of hot
+    keys are replicated once per salt. ``how`` is any join type that keeps ``big`` on the
+    left: left, inner, left_semi or left_anti. ``hot`` is a small top-k table from
+    :func:`hot_keys` (a ``__fan`` column is optional).
     """
     keys = _keys(key)
     key_null = F.lit(False)
     for k in keys:
         key_null = key_null | F.col(k).isNull()
-    spread_salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(salts)).cast("int")
+    digest = F.xxhash64(*[F.col(c) for c in spread])
     if hot is None:
-        tagged = big.withColumn(_SALT, F.when(key_null, spread_salt).otherwise(F.lit(0)))
+        tagged = big.withColumn(_SALT, F.when(key_null, F.pmod(digest, F.lit(salts)))
+                                .otherwise(F.lit(0)).cast("int"))
         side = lookup.withColumn(_SALT, F.lit(0))
-    else:
-        hot_b = F.broadcast(hot.select(*keys).distinct().withColumn(_HOT, F.lit(True)))
-        tagged = (big.join(hot_b, on=keys, how="left")
-                  .withColumn(_SALT, F.when(key_null | F.coalesce(F.col(_HOT), F.lit(False)),
-                                            spread_salt).otherwise(F.lit(0)))
-                  .drop(_HOT))
-        fan = F.when(F.coalesce(F.col(_HOT), F.lit(False)),
-                     F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-        side = (lookup.join(hot_b, on=keys, how="left")
-                .withColumn(_SALT, F.explode(fan))
-                .drop(_HOT))
+        return tagged.join(side, on=keys + [_SALT], how=how).drop(_SALT)
+
+    fan = F.col(_FAN) if _FAN in hot.columns else F.lit(salts)
+    hot_t = hot.select(*[F.col(k).alias(f"__hot_{k}") for k in keys],
+                       fan.cast("int").alias(_FAN)).distinct()
+    hot_b = F.broadcast(hot_t)
+    same = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"__hot_{k}"))
+        same = cond if same is None else same & cond
+    tagged = (big.join(hot_b, same, "left")
+              .withColumn(_SALT, F.when(F.col(_FAN).isNotNull(), F.pmod(digest, F.col(_FAN)))
+                          .when(key_null, F.pmod(digest, F.lit(salts)))
+                          .otherwise(F.lit(0)).cast("int"))
+              .drop(_FAN, *[f"__hot_{k}" for k in keys]))
+    side_cond = None
+    for k in keys:
+        cond = F.col(k) == F.col(f"__hot_{k}")
+        side_cond = cond if side_cond is None else side_cond & cond
+    replicas = F.when(F.col(_FAN).isNotNull(), F.sequence(F.lit(0), F.col(_FAN) - 1)).otherwise(
+        F.array(F.lit(0)))
+    side = (lookup.join(hot_b, side_cond, "left")
+            .withColumn(_SALT, F.explode(replicas))
+            .drop(_FAN, *[f"__hot_{k}" for k in keys]))
     return tagged.join(side, on=keys + [_SALT], how=how).drop(_SALT)

@@ -31,7 +31,10 @@ def with_copies(staging: DataFrame, counts: DataFrame | None = None,
     """Add ``copies``: the row's e-mail occurrences (NULL for a NULL e-mail). The join spreads
     hot addresses and NULL e-mails over many tasks."""
     counts = counts if counts is not None else email_counts(staging)
-    hot = hot_keys(counts, "email", count_col="occurrences", min_rows=hot_min_rows)
+    # Hot keys come from counts that include the NULL group, so NULL e-mails (often a large
+    # share) are spread by their own size; only the e-mail column is read for them.
+    all_counts = staging.groupBy("email").agg(F.count(F.lit(1)).alias("occurrences"))
+    hot = hot_keys(all_counts, "email", count_col="occurrences", min_rows=hot_min_rows)
     lookup = counts.select("email", F.col("occurrences").alias("copies"))
     return salted_join(staging, lookup, "email", spread=["raw_id"], how="left", hot=hot)
 

@@ -35,7 +35,7 @@ def test_salted_join_equals_plain_join(spark):
                                    "key string, v long")
     counts = big.groupBy("key").count()
     hot = hot_keys(counts, "key", min_rows=100)
-    assert [r.key for r in hot.collect()] == ["hot"]
+    assert sorted(map(repr, (r.key for r in hot.collect()))) == ["'hot'", "None"]
     for how in ("left", "inner", "left_anti", "left_semi"):
         cols = big.join(lookup, "key", how).columns
         plain = sorted(map(repr, big.join(lookup, "key", how).collect()))
