@@ -62,15 +62,26 @@ def restore(base: DataFrame, diff: DataFrame, keys: Sequence[str]) -> DataFrame:
     return kept.unionByName(changed.select(*base.columns))
 
 
-def restore_multiset(base: DataFrame, diff: DataFrame) -> DataFrame:
+# Copies of one distinct row generated per task when a keyless table is restored.
+COPIES_PER_CHUNK = 1_000_000
+
+
+def restore_multiset(base: DataFrame, diff: DataFrame,
+                     copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Keyless restore: per distinct row, the base count minus the 'D' copies plus the 'I'
     copies, expanded back into rows. Counting first keeps a heavily repeated row to one
-    aggregate row until the final expansion."""
+    aggregate row; the expansion is cut into chunks of at most ``copies_per_chunk`` copies
+    that are spread over tasks, so no task generates a huge group alone."""
     cols = list(base.columns)
     counts = base.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     delta = diff.select(*cols, F.when(F.col("op") == "I", F.col("copies"))
                         .otherwise(-F.col("copies")).alias("__n"))
     net = (counts.unionByName(delta).groupBy(*cols).agg(F.sum("__n").alias("__n"))
            .filter(F.col("__n") > 0))
-    return net.select(*cols, F.explode(F.sequence(F.lit(1), F.col("__n").cast("int")))
-                      .alias("__i")).select(*cols)
+    size = F.lit(copies_per_chunk)
+    chunks = (net.withColumn("__chunk", F.explode(F.sequence(
+                  F.lit(0), F.ceil(F.col("__n") / size).cast("long") - 1)))
+              .withColumn("__take", F.least(size, F.col("__n") - F.col("__chunk") * size)))
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("__chunk")))
+    return spread.select(*cols, F.explode(F.sequence(F.lit(1), F.col("__take").cast("int")))
+                         .alias("__i")).select(*cols)

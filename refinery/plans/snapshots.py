@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.operators.snapshots import diff_multiset
+from refinery.operators.snapshots import diff_multiset, restore_multiset
 from refinery.plans.backup import (MonitorStore, copy_path, diff_snapshot as take_diff,
                                    full_snapshot as take_full, read_snapshot_tables,
                                    restore_table)
@@ -66,3 +66,19 @@ def snapshot_restore(spark: SparkSession, root: str) -> DataFrame:
     """The clean layer rebuilt from the full copy plus the newest differential."""
     store, _ = _clean_chain(spark, root)
     return restore_table(spark, store, CRM_DATASET, "customer_clean", CLEAN_KEY)
+
+
+def snapshot_restore_keyless(spark: SparkSession, root: str) -> DataFrame:
+    """The clean layer rebuilt, without using its key, from the full copy plus the stored
+    multiset differential: proves a keyless differential restores exactly (duplicates too)."""
+    store = MonitorStore(new_workspace(spark, "backup"))
+    base = read_table(spark, root, "clean_at_full")
+    full = take_full(spark, store, CRM_DATASET, {"customer_clean": base}, now=AS_OF)
+    diff = take_diff(spark, store, CRM_DATASET,
+                     {"customer_clean": read_table(spark, root, "customer_clean")},
+                     {"customer_clean": None}, now=AS_OF)
+    if not (full.ok and diff.ok):
+        raise RuntimeError(full.error or diff.error)
+    stored_base = spark.read.parquet(copy_path(spark, store, full.log_id, "customer_clean"))
+    stored_diff = spark.read.parquet(copy_path(spark, store, diff.log_id, "customer_clean"))
+    return restore_multiset(stored_base, stored_diff)

@@ -77,6 +77,7 @@ CASES = [
     (snapshots.diff_snapshot, ss.CHANGED_CUSTOMERS_SQL),
     (snapshots.diff_snapshot_keyless, ss.CHANGED_ROWS_MULTISET_SQL),
     (snapshots.snapshot_restore, ss.RESTORED_CLEAN_SQL),
+    (snapshots.snapshot_restore_keyless, ss.RESTORED_CLEAN_SQL),
     (streams.stream_run_states, ms.RUN_STATES_SQL),
     (streams.stream_alerts, ms.STREAMED_ALERTS_SQL),
     (streams.stream_failure_windows, ms.FAILURE_WINDOWS_SQL),

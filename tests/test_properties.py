@@ -161,3 +161,11 @@ def test_defaults_fill_only_omitted_columns(spark):
     assert out.first_name is None and out.city == "x"
     assert register_view(df, "raw_under_test").count() == 1
     assert spark.sql("SELECT count(*) FROM raw_under_test").first()[0] == 1
+
+
+def test_keyless_restore_spreads_large_counts_exactly(spark):
+    base = spark.createDataFrame([(1, "a")] * 25 + [(2, None)] * 3, "k long, v string")
+    cur = spark.createDataFrame([(1, "a")] * 23 + [(2, None)] * 7 + [(3, "c")],
+                                "k long, v string")
+    restored = restore_multiset(base, diff_multiset(base, cur), copies_per_chunk=4)
+    assert sorted(map(repr, restored.collect())) == sorted(map(repr, cur.collect()))
