@@ -78,6 +78,9 @@ def land_batch(spark: SparkSession, batch_dir: str, table: str, base: str | None
     if fs.is_committed(spark, target):
         return LandResult(batch, 0, True)
     files = _landing_files(spark, batch_dir)
+    if not files:
+        write_whole(spark.createDataFrame([], RAW), target)
+        return LandResult(batch, 0, False)
     _check_columns(spark, files)
     if start_after is None:
         start_after = max_id(read_raw(spark, table, base), "raw_id")

@@ -67,3 +67,13 @@ def test_rows_keep_file_order_across_files(spark, scratch):
     names = [r.first_name for r in rows]
     assert sorted(names) == sorted(f"n{i}-{j}" for i in range(3) for j in range(4))
     assert all(names[k].split("-")[0] == names[k + 1].split("-")[0] for k in (0, 1, 2))
+
+
+def test_empty_batch_lands_nothing_once(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/in/empty")
+    first = land_batch(spark, f"{scratch}/in/empty", f"{scratch}/raw", now=NOW)
+    assert (first.landed, first.skipped) == (0, False)
+    assert land_batch(spark, f"{scratch}/in/empty", f"{scratch}/raw", now=NOW).skipped
+    assert read_raw(spark, f"{scratch}/raw").count() == 0
