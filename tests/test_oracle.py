@@ -5,8 +5,9 @@ import os
 
 import pytest
 
-from refinery.plans import (cleansing, cleansing_sql as cs, monitoring, monitoring_sql as ms,
-                            snapshots, snapshots_sql as ss, streams)
+from refinery.plans import (cleansing, cleansing_sql as cs, learned, learned_sql as ls,
+                            monitoring, monitoring_sql as ms, snapshots, snapshots_sql as ss,
+                            streams)
 from tests.oracle import assert_same, duckdb_over
 
 CASES = [
@@ -82,6 +83,7 @@ CASES = [
     (streams.stream_alerts, ms.STREAMED_ALERTS_SQL),
     (streams.stream_failure_windows, ms.FAILURE_WINDOWS_SQL),
     (streams.stream_staging, cs.STREAMED_STAGING_SQL),
+    (learned.customer_identity_clusters, ls.IDENTITY_CLUSTERS_SQL),
 ]
 
 @pytest.fixture(scope="module")
