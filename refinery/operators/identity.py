@@ -35,10 +35,12 @@ def connected_components(nodes: DataFrame, pairs: DataFrame, checkpoint: bool =
     """``cluster_id`` = smallest ``raw_id`` of each record's component. ``nodes`` has one row
     per record (``raw_id``); ``pairs`` links records to shared keys.
 
-    Each round: the smallest label per key, the smallest key label per record, then a pointer
-    jump. Labels only decrease, so a round that lowers no label ends the loop; the old label
-    is carried along, so that test needs no join. ``pairs`` and each round's labels are
-    materialised (reliable checkpoints) so no round recomputes earlier ones.
+    Each round: the smallest and largest label per key, the smallest key label per record,
+    then a pointer jump. The labels are final once every key's records share one label: then
+    each component carries a single label, which is no larger than any member's id and is
+    itself a member's id, so it is the smallest id. That test uses the per-key aggregate the
+    round needs anyway. ``pairs`` and each round's labels are materialised (reliable
+    checkpoints) so no round recomputes earlier ones.
     """
     def materialise(df: DataFrame) -> DataFrame:
         return df.checkpoint() if checkpoint else df
@@ -48,28 +50,30 @@ def connected_components(nodes: DataFrame, pairs: DataFrame, checkpoint: bool =
     hot = materialise(hot_keys(key_sizes, "key", count_col="n", min_rows=hot_min_rows))
     labels = materialise(nodes.select("raw_id", F.col("raw_id").alias("label")))
     for _ in range(max_rounds):
-        key_min = (pairs.join(labels, "raw_id").groupBy("key")
-                   .agg(F.min("label").alias("key_label")))
-        seen = (salted_join(pairs, key_min, "key", spread=["raw_id"], how="inner", hot=hot)
+        # Used twice (the test and the step); kept in memory, spilling to disk, and
+        # recomputable from the checkpointed labels if an executor is lost.
+        key_stats = (pairs.join(labels, "raw_id").groupBy("key")
+                     .agg(F.min("label").alias("key_label"), F.max("label").alias("key_max"))
+                     .persist(StorageLevel.MEMORY_AND_DISK))
+        if key_stats.filter(F.col("key_label") != F.col("key_max")).limit(1).count() == 0:
+            key_stats.unpersist()
+            break
+        seen = (salted_join(pairs, key_stats.select("key", "key_label"), "key",
+                            spread=["raw_id"], how="inner", hot=hot)
                 .groupBy("raw_id").agg(F.min("key_label").alias("seen")))
-        # Used twice within the round; kept in memory (spilling to disk), and recomputable
-        # from the checkpointed labels if an executor is lost.
         stepped = (labels.join(seen, "raw_id", "left")
-                   .select("raw_id", F.col("label").alias("old"),
-                           F.least("label", F.coalesce("seen", "label")).alias("label"))
+                   .select("raw_id", F.least("label", F.coalesce("seen", "label"))
+                           .alias("label"))
                    .persist(StorageLevel.MEMORY_AND_DISK))
         label_sizes = stepped.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
         hot_labels = hot_keys(label_sizes, "label", count_col="n", min_rows=hot_min_rows)
         parent = stepped.select(F.col("raw_id").alias("label"),
                                 F.col("label").alias("parent_label"))
-        jumped = materialise(
+        labels = materialise(
             salted_join(stepped, parent, "label", spread=["raw_id"], how="left",
                         hot=hot_labels)
-            .select("raw_id", "old",
-                    F.least("label", F.coalesce("parent_label", "label")).alias("label")))
-        lowered = jumped.filter(F.col("label") < F.col("old")).limit(1).count()
+            .select("raw_id", F.least("label", F.coalesce("parent_label", "label"))
+                    .alias("label")))
         stepped.unpersist()
-        labels = jumped.select("raw_id", "label")
-        if lowered == 0:
-            break
+        key_stats.unpersist()
     return labels.select("raw_id", F.col("label").alias("cluster_id"))
