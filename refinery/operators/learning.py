@@ -24,21 +24,20 @@ def failure_risk_model(log: DataFrame, prior_attempts: float = PRIOR_ATTEMPTS) -
     groups = (done.groupBy("dataset", "kind")
               .agg(F.count(F.lit(1)).alias("attempts"),
                    F.count_if(F.col("status") == "FAILED").alias("failures")))
-    overall = done.agg((F.count_if(F.col("status") == "FAILED")
-                        / F.count(F.lit(1))).alias("overall_rate"))
+    # The overall rate is one number, read from a one-row aggregate.
+    overall = done.agg(F.count_if(F.col("status") == "FAILED") / F.count(F.lit(1))).first()[0]
+    rate = F.lit(float(overall) if overall is not None else 0.0)
     k = F.lit(prior_attempts)
-    return (groups.join(F.broadcast(overall), how="left")
-            .withColumn("risk", (F.col("failures") + k * F.col("overall_rate"))
-                        / (F.col("attempts") + k)))
+    return (groups.withColumn("overall_rate", rate)
+            .withColumn("risk", (F.col("failures") + k * rate) / (F.col("attempts") + k)))
 
 
 def score_attempts(model: DataFrame, attempts: DataFrame) -> DataFrame:
     """Failure probability for each attempt (dataset, kind); unseen groups get the overall
     rate. ``model`` has one row per (dataset, kind), so this is a plain key join."""
-    overall = model.agg(F.max("overall_rate").alias("fallback"))
+    fallback = model.agg(F.max("overall_rate")).first()[0]
     return (attempts.join(model.select("dataset", "kind", "risk"), ["dataset", "kind"], "left")
-            .join(F.broadcast(overall), how="left")
-            .withColumn("risk", F.coalesce("risk", "fallback")).drop("fallback"))
+            .withColumn("risk", F.coalesce(F.col("risk"), F.lit(fallback).cast("double"))))
 
 
 def brier_score(scored: DataFrame, outcome: Column, prob: Column) -> DataFrame:
