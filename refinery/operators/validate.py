@@ -31,11 +31,12 @@ def with_copies(staging: DataFrame, counts: DataFrame | None = None,
     """Add ``copies``: the row's e-mail occurrences (NULL for a NULL e-mail). The join spreads
     hot addresses and NULL e-mails over many tasks."""
     # Hot keys come from counts that include the NULL group, so NULL e-mails (often a large
-    # share) are spread by their own size; only the e-mail column is read for them. The lookup
-    # is the same aggregate without the NULL group unless the caller supplies counts.
+    # share) are spread by their own size; only the e-mail column is read for them. Unless the
+    # caller supplies counts, the lookup is the very same aggregate (its NULL row never
+    # matches an equi-join), so Spark computes it once and reuses the exchange.
     all_counts = staging.groupBy("email").agg(F.count(F.lit(1)).alias("occurrences"))
     if counts is None:
-        counts = all_counts.filter(F.col("email").isNotNull())
+        counts = all_counts
     hot = hot_keys(all_counts, "email", count_col="occurrences", min_rows=hot_min_rows)
     lookup = counts.select("email", F.col("occurrences").alias("copies"))
     return salted_join(staging, lookup, "email", spread=["raw_id"], how="left", hot=hot)
