@@ -321,3 +321,28 @@ def overlapping_attempts(log: DataFrame, open_end: dt.datetime,
                      & (F.col("b_s") < F.col("a_e"))))
     return pairs.select("dataset", F.least("a_id", "b_id").alias("log_id_a"),
                         F.greatest("a_id", "b_id").alias("log_id_b"))
+
+
+def full_copy_gaps(log: DataFrame) -> DataFrame:
+    """Per dataset: successful full copies, and the longest time between two consecutive ones
+    (by finish time) with the log ids that bound it. Consecutive copies are found by ranking
+    finish times with :func:`group_ranks` and joining rank r to r + 1 on the dataset, so no
+    dataset is ordered in one task."""
+    fulls = log.filter((F.col("status") == SUCCEEDED) & (F.col("kind") == FULL)
+                       & F.col("finished_at").isNotNull()).select("dataset", "log_id",
+                                                                  "finished_at")
+    ranked = group_ranks(fulls, ["dataset"], ["finished_at", "log_id"], "r", "copies")
+    nxt = ranked.select("dataset", (F.col("r") - 1).alias("r"),
+                        F.col("log_id").alias("next_log_id"),
+                        F.col("finished_at").alias("next_at"))
+    gaps = (ranked.join(nxt, ["dataset", "r"], "inner")
+            .withColumn("gap_hours", seconds_between(F.col("finished_at"), F.col("next_at"))
+                        / F.lit(3600.0)))
+    widest = (gaps.groupBy("dataset")
+              .agg(F.max_by(F.struct("log_id", "next_log_id", "gap_hours"),
+                            F.struct("gap_hours", F.lit(0) - F.col("log_id"))).alias("g")))
+    counts = fulls.groupBy("dataset").agg(_rows().alias("full_copies"))
+    return (counts.join(widest, "dataset", "left")
+            .select("dataset", "full_copies", F.col("g.gap_hours").alias("max_gap_hours"),
+                    F.col("g.log_id").alias("gap_from_log_id"),
+                    F.col("g.next_log_id").alias("gap_to_log_id")))

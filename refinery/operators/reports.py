@@ -198,3 +198,15 @@ def approx_distinct_emails(staging: DataFrame, rsd: float = 0.01) -> DataFrame:
             .groupBy("city")
             .agg(_rows().alias("rows"),
                  F.approx_count_distinct("email", rsd).cast("double").alias("approx_emails")))
+
+
+def shared_phones(staging: DataFrame, length: int = 11) -> DataFrame:
+    """Valid phones (``length`` ASCII digits) used under two or more distinct non-NULL e-mails:
+    one number behind many addresses is a placeholder or a shared line worth checking. The
+    distinct count is planned as a two-level aggregate, so a busy number is spread."""
+    p = F.col("phone")
+    valid = staging.filter(is_ascii_digits(p) & (F.length(p) == length))
+    return (valid.groupBy("phone")
+            .agg(_rows().alias("rows"), F.count_distinct("email").alias("emails"),
+                 F.min("raw_id").alias("first_raw_id"), F.max("raw_id").alias("last_raw_id"))
+            .filter(F.col("emails") >= 2))

@@ -176,6 +176,11 @@ def phone_format_profile(spark: SparkSession, root: str) -> DataFrame:
     return reports.phone_format_profile(raw, both)
 
 
+def shared_phones(spark: SparkSession, root: str) -> DataFrame:
+    """Valid phone numbers standing behind two or more different e-mails."""
+    return reports.shared_phones(_staged(spark, root))
+
+
 def birth_date_format_profile(spark: SparkSession, root: str) -> DataFrame:
     return reports.birth_date_format_profile(_raw(spark, root))
 

@@ -328,3 +328,9 @@ ORDER BY log_id"""
 STREAMED_STAGING_SQL = JUDGED_CTE + """
 SELECT raw_id, first_name, last_name, email, phone, birth_date, city, phone_padded, reason
 FROM judged"""
+
+SHARED_PHONES_SQL = JUDGED_CTE + """
+SELECT phone, count(*) AS rows, count(DISTINCT email) AS emails, min(raw_id) AS first_raw_id,
+       max(raw_id) AS last_raw_id
+FROM staged WHERE regexp_full_match(phone, '[0-9]{11}')
+GROUP BY phone HAVING count(DISTINCT email) >= 2"""

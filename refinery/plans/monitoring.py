@@ -106,6 +106,11 @@ def overlapping_attempts(spark: SparkSession, root: str) -> DataFrame:
     return m.overlapping_attempts(_log(spark, root), MONITOR_AS_OF)
 
 
+def full_copy_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Longest time between consecutive successful full copies per dataset."""
+    return m.full_copy_gaps(_log(spark, root))
+
+
 def diff_chain_check(spark: SparkSession, root: str) -> DataFrame:
     return m.diff_chain_check(_log(spark, root))
 

@@ -208,3 +208,22 @@ SELECT row_number() OVER (ORDER BY log_id) AS alert_id, log_id, dataset,
          || ' snapshot failed: ' || coalesce(message, 'unknown error') AS description,
        ts AS raised_at, 'ACTIVE' AS status
 FROM f"""
+
+FULL_COPY_GAPS_SQL = """
+WITH f AS (
+  SELECT dataset, log_id, finished_at,
+         lead(log_id) OVER (PARTITION BY dataset ORDER BY finished_at, log_id) AS next_log_id,
+         lead(finished_at) OVER (PARTITION BY dataset ORDER BY finished_at, log_id) AS next_at
+  FROM backup_log
+  WHERE status = 'SUCCEEDED' AND kind = 'FULL' AND finished_at IS NOT NULL),
+g AS (
+  SELECT dataset, log_id, next_log_id,
+         (epoch_us(next_at) - epoch_us(finished_at)) / 3600000000.0 AS gap_hours
+  FROM f WHERE next_log_id IS NOT NULL),
+w AS (
+  SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY gap_hours DESC, log_id) AS k
+  FROM g)
+SELECT c.dataset, c.full_copies, w.gap_hours AS max_gap_hours, w.log_id AS gap_from_log_id,
+       w.next_log_id AS gap_to_log_id
+FROM (SELECT dataset, count(*) AS full_copies FROM f GROUP BY dataset) c
+LEFT JOIN w ON c.dataset = w.dataset AND w.k = 1"""

@@ -33,6 +33,7 @@ CASES = [
     (cleansing.email_domain_quality, cs.EMAIL_DOMAIN_QUALITY_SQL),
     (cleansing.phone_format_profile, cs.PHONE_SHAPES_SQL),
     (cleansing.birth_date_format_profile, cs.BIRTH_DATE_SHAPES_SQL),
+    (cleansing.shared_phones, cs.SHARED_PHONES_SQL),
     (cleansing.exact_repeat_submissions, cs.EXACT_REPEATS_SQL),
     (cleansing.age_band_distribution, cs.AGE_BANDS_SQL),
     (cleansing.etl_load_latency, cs.LOAD_LATENCY_SQL),
@@ -70,6 +71,7 @@ CASES = [
     (monitoring.monthly_backup_volume, ms.MONTHLY_VOLUME_SQL),
     (monitoring.overlapping_attempts, ms.OVERLAPPING_ATTEMPTS_SQL),
     (monitoring.diff_chain_check, ms.DIFF_WITHOUT_FULL_SQL),
+    (monitoring.full_copy_gaps, ms.FULL_COPY_GAPS_SQL),
     (monitoring.restore_point_chain, ms.RESTORE_POINTS_SQL),
     (monitoring.backup_run_states, ms.RUN_STATES_SQL),
     (monitoring.backup_log_upsert, ms.UPSERTED_LOG_SQL),
