@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refinery.functions.times import wall_clock
 from refinery.functions.cities import CITY_ALIASES, city_key
 
 # Strength of the prior, in pseudo-attempts, pulling a group's failure rate to the overall rate.
@@ -46,7 +47,7 @@ def brier_score(scored: DataFrame, outcome: Column, prob: Column) -> DataFrame:
 
 
 def split_by_time(log: DataFrame, cut: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    t = F.lit(cut).cast("timestamp_ntz")
+    t = wall_clock(cut)
     return log.filter(F.col("started_at") < t), log.filter(F.col("started_at") >= t)
 
 

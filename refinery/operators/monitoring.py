@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from refinery.functions.times import epoch_micros, seconds_between, wall_clock, whole_hours
 from refinery.operators.ranks import group_ranks
 from refinery.operators.scan import running_max
 from refinery.operators.skew import hot_keys, salted_join
@@ -22,17 +23,6 @@ def _rows() -> Column:
     return F.count(F.lit(1))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """``end - start`` in seconds as a double, microseconds kept."""
-    return (F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-            ).cast("double") / F.lit(1_000_000.0)
-
-
-def whole_hours(start: Column, end: Column) -> Column:
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return F.floor(micros / F.lit(3_600_000_000)).cast("long")
-
-
 def backup_summary(log: DataFrame) -> DataFrame:
     return (log.groupBy("dataset", "kind", "status").agg(_rows().alias("attempts"))
             .orderBy("dataset", "kind", "status"))
@@ -87,7 +77,7 @@ def daily_backup_success_rate(log: DataFrame) -> DataFrame:
 
 
 def backup_staleness(log: DataFrame, as_of: dt.datetime, limit_hours: int = 168) -> DataFrame:
-    clock = F.lit(as_of).cast("timestamp_ntz")
+    clock = wall_clock(as_of)
     fulls = (log.filter((F.col("status") == SUCCEEDED) & (F.col("kind") == FULL)
                         & (F.col("finished_at") <= clock))
              .groupBy("dataset").agg(F.max("finished_at").alias("last_full_at")))
@@ -98,8 +88,8 @@ def backup_staleness(log: DataFrame, as_of: dt.datetime, limit_hours: int = 168)
 
 
 def stuck_attempts(log: DataFrame, as_of: dt.datetime, older_than_hours: int = 24) -> DataFrame:
-    clock = F.lit(as_of).cast("timestamp_ntz")
-    limit = F.lit(as_of - dt.timedelta(hours=older_than_hours)).cast("timestamp_ntz")
+    clock = wall_clock(as_of)
+    limit = wall_clock(as_of - dt.timedelta(hours=older_than_hours))
     return (log.filter((F.col("status") == STARTED) & (F.col("started_at") < limit))
             .select("log_id", "dataset", "kind", "started_at",
                     whole_hours(F.col("started_at"), clock).alias("hours_running")))
@@ -200,8 +190,8 @@ def failure_streaks(log: DataFrame) -> DataFrame:
                     F.max("__key").alias("last")))
     best = (streaks.groupBy("dataset")
             .agg(F.max_by(F.struct("first", "last"),
-                          F.struct(F.col("len"), F.struct(F.lit(0) - F.unix_micros(
-                              F.col("first.started_at").cast("timestamp")),
+                          F.struct(F.col("len"), F.struct(F.lit(0) - epoch_micros(
+                              F.col("first.started_at")),
                               F.lit(0) - F.col("first.log_id")))).alias("pick"),
                  F.max("len").alias("longest")))
     datasets = log.select("dataset").distinct()
@@ -278,7 +268,7 @@ def _per_dataset_lookup(rows: DataFrame, per_dataset: DataFrame, how: str) -> Da
 def restore_point_chain(log: DataFrame, target: dt.datetime) -> DataFrame:
     """The full copy and the latest differential on top of it that restore each dataset to
     ``target``. One row per dataset; each pick is a max-by aggregate."""
-    t = F.lit(target).cast("timestamp_ntz")
+    t = wall_clock(target)
     usable = (F.col("status") == SUCCEEDED) & F.col("finished_at").isNotNull() & (
         F.col("finished_at") <= t)
     order = F.struct("finished_at", "log_id")
@@ -303,9 +293,9 @@ def overlapping_attempts(log: DataFrame, open_end: dt.datetime,
     cover the later start, so each pair meets exactly once: in the bucket of the later start,
     with A the earlier (start, id). Only rows of one dataset and bucket are compared.
     """
-    end = F.coalesce(F.col("finished_at"), F.lit(open_end).cast("timestamp_ntz"))
-    sec = F.unix_micros(F.col("started_at").cast("timestamp"))
-    emc = F.unix_micros(end.cast("timestamp"))
+    end = F.coalesce(F.col("finished_at"), wall_clock(open_end))
+    sec = epoch_micros(F.col("started_at"))
+    emc = epoch_micros(end)
     width = bucket_seconds * 1_000_000
     rows = (log.select("dataset", "log_id", sec.alias("s"), emc.alias("e"))
             .filter(F.col("e") > F.col("s")))

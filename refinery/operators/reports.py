@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from refinery.functions import (date_shape_name, digit_shape, email_domain, email_invalid,
                                 is_ascii_digits, phone_bad_length, phone_not_numeric)
 from refinery.functions.rules import EMAIL_SHAPE
+from refinery.functions.times import micros_between
 from refinery.operators.scan import running_max
 from refinery.operators.validate import duplicate_emails
 
@@ -149,9 +150,8 @@ def etl_load_latency(clean: DataFrame, raw: DataFrame) -> DataFrame:
              .join(raw.select(F.col("raw_id").alias("source_raw_id"), "ingested_at"),
                    "source_raw_id", "inner")
              .filter(F.col("inserted_at").isNotNull() & F.col("ingested_at").isNotNull()))
-    micros = F.unix_micros(F.col("inserted_at").cast("timestamp")) - F.unix_micros(
-        F.col("ingested_at").cast("timestamp"))
-    hours = micros.cast("double") / F.lit(3_600_000_000.0)
+    hours = micros_between(F.col("ingested_at"), F.col("inserted_at")).cast("double") / F.lit(
+        3_600_000_000.0)
     return (pairs.groupBy(F.trunc(F.to_date("inserted_at"), "month").alias("month"))
             .agg(_rows().alias("customers"), F.avg(hours).alias("mean_hours"),
                  F.max(hours).alias("max_hours")))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refinery.functions.times import wall_clock
 from refinery.operators.ids import assign_ids
 from refinery.operators.skew import HOT_KEY_MIN_ROWS, hot_keys, salted_join
 from refinery.operators.validate import email_counts
@@ -19,7 +20,7 @@ def quarantine(raw: DataFrame, judged: DataFrame, now: dt.datetime) -> DataFrame
     rows = raw.select("raw_id", *RAW_TEXT_FIELDS).join(bad, "raw_id", "inner")
     return (assign_ids(rows, "raw_id", "reject_id")
             .select("reject_id", "raw_id", *RAW_TEXT_FIELDS, "reason",
-                    F.lit(now).cast("timestamp_ntz").alias("rejected_at")))
+                    wall_clock(now).alias("rejected_at")))
 
 
 def max_id(df: DataFrame, col: str) -> int:
@@ -41,7 +42,7 @@ def number_customers(fresh: DataFrame, now: dt.datetime, start_after: int) -> Da
     return (assign_ids(fresh, "raw_id", "customer_id", start_after)
             .select("customer_id", "first_name", "last_name", "email", "phone", "birth_date",
                     "city", F.col("raw_id").alias("source_raw_id"),
-                    F.lit(now).cast("timestamp_ntz").alias("inserted_at"))
+                    wall_clock(now).alias("inserted_at"))
             .select(*CLEAN_COLUMNS))
 
 

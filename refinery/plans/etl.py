@@ -26,6 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.functions.times import wall_clock
 from refinery.operators.constraints import (CLEAN_CONTRACT, ConstraintViolation, check_append,
                                             violations_total)
 from refinery.operators.ids import assign_ids
@@ -190,7 +191,7 @@ def run_etl(spark: SparkSession, store: EtlStore, profile: CleansingProfile = CU
         originals = [F.col(c).alias(f"src_{c}") for c in RAW_TEXT_FIELDS]
         staging = (judge(build_staging(raw.select("*", *originals), profile,
                                        keep=[f"src_{c}" for c in RAW_TEXT_FIELDS]), profile)
-                   .withColumn("loaded_at", F.lit(load_time).cast("timestamp_ntz"))
+                   .withColumn("loaded_at", wall_clock(load_time))
                    .select(*STAGING_STORED.fieldNames()))
         write_whole(staging, version_path(store.staging, run_id))
         stored = read_version(spark, store.staging, run_id, STAGING_STORED)
@@ -241,7 +242,7 @@ def quarantine_stored(stored: DataFrame, now: dt.datetime) -> DataFrame:
         "raw_id", *[F.col(f"src_{c}").alias(c) for c in RAW_TEXT_FIELDS], "reason")
     return (assign_ids(bad, "raw_id", "reject_id")
             .select("reject_id", "raw_id", *RAW_TEXT_FIELDS, "reason",
-                    F.lit(now).cast("timestamp_ntz").alias("rejected_at"))
+                    wall_clock(now).alias("rejected_at"))
             .select(*REJECT.fieldNames()))
 
 

@@ -49,8 +49,12 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
 def apply_defaults(df: DataFrame, schema: T.StructType, defaults: dict) -> DataFrame:
     """Shape ``df`` to ``schema``: columns it omits get their default from ``defaults`` (or
     NULL); columns it has keep their values, so an explicit NULL stays NULL."""
+    import datetime as dt
+
     from pyspark.sql import functions as F
 
+    from refinery.functions.times import wall_clock
+
     present = set(df.columns)
     cols = []
     for field in schema.fields:
@@ -58,5 +62,7 @@ def apply_defaults(df: DataFrame, schema: T.StructType, defaults: dict) -> DataF
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             value = defaults.get(field.name)
-            cols.append(F.lit(value).cast(field.dataType).alias(field.name))
+            literal = (wall_clock(value) if isinstance(value, dt.datetime)
+                       else F.lit(value).cast(field.dataType))
+            cols.append(literal.alias(field.name))
     return df.select(*cols)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from refinery.functions.times import as_utc_instant, instant_as_utc_wall_clock
 from refinery.operators.routing import max_id
 from refinery.operators.runstates import fold_run_states, new_alerts
 from refinery.sources.layers import read_segments, write_whole
@@ -87,11 +88,11 @@ def failure_window_stream(spark: SparkSession, events: str, target: str, checkpo
     repeated events add nothing to a window's set of attempt ids."""
     stream = file_stream(spark, events, RUN_EVENTS, max_files_per_trigger)
     failed = (stream.filter(F.col("status") == "FAILED")
-              .withColumn("__event_time", F.col("ts").cast("timestamp"))
+              .withColumn("__event_time", as_utc_instant(F.col("ts")))
               .withWatermark("__event_time", late_by))
     counts = (failed.groupBy("dataset", F.window("__event_time", window).alias("w"))
               .agg(F.collect_set("log_id").alias("ids"))
-              .select("dataset", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+              .select("dataset", instant_as_utc_wall_clock(F.col("w.start")).alias("window_start"),
                       F.size("ids").cast("long").alias("failures")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
