@@ -34,10 +34,12 @@ def ensure_parallelism(df: DataFrame) -> DataFrame:
     no shuffle is added where the scan itself is parallel."""
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a remote session exposes no RDD view; leave the input as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:
