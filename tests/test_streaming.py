@@ -114,3 +114,23 @@ def test_incremental_load_many_batches_loads_each_email_once(spark, root, scratc
     loaded = clean.join(read_table(spark, root, "customer_clean").select("customer_id"),
                         "customer_id", "left_anti")
     assert loaded.select("source_raw_id").distinct().count() == loaded.count()
+
+
+def test_incremental_load_restart_continues_without_repeats(spark, root, scratch):
+    raw = read_table(spark, root, "customer_raw")
+    landing = f"{scratch}/raw"
+    ranked = raw.withColumn("__half", F.when(F.col("raw_id") <= 700, 1).otherwise(2))
+    split_into_files(ranked.filter("__half = 1").drop("__half"), landing, "raw_id", 2)
+    base = table_path(root, "customer_clean")
+    args = (spark, landing, f"{scratch}/clean", f"{scratch}/counts", f"{scratch}/ck")
+    incremental_load_stream(*args, clean_base=base, max_files_per_trigger=1).awaitTermination()
+    first = read_clean_layer(spark, f"{scratch}/clean", base).count()
+    split_into_files(ranked.filter("__half = 2").drop("__half"), landing, "raw_id", 2)
+    incremental_load_stream(*args, clean_base=base, max_files_per_trigger=1).awaitTermination()
+    clean = read_clean_layer(spark, f"{scratch}/clean", base)
+    assert clean.count() >= first
+    assert clean.select("email").distinct().count() == clean.count()
+    assert clean.select("customer_id").distinct().count() == clean.count()
+    loaded = clean.join(read_table(spark, root, "customer_clean").select("customer_id"),
+                        "customer_id", "left_anti")
+    assert loaded.select("source_raw_id").distinct().count() == loaded.count()
