@@ -17,9 +17,9 @@ from refinery.operators import reports
 from refinery.operators.constraints import CLEAN_CONTRACT, check_constraints
 from refinery.operators.routing import clean_reject_overlap as overlap_rows
 from refinery.operators.routing import quarantine, skipped_rows
+from refinery.operators.skew import hot_keys
 from refinery.operators.staging import build_staging as staging_rows
 from refinery.operators.staging import clean_names, standardize_phones as phone_rows
-from refinery.operators.skew import hot_keys
 from refinery.operators.validate import (FLAG_COLUMNS, duplicate_emails as duplicate_rows,
                                          email_counts, judge, validity_flags as flag_rows,
                                          with_copies)
@@ -286,7 +286,8 @@ def etl_failure_log(spark: SparkSession, root: str) -> DataFrame:
     """A run whose raw input is missing: the rows it logs ('start', then 'error')."""
     store = _store(spark, root, "etl-fail", raw=table_path(root, "customer_raw_missing"))
     result = run_etl(spark, store, CUSTOMER_PROFILE, now=AS_OF)
-    assert not result.ok
+    if result.ok:
+        raise RuntimeError("a run over a missing raw table unexpectedly succeeded")
     return (_run_log(spark, store, result.run_id)
             .select("log_id", "step", "row_count", "description").orderBy("log_id"))
 
