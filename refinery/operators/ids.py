@@ -22,16 +22,20 @@ _OFFSET = "__offset"
 
 
 def assign_ids(df: DataFrame, order_col: str, id_col: str, start_after: int = 0,
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int = ROWS_PER_BUCKET,
+               bounds: tuple | None = None) -> DataFrame:
     """Add ``id_col`` = ``start_after`` + rank of ``order_col`` (1, 2, ...).
 
-    ``order_col`` must be unique and non-NULL. Runs one small aggregate to size the buckets.
+    ``order_col`` must be unique and non-NULL. Runs one small aggregate to size the buckets,
+    unless the caller already knows ``bounds`` = (smallest value, largest value, rows).
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats is None or not stats["n"]:
+    if bounds is None:
+        stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                       F.count(F.lit(1)).alias("n")).first()
+        bounds = (stats["lo"], stats["hi"], stats["n"]) if stats is not None else (None, None, 0)
+    if not bounds[2]:
         return df.withColumn(id_col, F.lit(None).cast("long"))
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    lo, hi, n = int(bounds[0]), int(bounds[1]), int(bounds[2])
     buckets = max(1, math.ceil(n / rows_per_bucket))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     tagged = df.withColumn(_BUCKET, F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width))

@@ -196,14 +196,19 @@ def run_etl(spark: SparkSession, store: EtlStore, profile: CleansingProfile = CU
         write_whole(staging, version_path(store.staging, run_id))
         stored = read_version(spark, store.staging, run_id, STAGING_STORED)
         staged = stored.select(*STAGING.fieldNames())
+        bad = F.col("reason").isNotNull()
         stats = staged.agg(F.count(F.lit(1)).alias("n"),
                            F.count_if("phone_padded").alias("padded"),
-                           F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
+                           F.count_if(bad).alias("rejected"),
+                           F.min(F.when(bad, F.col("raw_id"))).alias("bad_lo"),
+                           F.max(F.when(bad, F.col("raw_id"))).alias("bad_hi")).first()
         step("load_staging", stats["n"])
         step("pad_phone", stats["padded"])
         step("validate", stats["n"])
 
-        write_whole(quarantine_stored(stored, load_time), version_path(store.reject, run_id))
+        write_whole(quarantine_stored(stored, load_time,
+                                      (stats["bad_lo"], stats["bad_hi"], stats["rejected"])),
+                    version_path(store.reject, run_id))
         step("load_reject", stats["rejected"])
 
         clean = read_clean(spark, store)
@@ -236,11 +241,13 @@ def run_etl(spark: SparkSession, store: EtlStore, profile: CleansingProfile = CU
         return EtlResult(False, run_id, dict(steps), message)
 
 
-def quarantine_stored(stored: DataFrame, now: dt.datetime) -> DataFrame:
-    """Reject rows from stored staging: original text and reason; ``reject_id`` ranks raw_id."""
+def quarantine_stored(stored: DataFrame, now: dt.datetime,
+                      bounds: tuple | None = None) -> DataFrame:
+    """Reject rows from stored staging: original text and reason; ``reject_id`` ranks raw_id.
+    ``bounds`` (smallest and largest rejected raw_id, count) saves a pass when known."""
     bad = stored.filter(F.col("reason").isNotNull()).select(
         "raw_id", *[F.col(f"src_{c}").alias(c) for c in RAW_TEXT_FIELDS], "reason")
-    return (assign_ids(bad, "raw_id", "reject_id")
+    return (assign_ids(bad, "raw_id", "reject_id", bounds=bounds)
             .select("reject_id", "raw_id", *RAW_TEXT_FIELDS, "reason",
                     wall_clock(now).alias("rejected_at"))
             .select(*REJECT.fieldNames()))
