@@ -32,6 +32,8 @@ from refinery.sources.schemas import (ALERT_COLUMNS, BACKUP_ALERT, BACKUP_CATALO
 _NAME = re.compile(r"^[A-Za-z0-9_]+$")
 # Catalog type codes of this library's own copies.
 TYPE_CODES = {"FULL": "D", "DIFFERENTIAL": "I"}
+# Most tables one attempt may copy; catalog ids are log_id * this + position.
+TABLES_PER_ATTEMPT = 10_000
 
 
 class SnapshotError(RuntimeError):
@@ -130,9 +132,10 @@ def _attempt(spark: SparkSession, store: MonitorStore, dataset: str, kind: str,
         started = clock()
         base_log_id, entries = work(log_id, location)
         finished = clock()
-        set_start = max_id(read_catalog(spark, store), "set_id")
-        catalog = [(set_start + i + 1, dataset, TYPE_CODES[kind], started, finished, size,
-                    path, log_id) for i, (name, path, rows, size) in enumerate(entries)]
+        # Catalog ids follow from the attempt id: one per copied table, never reused.
+        catalog = [(log_id * TABLES_PER_ATTEMPT + i + 1, dataset, TYPE_CODES[kind], started,
+                    finished, size, path, log_id)
+                   for i, (name, path, rows, size) in enumerate(entries)]
         tables = [(log_id, base_log_id, dataset, name, path, rows)
                   for name, path, rows, size in entries]
         write_whole(spark.createDataFrame(tables, SNAPSHOT_TABLES).coalesce(1),
@@ -153,6 +156,8 @@ def full_snapshot(spark: SparkSession, store: MonitorStore, dataset: str,
                   ) -> SnapshotResult:
     """Copy every table whole (duplicates kept), then record the copies in the catalog."""
     _check_names(dataset, *tables)
+    if len(tables) > TABLES_PER_ATTEMPT:
+        raise SnapshotError(f"at most {TABLES_PER_ATTEMPT} tables per attempt")
 
     def work(log_id: int, location: str):
         entries = []
