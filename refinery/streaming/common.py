@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from refinery.sources import fs
 from refinery.sources.layers import (committed_segments, read_paths, segment_path,
                                      write_whole)
 
@@ -55,20 +56,62 @@ def append_changes(spark: SparkSession, table: str, changes: DataFrame, batch_id
                 batch_segment(table, batch_id))
 
 
+def _compactions(spark: SparkSession, table: str) -> list[int]:
+    out = []
+    for name in fs.list_dirs(spark, table):
+        if name.startswith("c=") and fs.is_committed(spark, f"{table.rstrip('/')}/{name}"):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def _change_paths(spark: SparkSession, table: str, before: int | None) -> list[str]:
+    """The newest compaction below ``before`` (if any) and the change segments after it."""
+    limit = before if before is not None else None
+    done = [c for c in _compactions(spark, table) if limit is None or c < limit]
+    start = done[-1] if done else None
+    paths = [f"{table.rstrip('/')}/c={start:012d}"] if start is not None else []
+    for n in committed_segments(spark, table):
+        if not n.isdigit():
+            continue
+        b = int(n)
+        if (start is None or b > start) and (limit is None or b < limit):
+            paths.append(segment_path(table, n))
+    return paths
+
+
 def read_current(spark: SparkSession, table: str, keys: Sequence[str], schema: T.StructType,
                  before: int | None = None) -> DataFrame:
-    """The newest row per key over all change segments (or those of batches before
-    ``before``): one aggregate taking each key's row from its latest batch."""
+    """The newest row per key over the change segments (or those of batches before
+    ``before``): one aggregate taking each key's row from its latest batch. A compaction,
+    when present, stands in for every segment up to its batch."""
     keys = list(keys)
     stored = T.StructType(schema.fields + [T.StructField(_BATCH, T.LongType())])
-    paths = (segments_before(spark, table, before) if before is not None
-             else [segment_path(table, n) for n in committed_segments(spark, table)
-                   if n.isdigit()])
-    changes = read_paths(spark, paths, stored)
+    changes = read_paths(spark, _change_paths(spark, table, before), stored)
     values = [f.name for f in schema.fields if f.name not in keys]
     if not values:
         return changes.select(*keys).distinct()
     latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(_BATCH)).alias("__row"))
+        F.max_by(F.struct(*values, F.col(_BATCH)), F.col(_BATCH)).alias("__row"))
     return latest.select(*keys, *[F.col(f"__row.{v}").alias(v) for v in values]).select(
         *schema.fieldNames())
+
+
+def compact_changes(spark: SparkSession, table: str, keys: Sequence[str],
+                    schema: T.StructType) -> int | None:
+    """Fold every change segment into one compaction holding the newest row per key (with
+    its batch id), named by the newest batch it covers. Readers then read the compaction plus
+    later segments only. Nothing is deleted. Returns the batch id covered, or None."""
+    batches = [int(n) for n in committed_segments(spark, table) if n.isdigit()]
+    if not batches:
+        return None
+    upto = max(batches)
+    keys = list(keys)
+    stored = T.StructType(schema.fields + [T.StructField(_BATCH, T.LongType())])
+    changes = read_paths(spark, _change_paths(spark, table, upto + 1), stored)
+    values = [f.name for f in stored.fields if f.name not in keys]
+    latest = (changes.groupBy(*keys)
+              .agg(F.max_by(F.struct(*values), F.col(_BATCH)).alias("__row"))
+              .select(*keys, *[F.col(f"__row.{v}").alias(v) for v in values])
+              .select(*stored.fieldNames()))
+    write_whole(latest, f"{table.rstrip('/')}/c={upto:012d}")
+    return upto

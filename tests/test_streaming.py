@@ -134,3 +134,23 @@ def test_incremental_load_restart_continues_without_repeats(spark, root, scratch
     loaded = clean.join(read_table(spark, root, "customer_clean").select("customer_id"),
                         "customer_id", "left_anti")
     assert loaded.select("source_raw_id").distinct().count() == loaded.count()
+
+
+def test_compacted_changes_read_the_same(spark, scratch):
+    from pyspark.sql import types as T
+
+    from refinery.streaming.common import append_changes, compact_changes, read_current
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = f"{scratch}/changes"
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5), ("b", None)], [("a", 3)]]
+    for i, rows in enumerate(batches[:3]):
+        append_changes(spark, table, spark.createDataFrame(rows, schema), i)
+    before = sorted(map(repr, read_current(spark, table, ["k"], schema).collect()))
+    assert compact_changes(spark, table, ["k"], schema) == 2
+    assert sorted(map(repr, read_current(spark, table, ["k"], schema).collect())) == before
+    append_changes(spark, table, spark.createDataFrame(batches[3], schema), 3)
+    got = {r.k: r.v for r in read_current(spark, table, ["k"], schema).collect()}
+    assert got == {"a": 3, "b": None, "c": 5}
+    early = {r.k: r.v for r in read_current(spark, table, ["k"], schema, before=2).collect()}
+    assert early == {"a": 2, "b": 1}
