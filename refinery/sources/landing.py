@@ -59,14 +59,45 @@ def _landing_files(spark: SparkSession, batch_dir: str) -> list[str]:
     return sorted(names)
 
 
+def _footer_check(batches):
+    """Per landing file: whether its columns are exactly the six text fields, read from the
+    Parquet footer inside a task. ``ok`` is NULL when the task cannot open the path itself."""
+    import pandas as pd
+    import pyarrow.parquet as pq
+
+    expected = sorted(f.name for f in LANDING.fields)
+    for pdf in batches:
+        out = []
+        for path in pdf["path"]:
+            local = path[len("file:"):] if path.startswith("file:") else path
+            try:
+                schema = pq.read_schema(local)
+            except Exception:  # a store this process cannot reach directly
+                out.append((path, None, None))
+                continue
+            ok = (sorted(schema.names) == expected
+                  and all(str(t) in ("string", "large_string") for t in schema.types))
+            out.append((path, ok, ",".join(schema.names)))
+        yield pd.DataFrame(out, columns=["path", "ok", "names"])
+
+
 def _check_columns(spark: SparkSession, files: list[str]) -> None:
+    """Reject the batch if any file's columns differ from the six text fields. Footers are
+    read in parallel tasks; files a task cannot open are checked from the driver."""
     expected = [f.name for f in LANDING.fields]
-    for f in files:
-        schema = spark.read.parquet(f).schema
+    parts = max(1, min(len(files), spark.sparkContext.defaultParallelism))
+    checked = (spark.createDataFrame([(f,) for f in files], "path string")
+               .repartition(parts)
+               .mapInPandas(_footer_check, "path string, ok boolean, names string"))
+    bad = checked.filter(F.col("ok") == F.lit(False)).limit(1).collect()
+    if bad:
+        raise LandingRejected(f"{bad[0].path}: columns {bad[0].names} do not match {expected}")
+    for row in checked.filter(F.col("ok").isNull()).select("path").collect():
+        schema = spark.read.parquet(row.path).schema
         names = [x.name for x in schema.fields]
         if sorted(names) != sorted(expected) or any(
                 x.dataType.typeName() != "string" for x in schema.fields):
-            raise LandingRejected(f"{f}: columns {names} do not match {expected}")
+            raise LandingRejected(f"{row.path}: columns {names} do not match {expected}")
 
 
 def land_batch(spark: SparkSession, batch_dir: str, table: str, base: str | None = None,
