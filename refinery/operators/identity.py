@@ -49,14 +49,16 @@ def connected_components(nodes: DataFrame, pairs: DataFrame, checkpoint: bool =
     key_sizes = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     hot = materialise(hot_keys(key_sizes, "key", count_col="n", min_rows=hot_min_rows))
     labels = materialise(nodes.select("raw_id", F.col("raw_id").alias("label")))
+    # Labels start as the records' own ids, so the first per-key aggregate needs no join.
+    # Each aggregate is used twice (the test and the step); it is kept in memory, spilling
+    # to disk, and recomputable from the checkpointed labels if an executor is lost.
+    key_stats = (pairs.groupBy("key")
+                 .agg(F.min("raw_id").alias("key_label"), F.max("raw_id").alias("key_max"))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+    converged = False
     for _ in range(max_rounds):
-        # Used twice (the test and the step); kept in memory, spilling to disk, and
-        # recomputable from the checkpointed labels if an executor is lost.
-        key_stats = (pairs.join(labels, "raw_id").groupBy("key")
-                     .agg(F.min("label").alias("key_label"), F.max("label").alias("key_max"))
-                     .persist(StorageLevel.MEMORY_AND_DISK))
         if key_stats.filter(F.col("key_label") != F.col("key_max")).limit(1).count() == 0:
-            key_stats.unpersist()
+            converged = True
             break
         seen = (salted_join(pairs, key_stats.select("key", "key_label"), "key",
                             spread=["raw_id"], how="inner", hot=hot)
@@ -76,4 +78,10 @@ def connected_components(nodes: DataFrame, pairs: DataFrame, checkpoint: bool =
                     .alias("label")))
         stepped.unpersist()
         key_stats.unpersist()
+        key_stats = (pairs.join(labels, "raw_id").groupBy("key")
+                     .agg(F.min("label").alias("key_label"), F.max("label").alias("key_max"))
+                     .persist(StorageLevel.MEMORY_AND_DISK))
+    key_stats.unpersist()
+    if not converged:
+        raise RuntimeError(f"identity labels did not settle within {max_rounds} rounds")
     return labels.select("raw_id", F.col("label").alias("cluster_id"))
