@@ -115,3 +115,18 @@ def compact_changes(spark: SparkSession, table: str, keys: Sequence[str],
               .select(*stored.fieldNames()))
     write_whole(latest, f"{table.rstrip('/')}/c={upto:012d}")
     return upto
+
+
+# Change segments are folded into one compaction every this many batches.
+COMPACT_EVERY = 100
+
+
+def publish_changes(spark: SparkSession, table: str, changes: DataFrame, batch_id: int,
+                    keys: Sequence[str], schema: T.StructType,
+                    compact_every: int | None = COMPACT_EVERY) -> None:
+    """Append a batch's changes and, every ``compact_every`` batches, compact the table so
+    readers never scan an ever-growing list of segments. A replayed batch rewrites the same
+    segment, which the compaction already covers identically."""
+    append_changes(spark, table, changes, batch_id)
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        compact_changes(spark, table, keys, schema)

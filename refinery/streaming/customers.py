@@ -18,7 +18,7 @@ from refinery.profiles import CUSTOMER_PROFILE, CleansingProfile
 from refinery.sources.layers import read_paths, read_segments, write_whole
 from refinery.sources.schemas import CLEAN, RAW
 from refinery.streaming.common import (append_changes, batch_segment, file_stream,
-                                       read_current, read_segments_before)
+                                       publish_changes, read_current, read_segments_before)
 
 EMAIL_COUNTS = T.StructType([T.StructField("email", T.StringType()),
                              T.StructField("occurrences", T.LongType())])
@@ -48,7 +48,7 @@ def staging_streams(spark: SparkSession, raw: str, staging: str, counts: str,
               .groupBy("email").agg(F.count(F.lit(1)).alias("occurrences")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        append_changes(spark, counts, batch, batch_id)
+        publish_changes(spark, counts, batch, batch_id, ["email"], EMAIL_COUNTS)
 
     q2 = (emails.writeStream.outputMode("update")
           .option("checkpointLocation", f"{checkpoint}/emails").foreachBatch(publish))

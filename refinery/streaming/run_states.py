@@ -18,8 +18,8 @@ from refinery.operators.routing import max_id
 from refinery.operators.runstates import fold_run_states, new_alerts
 from refinery.sources.layers import read_segments, write_whole
 from refinery.sources.schemas import ALERT_COLUMNS, BACKUP_ALERT, BACKUP_LOG, RUN_EVENTS
-from refinery.streaming.common import (append_changes, batch_segment, file_stream,
-                                       read_current, read_segments_before)
+from refinery.streaming.common import (COMPACT_EVERY, batch_segment, file_stream,
+                                       publish_changes, read_current, read_segments_before)
 
 FAILURE_WINDOWS = T.StructType([T.StructField("dataset", T.StringType()),
                                 T.StructField("window_start", T.TimestampNTZType()),
@@ -35,7 +35,8 @@ def _start(df: DataFrame, checkpoint: str, fn, mode: str, once: bool) -> Streami
 
 def run_state_stream(spark: SparkSession, events: str, target: str, checkpoint: str,
                      max_files_per_trigger: int | None = None,
-                     once: bool = True) -> StreamingQuery:
+                     once: bool = True,
+                     compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep one current state per attempt in ``target``. The fold is a streaming aggregate
     whose state holds one row per attempt; because it only takes minima and the highest-seq
     event, a repeated event changes nothing and a late start still sets the start time."""
@@ -43,7 +44,8 @@ def run_state_stream(spark: SparkSession, events: str, target: str, checkpoint:
     states = fold_run_states(stream)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        append_changes(spark, target, batch.select(*BACKUP_LOG.fieldNames()), batch_id)
+        publish_changes(spark, target, batch.select(*BACKUP_LOG.fieldNames()), batch_id,
+                        ["log_id"], BACKUP_LOG, compact_every)
 
     return _start(states, checkpoint, publish, "update", once)
 
@@ -82,7 +84,8 @@ def read_alerts(spark: SparkSession, alerts: str, base_alerts: str | None = None
 def failure_window_stream(spark: SparkSession, events: str, target: str, checkpoint: str,
                           late_by: str = "3 days", window: str = "1 hour",
                           max_files_per_trigger: int | None = None,
-                          once: bool = True) -> StreamingQuery:
+                          once: bool = True,
+                          compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Distinct failed attempts per dataset and event-time hour. The watermark keeps window
     state for ``late_by`` after the newest event, so events late by up to that still count;
     repeated events add nothing to a window's set of attempt ids."""
@@ -96,7 +99,8 @@ def failure_window_stream(spark: SparkSession, events: str, target: str, checkpo
                       F.size("ids").cast("long").alias("failures")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        append_changes(spark, target, batch, batch_id)
+        publish_changes(spark, target, batch, batch_id, ["dataset", "window_start"],
+                        FAILURE_WINDOWS, compact_every)
 
     return _start(counts, checkpoint, publish, "update", once)
 

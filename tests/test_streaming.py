@@ -39,7 +39,7 @@ def test_run_states_alerts_and_windows_over_many_batches(spark, root, scratch):
     split_into_files(events, feed, "ts", 4)
     split_into_files(events, feed, "log_id", 3)
     run_state_stream(spark, feed, f"{scratch}/states", f"{scratch}/ck1",
-                     max_files_per_trigger=2).awaitTermination()
+                     max_files_per_trigger=1, compact_every=2).awaitTermination()
     got = sorted(map(repr, current_states(spark, f"{scratch}/states").collect()))
     exp = sorted(map(repr, fold_run_states(events).select(
         *current_states(spark, f"{scratch}/states").columns).collect()))
