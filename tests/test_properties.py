@@ -169,3 +169,30 @@ def test_keyless_restore_spreads_large_counts_exactly(spark):
                                 "k long, v string")
     restored = restore_multiset(base, diff_multiset(base, cur), copies_per_chunk=4)
     assert sorted(map(repr, restored.collect())) == sorted(map(repr, cur.collect()))
+
+
+def test_parallelism_guard_spreads_only_small_inputs(spark, scratch):
+    from refinery.sources.tables import ensure_parallelism
+
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(100).coalesce(1).write.parquet(f"{scratch}/one")
+    one = spark.read.parquet(f"{scratch}/one")
+    assert ensure_parallelism(one).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores * 2)
+    assert ensure_parallelism(many) is many
+
+
+def test_append_check_counts_clashes_with_existing_rows(spark):
+    from refinery.operators.constraints import CLEAN_CONTRACT, check_append
+    from refinery.sources.schemas import CLEAN
+
+    def row(cid, email, name="Ada"):
+        return (cid, name, "Er", email, "05000000001", None, None, cid, None)
+
+    existing = spark.createDataFrame([row(1, "a@x.example"), row(2, "b@x.example")], CLEAN)
+    appended = spark.createDataFrame([row(2, "c@x.example"), row(3, "a@x.example"),
+                                      row(4, "d@x.example", "x" * 51)], CLEAN)
+    got = {r.constraint_name: r.violations for r in
+           check_append(existing, appended, CLEAN_CONTRACT).collect()}
+    assert got["customer_id_unique"] == 1 and got["email_unique"] == 1
+    assert got["first_name_width_50"] == 1 and got["email_not_null"] == 0
