@@ -196,3 +196,25 @@ def test_append_check_counts_clashes_with_existing_rows(spark):
            check_append(existing, appended, CLEAN_CONTRACT).collect()}
     assert got["customer_id_unique"] == 1 and got["email_unique"] == 1
     assert got["first_name_width_50"] == 1 and got["email_not_null"] == 0
+
+
+def test_run_history_across_scan_buckets(spark, monkeypatch):
+    import datetime as dt
+
+    from refinery.operators import reports
+    from refinery.sources.schemas import ETL_LOG
+
+    monkeypatch.setattr(reports, "LOG_BUCKET_ROWS", 3)
+    t = dt.datetime(2024, 2, 1)
+    steps = ["finish", "start", "load_staging", "load_reject", "load_clean", "finish",
+             "start", "load_staging", "error", "start", "load_staging"]
+    # Made-up step log: a tail of an older run, a finished run, a failed run, an open run.
+    rows = [(i + 1, s, None, (i + 1) * 10 if s.startswith("load") else 0,
+             t + dt.timedelta(minutes=i)) for i, s in enumerate(steps)]
+    got = {r.run_log_id: (r.outcome, r.raw_rows, r.rejected, r.loaded, r.ended_at)
+           for r in reports.etl_run_history(spark.createDataFrame(rows, ETL_LOG)).collect()}
+    assert got == {
+        2: ("finished", 30, 40, 50, t + dt.timedelta(minutes=5)),
+        7: ("error", 80, None, None, t + dt.timedelta(minutes=8)),
+        10: ("incomplete", 110, None, None, t + dt.timedelta(minutes=10)),
+    }
