@@ -1,23 +1,17 @@
 """Identity clusters: raw records linked through shared e-mails or phones, directly or through
 chains, grouped as connected components.
 
-The graph is kept as (record, key) pairs, where a key is a shared e-mail or a valid phone, so
-a key shared by n records costs n pairs instead of n*(n-1)/2 edges. Labels start as the record's
-own id and repeatedly take the smallest label seen through any of their keys; a pointer-jumping
-step (a record adopts its label's label) shortens long chains. Joins on keys and labels spread
-hot values over several tasks, and each round's labels are checkpointed to cut the lineage.
+A key shared by n records is turned into n - 1 links to the smallest of them, never into all
+pairs; :mod:`refinery.operators.components` then finds the clusters.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions import is_ascii_digits
-from refinery.operators.skew import HOT_KEY_MIN_ROWS, hot_keys, salted_join
-
-MAX_ROUNDS = 64
+from refinery.operators import components
 
 
 def link_keys(staged: DataFrame, phone_length: int = 11) -> DataFrame:
@@ -29,59 +23,11 @@ def link_keys(staged: DataFrame, phone_length: int = 11) -> DataFrame:
     return staged.select("raw_id", F.explode(keys).alias("key"))
 
 
-def connected_components(nodes: DataFrame, pairs: DataFrame, checkpoint: bool = True,
-                         hot_min_rows: int = HOT_KEY_MIN_ROWS,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """``cluster_id`` = smallest ``raw_id`` of each record's component. ``nodes`` has one row
-    per record (``raw_id``); ``pairs`` links records to shared keys.
-
-    Each round: the smallest and largest label per key, the smallest key label per record,
-    then a pointer jump. The labels are final once every key's records share one label: then
-    each component carries a single label, which is no larger than any member's id and is
-    itself a member's id, so it is the smallest id. That test uses the per-key aggregate the
-    round needs anyway. ``pairs`` and each round's labels are materialised (reliable
-    checkpoints) so no round recomputes earlier ones.
-    """
-    def materialise(df: DataFrame) -> DataFrame:
-        return df.checkpoint() if checkpoint else df
-
-    pairs = materialise(pairs.select("raw_id", "key"))
-    key_sizes = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    hot = materialise(hot_keys(key_sizes, "key", count_col="n", min_rows=hot_min_rows))
-    labels = materialise(nodes.select("raw_id", F.col("raw_id").alias("label")))
-    # Labels start as the records' own ids, so the first per-key aggregate needs no join.
-    # Each aggregate is used twice (the test and the step); it is kept in memory, spilling
-    # to disk, and recomputable from the checkpointed labels if an executor is lost.
-    key_stats = (pairs.groupBy("key")
-                 .agg(F.min("raw_id").alias("key_label"), F.max("raw_id").alias("key_max"))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-    converged = False
-    for _ in range(max_rounds):
-        if key_stats.filter(F.col("key_label") != F.col("key_max")).limit(1).count() == 0:
-            converged = True
-            break
-        seen = (salted_join(pairs, key_stats.select("key", "key_label"), "key",
-                            spread=["raw_id"], how="inner", hot=hot)
-                .groupBy("raw_id").agg(F.min("key_label").alias("seen")))
-        stepped = (labels.join(seen, "raw_id", "left")
-                   .select("raw_id", F.least("label", F.coalesce("seen", "label"))
-                           .alias("label"))
-                   .persist(StorageLevel.MEMORY_AND_DISK))
-        label_sizes = stepped.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-        hot_labels = hot_keys(label_sizes, "label", count_col="n", min_rows=hot_min_rows)
-        parent = stepped.select(F.col("raw_id").alias("label"),
-                                F.col("label").alias("parent_label"))
-        labels = materialise(
-            salted_join(stepped, parent, "label", spread=["raw_id"], how="left",
-                        hot=hot_labels)
-            .select("raw_id", F.least("label", F.coalesce("parent_label", "label"))
-                    .alias("label")))
-        stepped.unpersist()
-        key_stats.unpersist()
-        key_stats = (pairs.join(labels, "raw_id").groupBy("key")
-                     .agg(F.min("label").alias("key_label"), F.max("label").alias("key_max"))
-                     .persist(StorageLevel.MEMORY_AND_DISK))
-    key_stats.unpersist()
-    if not converged:
-        raise RuntimeError(f"identity labels did not settle within {max_rounds} rounds")
-    return labels.select("raw_id", F.col("label").alias("cluster_id"))
+    per record (``raw_id``); ``pairs`` links records to keys."""
+    shared = (pairs.groupBy("key").agg(F.min("raw_id").alias("first"), F.max("raw_id").alias("last"))
+              .filter(F.col("first") != F.col("last")).select("key", "first"))
+    found = components.connected_components(pairs.join(shared, "key").select("raw_id", "first"))
+    return (nodes.join(found.withColumnRenamed("node", "raw_id"), "raw_id", "left")
+            .select("raw_id", F.coalesce("component", "raw_id").alias("cluster_id")))

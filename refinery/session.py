@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "refinery", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings the jobs rely on.
 
+    ``checkpoint_dir`` names the folder for intermediate tables (``spark.checkpoint.dir``); on a
+    cluster it must be shared storage. It can only be set when the session is created.
+
     Timestamps are zone-less (``timestamp_ntz``) and the session zone is pinned to UTC, so date
     arithmetic does not depend on the machine. Adaptive execution re-plans joins and coalesces
     shuffle partitions at run time; skew-join splitting stays on as a second line of defence
@@ -30,30 +33,21 @@ def build_session(app_name: str = "refinery", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config(_CHECKPOINT_KEY, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this setting must name storage every executor can reach; the jobs write their
-    intermediate tables and reliable checkpoints there. Only a local-mode session without the
-    setting gets a fresh folder of its own.
-    """
-    path = spark.conf.get(_CHECKPOINT_KEY, None)
+    """The shared folder named by ``spark.checkpoint.dir``, for intermediate tables and reliable
+    checkpoints. Every executor must be able to reach it, so there is no fallback: a session
+    without the setting raises an error."""
+    path = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            path = current
-    if not path:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; on a cluster it must name shared storage")
-        path = tempfile.mkdtemp(prefix="refinery-checkpoints-")
-        spark.conf.set(_CHECKPOINT_KEY, path)
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share "
+                           "when the session is created")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
@@ -65,6 +59,14 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{root}/refinery/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as a table in a new folder of its own and read back: later steps neither
+    repeat its work nor depend on the executors that did it."""
+    path = f"{new_workspace(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used with the os module."""
     if path.startswith("file://"):
@@ -78,4 +80,4 @@ def is_local_fs(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-__all__ = ["build_session", "checkpoint_root", "new_workspace", "local_path", "is_local_fs"]
+__all__ = ["build_session", "checkpoint_root", "new_workspace", "stored", "local_path", "is_local_fs"]

@@ -23,10 +23,9 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("refinery-tests", master="local[4]", shuffle_partitions=8)
+    session = build_session("refinery-tests", master="local[4]", shuffle_partitions=8,
+                            checkpoint_dir=tempfile.mkdtemp(prefix="refinery-tests-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="refinery-tests-"))
     yield session
 
 

@@ -111,7 +111,7 @@ def test_components_match_union_find_with_long_chains(spark):
     rows += [(200 + i, None, None) for i in range(5)]
     df = spark.createDataFrame(rows, "raw_id long, email string, phone string")
     got = {r.raw_id: r.cluster_id for r in connected_components(
-        df.select("raw_id"), link_keys(df), hot_min_rows=10).collect()}
+        df.select("raw_id"), link_keys(df)).collect()}
     find = union_find([(r.raw_id, r.key) for r in link_keys(df).collect()])
     groups = {}
     for rid, *_ in rows:
