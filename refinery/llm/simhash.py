@@ -27,6 +27,8 @@ from refinery.session import stored
 BITS = 64
 PARTS = 3
 MARK = 0x9E3779B97F4A7C15
+#: Shingles whose bits are summed at once.
+BLOCK = 1 << 15
 #: Fingerprints sharing one value are compared inside a task up to this many; beyond it, they
 #: are linked through whole balls, where sharing a value proves closeness without comparing.
 COMPARED = 4096
@@ -39,15 +41,17 @@ def _fingerprints(words: Words, shingle: int, seed: int) -> np.ndarray:
     begin = np.arange(total) + np.repeat(words.first[:-1] - (ends - count), count)
     end = np.minimum(begin + shingle, np.repeat(words.first[1:], count))
     text, digest = words.data.tobytes(), xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(text[a:b], seed) for a, b in
-                          zip(words.at[begin].tolist(), (words.at[end] - 1).tolist())), np.uint64, total)
-    made = np.zeros(len(count), np.uint64)
-    full = np.flatnonzero(count)
-    if total:
-        bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        ones = np.add.reduceat(bits, (ends - count)[full], axis=0, dtype=np.int64)
-        most = np.packbits(2 * ones > count[full, None], axis=1, bitorder="little")
-        made[full] = most.view("<u8").ravel()
+    owner, ones = np.repeat(np.arange(len(count)), count), np.zeros((len(count), BITS), np.int64)
+    for place in range(0, total, BLOCK):
+        some = slice(place, place + BLOCK)
+        hashes = np.fromiter((digest(text[a:b], seed) for a, b in zip(words.at[begin[some]].tolist(), (words.at[end[some]] - 1).tolist())),
+                             "<u8", len(begin[some]))
+        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        own = owner[some]
+        firsts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+        ones[own[firsts]] += np.add.reduceat(bits, firsts, axis=0, dtype=np.int64)
+    most = np.packbits(2 * ones > count[:, None], axis=1, bitorder="little")
+    made = most.view("<u8").ravel().astype(np.uint64)
     return made
 
 
