@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import accumulate
+from itertools import accumulate, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,26 +27,46 @@ from refinery.session import stored
 
 LENGTH = 2048
 END = 1
+#: Words whose ids a worker remembers; about 200 bytes each.
+WORDS_KEPT = 400_000
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(definition)
+class _Encoder:
+    """Encodes single words and remembers the first ``WORDS_KEPT`` different ones, which are mostly the
+    frequent ones."""
 
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.known: dict[str, bytes] = {}
 
-def token_ids(texts: pa.Array, tokenizer: Tokenizer, end: int = END) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, words: list[str]) -> list[bytes]:
+        new = [word for word in words if word not in self.known]
+        made = [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        fresh = dict(zip(new, made))
+        result = [self.known[word] if word in self.known else fresh[word] for word in words]
+        self.known.update(islice(fresh.items(), max(0, WORDS_KEPT - len(self.known))))
+        return result
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> _Encoder:
+    return _Encoder(definition)
+
+
+def token_ids(texts: pa.Array, encoder: _Encoder, end: int = END) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each text's followed by ``end``, and where each begins.
 
-    For tokenizers that drop white space and never join what stands on both sides of it: then every
-    different word needs to be tokenised only once.
+    For tokenizers that drop white space and never join what stands on both sides of it, nor letters
+    or digits with a sign after them: then every different word needs to be tokenised only once.
     """
-    words = Words(texts)
+    words = Words(pc.replace_substring_regex(pc.fill_null(texts, ""), r"([A-Za-z0-9])([.,;:!?])", r"\1 \2"))
     codes, different = words.coded()
-    made = [x.ids for x in tokenizer.encode_batch_fast(different.cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
-    made.append([end])
-    sizes = np.fromiter(map(len, made), np.int64, len(made))
-    ids = np.fromiter((i for one in made for i in one), np.uint32, sizes.sum())
+    made = encoder.encode(different.cast(pa.large_string()).to_pylist())
+    made.append(np.array([end], encoder.kind).tobytes())
+    ids = np.frombuffer(b"".join(made), encoder.kind)
+    sizes = np.fromiter(map(len, made), np.int64, len(made)) // encoder.kind.itemsize
     row = np.insert(codes.astype(np.int64), words.first[1:], len(made) - 1)
     long = sizes[row]
     ends = np.cumsum(long)
@@ -56,9 +77,8 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer, end: int = END) -> tuple[np
 def _token_batches(batches: Iterable[pa.RecordBatch], definition: str, end: int) -> Iterator[pa.RecordBatch]:
     part, done = TaskContext.get().partitionId(), 0
     for batch in slices(batches):
-        ids, first = token_ids(batch.column("text"), _tokenizer(definition), end)
-        small = ids.astype("<u2") if _tokenizer(definition).get_vocab_size() <= 1 << 16 else ids.astype("<u4")
-        raw, width = small.tobytes(), small.itemsize
+        ids, first = token_ids(batch.column("text"), _encoder(definition), end)
+        raw, width = ids.tobytes(), ids.itemsize
         blobs = [raw[a:b] for a, b in zip((first[:-1] * width).tolist(), (first[1:] * width).tolist())]
         yield pa.record_batch([batch.column("doc_id"), pa.array(np.full(len(blobs), part)), pa.array(done + first[:-1]),
                                pa.array(np.diff(first)), pa.array(blobs, pa.binary())],

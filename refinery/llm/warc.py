@@ -208,7 +208,7 @@ def _read_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def read_archives(manifest: DataFrame) -> DataFrame:
     """One row per page record of the files in ``manifest``; every record's digest is checked. A revisit
     has the size and digest of its full payload, but no ``html``."""
-    return manifest.select("path").repartition("path").mapInArrow(
+    return manifest.select("path").repartition(max(1, manifest.count())).mapInArrow(
         _read_batches, "page_id long, url string, html string, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
