@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
@@ -136,28 +138,26 @@ def backup_duration_stats(log: DataFrame, quantiles=(0.5, 0.95)) -> DataFrame:
             .select("dataset", "kind", "attempts", "mean_s", "p50_s", "p95_s", "min_s", "max_s"))
 
 
-def approx_duration_quantiles(log: DataFrame, exact_below: int = 10_000,
-                              accuracy: int = 100_000) -> DataFrame:
-    """Median and 95th percentile with bounded memory per group.
-
-    Groups with fewer than ``exact_below`` rows get the exact interpolated value from
-    ``percentile`` (at most that many values held); larger groups use the mergeable
-    ``percentile_approx`` sketch, whose rank error 1/``accuracy`` is far inside 5% there.
-    """
-    d = successful_durations(log)
+def approx_duration_quantiles(log: DataFrame, step: float = 0.01) -> DataFrame:
+    """Median and 95th percentile, interpolated, from counts of durations in buckets that each
+    span ``step`` of their value; a duration of zero has its own. A group costs one row per
+    bucket however many attempts it has, and a value is off by less than ``step``."""
     keys = ["dataset", "kind"]
-    sizes = d.groupBy(*keys).agg(_rows().alias("attempts"))
-    sized = salted_join(d, sizes, keys, spread=["log_id"], how="inner",
-                        hot=hot_keys(sizes, keys, count_col="attempts"))
-    small = (sized.filter(F.col("attempts") < exact_below).groupBy(*keys)
-             .agg(F.first("attempts").alias("attempts"),
-                  F.percentile("duration_s", [0.5, 0.95]).alias("q")))
-    large = (sized.filter(F.col("attempts") >= exact_below).groupBy(*keys)
-             .agg(F.first("attempts").alias("attempts"),
-                  F.percentile_approx("duration_s", [0.5, 0.95], accuracy).alias("q")))
-    both = small.unionByName(large)
-    return both.select(*keys, "attempts", F.col("q")[0].cast("double").alias("p50_s"),
-                       F.col("q")[1].cast("double").alias("p95_s"))
+    bucket = F.when(F.col("duration_s") > 0, F.floor(F.log("duration_s") / math.log1p(step)))
+    counts = (successful_durations(log).groupBy(*keys, bucket.alias("bucket"))
+              .agg(_rows().alias("n"), F.avg("duration_s").alias("mean")))
+    group = Window.partitionBy(*keys)
+    placed = (counts.withColumn("upto", F.sum("n").over(group.orderBy(F.asc_nulls_first("bucket"))))
+              .withColumn("attempts", F.sum("n").over(group)))
+
+    def quantile(share: float) -> Column:
+        place = share * (F.col("attempts") - 1)
+        at = [F.min(F.when(F.col("upto") > x, F.struct("upto", "mean")))["mean"]
+              for x in (F.floor(place), F.ceil(place))]
+        return at[0] + (at[1] - at[0]) * F.max(place - F.floor(place))
+
+    return placed.groupBy(*keys).agg(F.max("attempts").alias("attempts"), quantile(0.5).alias("p50_s"),
+                                     quantile(0.95).alias("p95_s"))
 
 
 def duration_anomalies(log: DataFrame, threshold: float = 3.0) -> DataFrame:

@@ -61,6 +61,21 @@ def skipped_rows(judged: DataFrame, clean: DataFrame) -> DataFrame:
             .select("raw_id", "email", "customer_id", "source_raw_id"))
 
 
+CHANGEABLE = ["first_name", "last_name", "phone", "birth_date", "city"]
+
+
+def skipped_changes(judged: DataFrame, clean: DataFrame) -> DataFrame:
+    """What each skipped submission would have changed: one row per field in which it differs from
+    a clean customer with its e-mail. NULL equals NULL only."""
+    new = judged.filter(F.col("reason").isNull()).select(
+        "raw_id", "email", *[F.col(c).cast("string").alias(f"new_{c}") for c in CHANGEABLE])
+    fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("clean_value"),
+                                F.col(f"new_{c}").alias("new_value")) for c in CHANGEABLE])
+    changed = F.filter(fields, lambda x: ~x["clean_value"].eqNullSafe(x["new_value"]))
+    return (new.join(clean.select("customer_id", "email", *CHANGEABLE), "email")
+            .select("raw_id", "customer_id", F.inline(changed)))
+
+
 def clean_reject_overlap(judged: DataFrame, clean: DataFrame, hot: DataFrame | None = None,
                          hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """Clean customers whose e-mail is now rejected as a duplicate in the raw stream. Duplicate

@@ -32,8 +32,6 @@ from refinery.sources.schemas import (ALERT_COLUMNS, BACKUP_ALERT, BACKUP_CATALO
 _NAME = re.compile(r"^[A-Za-z0-9_]+$")
 # Catalog type codes of this library's own copies.
 TYPE_CODES = {"FULL": "D", "DIFFERENTIAL": "I"}
-# Most tables one attempt may copy; catalog ids are log_id * this + position.
-TABLES_PER_ATTEMPT = 10_000
 
 
 class SnapshotError(RuntimeError):
@@ -108,7 +106,8 @@ def _event(spark, store, log_id, seq, dataset, kind, path, status, message, ts)
 def _raise_alert(spark: SparkSession, store: MonitorStore, log_id: int) -> None:
     state = read_backup_log(spark, store).filter(F.col("log_id") == log_id)
     alerts = read_alerts(spark, store)
-    fresh = new_alerts(state, alerts).select(*ALERT_COLUMNS).coalesce(1)
+    fresh = new_alerts(state, alerts.filter(F.col("log_id") == log_id), max_id(alerts, "alert_id"))
+    fresh = fresh.select(*ALERT_COLUMNS).coalesce(1)
     write_whole(fresh, segment_path(store.alerts, f"{log_id:012d}"))
 
 
@@ -132,8 +131,8 @@ def _attempt(spark: SparkSession, store: MonitorStore, dataset: str, kind: str,
         started = clock()
         base_log_id, entries = work(log_id, location)
         finished = clock()
-        # Catalog ids follow from the attempt id: one per copied table, never reused.
-        catalog = [(log_id * TABLES_PER_ATTEMPT + i + 1, dataset, TYPE_CODES[kind], started,
+        last_set = max_id(read_catalog(spark, store), "set_id")
+        catalog = [(last_set + i + 1, dataset, TYPE_CODES[kind], started,
                     finished, size, path, log_id)
                    for i, (name, path, rows, size) in enumerate(entries)]
         tables = [(log_id, base_log_id, dataset, name, path, rows)
@@ -145,7 +144,7 @@ def _attempt(spark: SparkSession, store: MonitorStore, dataset: str, kind: str,
         _event(spark, store, log_id, 1, dataset, kind, location, "SUCCEEDED", None, finished)
         return SnapshotResult(True, log_id, kind, base_log_id)
     except Exception as exc:  # a failed attempt is logged and alerted, not raised
-        message = f"{type(exc).__name__}: {exc}"[:4000]
+        message = f"{type(exc).__name__}: {exc}"
         _event(spark, store, log_id, 1, dataset, kind, location, "FAILED", message, clock())
         _raise_alert(spark, store, log_id)
         return SnapshotResult(False, log_id, kind, None, message)
@@ -156,8 +155,6 @@ def full_snapshot(spark: SparkSession, store: MonitorStore, dataset: str,
                   ) -> SnapshotResult:
     """Copy every table whole (duplicates kept), then record the copies in the catalog."""
     _check_names(dataset, *tables)
-    if len(tables) > TABLES_PER_ATTEMPT:
-        raise SnapshotError(f"at most {TABLES_PER_ATTEMPT} tables per attempt")
 
     def work(log_id: int, location: str):
         entries = []
@@ -234,6 +231,8 @@ def restore_table(spark: SparkSession, store: MonitorStore, dataset: str, table:
     diffs = (read_snapshot_tables(spark, store)
              .filter((F.col("base_log_id") == base_id) & (F.col("table_name") == table))
              .join(read_catalog(spark, store).select("log_id").distinct(), "log_id")
+             .join(read_backup_log(spark, store).filter(F.col("status") == "SUCCEEDED")
+                   .select("log_id"), "log_id")
              .agg(F.max("log_id")).first()[0])
     if diffs is None:
         return base

@@ -16,7 +16,7 @@ from refinery.functions import canonicalize_city, normalize_email, parse_date
 from refinery.operators import reports
 from refinery.operators.constraints import CLEAN_CONTRACT, check_constraints
 from refinery.operators.routing import clean_reject_overlap as overlap_rows
-from refinery.operators.routing import quarantine, skipped_rows
+from refinery.operators.routing import quarantine, skipped_changes, skipped_rows
 from refinery.operators.skew import hot_keys
 from refinery.operators.staging import build_staging as staging_rows
 from refinery.operators.staging import clean_names, standardize_phones as phone_rows
@@ -30,7 +30,7 @@ from refinery.session import new_workspace
 from refinery.sources.layers import (committed_segments, read_segments, version_path,
                                      write_whole)
 from refinery.sources.schemas import ETL_LOG, RAW_TEXT_FIELDS
-from refinery.sources.tables import ensure_parallelism, read_table, table_path
+from refinery.sources.tables import ensure_parallelism, read_table, register_view, table_path
 
 # As-of time of the named queries: the end of the period the customer tables cover.
 AS_OF = dt.datetime(2026, 7, 1)
@@ -220,6 +220,16 @@ def already_loaded_skips(spark: SparkSession, root: str) -> DataFrame:
     return skipped_rows(_judged(spark, root), read_table(spark, root, "customer_clean"))
 
 
+def skipped_customer_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The fields that skipped submissions would have changed in the clean layer."""
+    return skipped_changes(_judged(spark, root), read_table(spark, root, "customer_clean"))
+
+
+def raw_view(spark: SparkSession, root: str) -> DataFrame:
+    """The submitted records through the view ``submitted_customers``, which stays for later SQL."""
+    return register_view(read_table(spark, root, "customer_raw"), "submitted_customers")
+
+
 def clean_reject_overlap(spark: SparkSession, root: str) -> DataFrame:
     staged = _staged(spark, root)
     counts = email_counts(staged)

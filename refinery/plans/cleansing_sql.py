@@ -274,6 +274,19 @@ ALREADY_LOADED_SKIPS_SQL = JUDGED_CTE + """
 SELECT j.raw_id, j.email, c.customer_id, c.source_raw_id
 FROM judged j JOIN customer_clean c ON j.email = c.email WHERE j.reason IS NULL"""
 
+SKIPPED_CHANGES_SQL = JUDGED_CTE + """
+, pairs AS (SELECT j.raw_id, c.customer_id, UNNEST([
+    {'field': 'first_name', 'clean_value': c.first_name, 'new_value': j.first_name},
+    {'field': 'last_name', 'clean_value': c.last_name, 'new_value': j.last_name},
+    {'field': 'phone', 'clean_value': c.phone, 'new_value': j.phone},
+    {'field': 'birth_date', 'clean_value': CAST(c.birth_date AS VARCHAR), 'new_value': CAST(j.birth_date AS VARCHAR)},
+    {'field': 'city', 'clean_value': c.city, 'new_value': j.city}]) AS x
+  FROM judged j JOIN customer_clean c ON j.email = c.email WHERE j.reason IS NULL)
+SELECT raw_id, customer_id, x.field, x.clean_value, x.new_value
+FROM pairs WHERE x.clean_value IS DISTINCT FROM x.new_value"""
+
+RAW_VIEW_SQL = "SELECT * FROM customer_raw"
+
 CLEAN_REJECT_OVERLAP_SQL = JUDGED_CTE + """
 SELECT c.customer_id, j.raw_id, j.email
 FROM judged j JOIN customer_clean c ON j.email = c.email WHERE j.reason = 'email_duplicate'"""

@@ -107,10 +107,11 @@ def finished_runs(spark: SparkSession, store: EtlStore) -> list[int]:
 
 
 def interrupted_runs(spark: SparkSession, store: EtlStore) -> list[int]:
+    """Runs that stopped without a closing row since the last run that has one."""
     segments = committed_segments(spark, store.log)
-    closed = {_run_of(s) for s in segments if "-b-" in s}
+    closed = max((_run_of(s) for s in segments if "-b-" in s), default=-1)
     return sorted(_run_of(s) for s in segments if s.endswith("-a-start")
-                  and _run_of(s) not in closed)
+                  and _run_of(s) > closed)
 
 
 def read_log(spark: SparkSession, store: EtlStore) -> DataFrame:
@@ -180,6 +181,10 @@ def run_etl(spark: SparkSession, store: EtlStore, profile: CleansingProfile = CU
         if on_step is not None:
             on_step(name)
 
+    def step_rows() -> list[tuple]:
+        return [(next_id + i, name, STEP_DESCRIPTIONS[name], count, stamp)
+                for i, ((name, count), stamp) in enumerate(zip(steps, stamps))]
+
     try:
         raw = ensure_parallelism(spark.read.schema(RAW).parquet(store.raw))
         previous = current_run(spark, store)
@@ -226,16 +231,14 @@ def run_etl(spark: SparkSession, store: EtlStore, profile: CleansingProfile = CU
         step("insert_audit", inserted)
         step("load_clean", inserted)
         step("finish", 0)
-        rows = [(next_id + i, name, STEP_DESCRIPTIONS[name], count, stamp)
-                for i, ((name, count), stamp) in enumerate(zip(steps, stamps))]
-        _write_log(spark, store, f"{run_id:012d}-b-finished", rows)
+        _write_log(spark, store, f"{run_id:012d}-b-finished", step_rows())
         return EtlResult(True, run_id, dict(steps))
     except RunStopped:
         raise
     except Exception as exc:  # the run reports failure instead of raising unless asked
         message = f"{type(exc).__name__}: {exc}"
         _write_log(spark, store, f"{run_id:012d}-b-failed",
-                   [(next_id, "error", message[:4000], 0, clock())])
+                   [*step_rows(), (next_id + len(steps), "error", message, 0, clock())])
         if raise_on_error:
             raise
         return EtlResult(False, run_id, dict(steps), message)

@@ -21,9 +21,11 @@ from refinery.sources.schemas import ALERT_COLUMNS, BACKUP_ALERT, BACKUP_LOG, RU
 from refinery.streaming.common import (COMPACT_EVERY, batch_segment, file_stream,
                                        publish_changes, read_current, read_segments_before)
 
-FAILURE_WINDOWS = T.StructType([T.StructField("dataset", T.StringType()),
-                                T.StructField("window_start", T.TimestampNTZType()),
-                                T.StructField("failures", T.LongType())])
+FAILED_ATTEMPTS = T.StructType([
+    T.StructField("dataset", T.StringType()),
+    T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("log_id", T.LongType()),
+])
 
 
 def _start(df: DataFrame, checkpoint: str, fn, mode: str, once: bool) -> StreamingQuery:
@@ -82,28 +84,24 @@ def read_alerts(spark: SparkSession, alerts: str, base_alerts: str | None = None
 
 
 def failure_window_stream(spark: SparkSession, events: str, target: str, checkpoint: str,
-                          late_by: str = "3 days", window: str = "1 hour",
-                          max_files_per_trigger: int | None = None,
+                          window: str = "1 hour", max_files_per_trigger: int | None = None,
                           once: bool = True,
                           compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
-    """Distinct failed attempts per dataset and event-time hour. The watermark keeps window
-    state for ``late_by`` after the newest event, so events late by up to that still count;
-    repeated events add nothing to a window's set of attempt ids."""
+    """Failed attempts with their dataset and event-time hour, each stored once however often its
+    event comes. Nothing waits for a watermark, so an event counts however late it is."""
     stream = file_stream(spark, events, RUN_EVENTS, max_files_per_trigger)
+    start = F.window(as_utc_instant(F.col("ts")), window)["start"]
     failed = (stream.filter(F.col("status") == "FAILED")
-              .withColumn("__event_time", as_utc_instant(F.col("ts")))
-              .withWatermark("__event_time", late_by))
-    counts = (failed.groupBy("dataset", F.window("__event_time", window).alias("w"))
-              .agg(F.collect_set("log_id").alias("ids"))
-              .select("dataset", instant_as_utc_wall_clock(F.col("w.start")).alias("window_start"),
-                      F.size("ids").cast("long").alias("failures")))
+              .select("dataset", instant_as_utc_wall_clock(start).alias("window_start"), "log_id"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_changes(spark, target, batch, batch_id, ["dataset", "window_start"],
-                        FAILURE_WINDOWS, compact_every)
+        publish_changes(spark, target, batch.distinct(), batch_id, FAILED_ATTEMPTS.fieldNames(),
+                        FAILED_ATTEMPTS, compact_every)
 
-    return _start(counts, checkpoint, publish, "update", once)
+    return _start(failed, checkpoint, publish, "append", once)
 
 
 def failure_windows(spark: SparkSession, target: str) -> DataFrame:
-    return read_current(spark, target, ["dataset", "window_start"], FAILURE_WINDOWS)
+    """Distinct failed attempts per dataset and window."""
+    attempts = read_current(spark, target, FAILED_ATTEMPTS.fieldNames(), FAILED_ATTEMPTS)
+    return attempts.groupBy("dataset", "window_start").agg(F.count("log_id").alias("failures"))

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from refinery.functions.rules import REASONS
 from refinery.operators import reports
 from refinery.plans.etl import (EtlStore, RunStopped, STEPS, read_clean, read_log, read_reject,
                                 read_staging, run_etl, run_outcomes)
@@ -12,21 +13,19 @@ from refinery.sources.schemas import RAW
 
 NOW = dt.datetime(2024, 2, 1)
 
-# Made-up customer records for the test; each row has one kind of defect.
+# Made-up customer records: two plain ones, one for each reason in rule order, a second copy.
 FIXTURE = [
-    (1, " Ada ", "Işık", "Ada@example.com", "5000000001", "1981-02-14", " İstanbul "),
-    (2, "Bora", None, "bora@example", "50002", "03/04/1982", "Ankara"),
-    (3, "Cem", "Ok", None, "05000000003", "1983-13-02", "İzmir"),
-    (4, "Defne", "", "defne@example.com", "xyz000004", "1984/11/05", "Bursa"),
-    (5, "Veli", "Taş", "veli@example.com", "5000000005", "1985-06-07", "Antalya"),
-    (6, "Veli", "Taş", "VELI@example.com", "05000000005", "1985-06-07", "Antalya"),
-    (7, "Ece", "Çam", "ece@example.com", "5000000007", "1987-10-21", "İstanbul"),
-    (8, "Efe", "Gün", "efe@example.org", "5000000008", "1978-08-08", "Adana"),
-    (9, None, "Su", "nine@example.com", "5000000009", "1979-09-09", "Konya"),
-    (10, "Gül", "Er", "gul@example.com", None, "1980-10-10", "Mersin"),
-    (11, "Han", "Dağ", "han@example.com", "(0500) 000 00 11", "1971-11-11", "ankara"),
-    (12, "Naz", "Öz", "naz@example.com", "0500-000-00-12", "1972-12-12", "ANKARA"),
-    (13, "Oya", "Tan", "oya@example.com", " 05000000013 ", "1973-01-13", "izmir"),
+    (21, "Nur", "Akın", "nur@posta.example", "05551110021", "12.05.1990", "izmir"),
+    (22, "Pek", "", " PEK@posta.example ", "(555) 111-00-22", "1991/07/01", " Trabzon "),
+    (23, "  ", "Su", "su@posta.example", "05551110023", "1992-01-01", "Bursa"),
+    (24, "Ata", "Alp", " ", "05551110024", "1992-01-02", "Bursa"),
+    (25, "Lale", "Ok", "lale.posta.example", "05551110025", "1992-01-03", "Bursa"),
+    (26, "Ufuk", "Ay", "ufuk@posta.example", "--", "1992-01-04", "Bursa"),
+    (27, "Eda", "Us", "eda@posta.example", "0555 ev 27", "1992-01-05", "Bursa"),
+    (28, "Mia", "Koç", "mia@posta.example", "0555", "1992-01-06", "Bursa"),
+    (29, "Tan", "Er", "tan@posta.example", "05551110029", "1993-02-30", "Bursa"),
+    (30, "Oya", "Ak", "oya@posta.example", "05551110030", "1994-01-01", "Adana"),
+    (31, "O.", "Ak", " Oya@Posta.example", "05551110031", "1994-01-01", "Adana"),
 ]
 
 
@@ -46,34 +45,34 @@ def test_two_runs(spark, store):
     first = run_etl(spark, store, now=NOW)
     assert first.ok
     assert step_counts(spark, store, first.run_id) == list(zip(
-        STEPS, [0, 0, 0, 13, 5, 13, 7, 6, 6, 0]))
+        STEPS, [0, 0, 0, 11, 1, 11, 9, 2, 2, 0]))
     clean = read_clean(spark, store).orderBy("customer_id").collect()
-    assert [r.source_raw_id for r in clean] == [1, 7, 8, 11, 12, 13]
-    assert [r.customer_id for r in clean] == [1, 2, 3, 4, 5, 6]
+    assert [r.source_raw_id for r in clean] == [21, 22]
+    assert [r.customer_id for r in clean] == [1, 2]
     reject = read_reject(spark, store).orderBy("reject_id").collect()
-    assert [r.raw_id for r in reject] == [2, 3, 4, 5, 6, 9, 10]
-    assert reject[4].email == "VELI@example.com"
+    assert [r.raw_id for r in reject] == list(range(23, 32))
+    assert reject[8].email == " Oya@Posta.example"
     dist = {r.reason: r.rejects for r in reports.rejects_per_reason(
         read_reject(spark, store)).collect()}
-    assert dist == {"email_duplicate": 2, "name_missing": 1, "email_missing": 1,
-                    "email_invalid": 1, "phone_missing": 1, "phone_not_numeric": 1}
+    assert dist == dict.fromkeys(REASONS, 1) | {"email_duplicate": 2}
+    assert [r.reason for r in reject] == [*REASONS, "email_duplicate"]
     cities = {r.city: r.customers for r in reports.customers_per_city(
         read_clean(spark, store)).collect()}
-    assert cities == {"Ankara": 2, "İstanbul": 2, "Adana": 1, "İzmir": 1}
+    assert cities == {"Trabzon": 1, "İzmir": 1}
     staging = read_staging(spark, store)
     assert reports.email_issue_count(staging).first()[0] == 2
     assert reports.phone_issue_count(staging).first()[0] == 3
     assert reports.date_issue_count(staging).first()[0] == 1
     padded = sorted(r.raw_id for r in staging.filter("phone_padded").collect())
-    assert padded == [1, 5, 7, 8, 9]
+    assert padded == [22]
     outcomes = {r.raw_id: r.outcome for r in run_outcomes(spark, store, first.run_id).collect()}
-    assert sum(v == "loaded" for v in outcomes.values()) == 6
+    assert sum(v == "loaded" for v in outcomes.values()) == 2
 
     second = run_etl(spark, store, now=NOW)
     assert second.ok
     assert step_counts(spark, store, second.run_id) == list(zip(
-        STEPS, [0, 13, 7, 13, 5, 13, 7, 0, 0, 0]))
-    assert read_clean(spark, store).count() == 6
+        STEPS, [0, 11, 9, 11, 1, 11, 9, 0, 0, 0]))
+    assert read_clean(spark, store).count() == 2
 
 
 def test_failure_keeps_layers(spark, store, scratch):
@@ -85,11 +84,23 @@ def test_failure_keeps_layers(spark, store, scratch):
     rows = step_counts(spark, broken, result.run_id)
     assert [s for s, _ in rows] == ["start", "error"] and all(c == 0 for _, c in rows)
     assert sorted(read_clean(spark, store).collect()) == before
-    assert read_staging(spark, store).count() == 13
+    assert read_staging(spark, store).count() == 11
     with pytest.raises(Exception):
         run_etl(spark, broken, now=NOW, raise_on_error=True)
 
 
+def test_failure_midway_keeps_the_steps_before_it(spark, store):
+    def fail(name):
+        if name == "load_reject":
+            raise ValueError("x" * 9000)
+
+    result = run_etl(spark, store, now=NOW, on_step=fail)
+    assert [s for s, _ in step_counts(spark, store, result.run_id)] == [*STEPS[:7], "error"]
+    last = read_log(spark, store).orderBy(F.desc("log_id")).first()
+    assert last.description.endswith("x" * 9000)
+    assert read_clean(spark, store).count() == 0
+
+
 def test_empty_raw_logs_ten_zero_rows(spark, scratch):
     spark.createDataFrame([], RAW).write.parquet(f"{scratch}/empty")
     store = EtlStore(raw=f"{scratch}/empty", work=f"{scratch}/w")
@@ -111,19 +122,20 @@ def test_restart_after_stop_loads_once(spark, store, stop_after):
     again = run_etl(spark, store, now=NOW)
     assert again.ok
     assert "restart" in [s for s, _ in step_counts(spark, store, again.run_id)]
-    assert run_etl(spark, store, now=NOW).ok
+    third = run_etl(spark, store, now=NOW)
+    assert third.ok and [s for s, _ in step_counts(spark, store, third.run_id)] == STEPS
     clean = read_clean(spark, store).orderBy("customer_id").collect()
-    assert [r.source_raw_id for r in clean] == [1, 7, 8, 11, 12, 13]
-    assert [r.customer_id for r in clean] == [1, 2, 3, 4, 5, 6]
+    assert [r.source_raw_id for r in clean] == [21, 22]
+    assert [r.customer_id for r in clean] == [1, 2]
 
 
 def test_loaded_row_that_gains_a_copy_stays_and_is_rejected(spark, store, scratch):
     assert run_etl(spark, store, now=NOW).ok
     extra = spark.createDataFrame(
-        [(14, "Ada", "Işık", "ada@example.com", "05000000001", "1981-02-14", "İstanbul", NOW)],
+        [(40, "Nur", "Akın", "nur@posta.example", "05551110021", "1990-05-12", "İzmir", NOW)],
         RAW)
     extra.write.mode("append").parquet(store.raw)
     assert run_etl(spark, store, now=NOW).ok
-    assert read_clean(spark, store).count() == 6
+    assert read_clean(spark, store).count() == 2
     rejected = {r.raw_id: r.reason for r in read_reject(spark, store).collect()}
-    assert rejected[1] == rejected[14] == "email_duplicate"
+    assert rejected[21] == rejected[40] == "email_duplicate"

@@ -110,13 +110,14 @@ def test_approx_quantiles_within_five_percent(spark, data_dir):
             assert abs(getattr(r, col) - e) <= 0.05 * abs(e) + 1e-9
 
 
-@pytest.mark.parametrize("large_from", [1, 3])
-def test_sketch_path_is_close_too(spark, data_dir, large_from):
-    log = read_table(spark, os.path.join(data_dir, "sf0.01"), "backup_log")
-    exact = {(r.dataset, r.kind): r for r in m.backup_duration_stats(log).collect()}
-    approx = m.approx_duration_quantiles(log, exact_below=large_from).collect()
-    big = [r for r in approx if r.attempts >= 200]
-    assert big
-    for r in big:
-        e = exact[(r.dataset, r.kind)]
-        assert abs(r.p50_s - e.p50_s) <= 0.05 * abs(e.p50_s)
+def test_quantiles_of_small_large_and_zero_groups(spark):
+    start = dt.datetime(2026, 1, 1)
+    sizes = {"two": [10, 1000], "zeros": [0, 0, 0], "many": [1 + i % 5000 for i in range(100_000)]}
+    rows = [(i, name, "FULL", "SUCCEEDED", start, start + dt.timedelta(seconds=s))
+            for name, all_ in sizes.items() for i, s in enumerate(all_)]
+    log = spark.createDataFrame(rows, "log_id long, dataset string, kind string, status string, "
+                                      "started_at timestamp_ntz, finished_at timestamp_ntz")
+    exact = {r.dataset: r for r in m.backup_duration_stats(log).collect()}
+    for r in m.approx_duration_quantiles(log).collect():
+        for col in ("p50_s", "p95_s"):
+            assert abs(getattr(r, col) - getattr(exact[r.dataset], col)) <= 0.02 * getattr(exact[r.dataset], col)

@@ -41,6 +41,8 @@ CASES = [
     (cleansing.etl_run_history, cs.RUN_HISTORY_SQL),
     (cleansing.check_constraints_report, cs.CLEAN_CONSTRAINT_VIOLATIONS_SQL),
     (cleansing.already_loaded_skips, cs.ALREADY_LOADED_SKIPS_SQL),
+    (cleansing.skipped_customer_changes, cs.SKIPPED_CHANGES_SQL),
+    (cleansing.raw_view, cs.RAW_VIEW_SQL),
     (cleansing.clean_reject_overlap, cs.CLEAN_REJECT_OVERLAP_SQL),
     (cleansing.customer_etl_run, cs.RUN_OUTCOMES_SQL),
     (cleansing.load_new_customers, cs.LOADED_CUSTOMERS_SQL),
