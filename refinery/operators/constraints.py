@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,9 +18,6 @@ class TableContract:
     widths: dict = field(default_factory=dict)
     # Order in which the constraints are reported.
     order: tuple = ()
-    # Constraints whose violations block publishing. Width limits are reported only: the
-    # cleansing rules accept long names, and truncating or dropping such rows would lose data.
-    blocking: tuple = ()
 
 
 CLEAN_CONTRACT = TableContract(
@@ -31,9 +28,6 @@ CLEAN_CONTRACT = TableContract(
            "last_name_not_null", "email_not_null", "phone_not_null", "source_raw_id_not_null",
            "email_unique", "first_name_width_50", "last_name_width_50", "email_width_100",
            "city_width_50"),
-    blocking=("customer_id_not_null", "customer_id_unique", "first_name_not_null",
-              "last_name_not_null", "email_not_null", "phone_not_null", "source_raw_id_not_null",
-              "email_unique"),
 )
 
 
@@ -70,10 +64,15 @@ def check_constraints(df: DataFrame, contract: TableContract = CLEAN_CONTRACT) -
     return out
 
 
-def violations_total(report: DataFrame, only: tuple = ()) -> int:
-    """Sum of violations, over the constraints named in ``only`` when given."""
-    if only:
-        report = report.filter(F.col("constraint_name").isin(list(only)))
+def fits_widths(contract: TableContract = CLEAN_CONTRACT) -> Column:
+    """True for a row whose texts all keep the declared widths; NULL has none."""
+    fits = F.lit(True)
+    for c, w in contract.widths.items():
+        fits = fits & F.coalesce(F.length(c) <= w, F.lit(True))
+    return fits
+
+
+def violations_total(report: DataFrame) -> int:
     return int(report.agg(F.coalesce(F.sum("violations"), F.lit(0))).first()[0])
 
 

@@ -1,51 +1,37 @@
-"""Dense surrogate ids in the order of a unique numeric column, without a global sort.
+"""Dense surrogate ids in the order of unique columns, without a global sort in one task.
 
-A ``row_number`` over the whole table runs in one task. Instead the order column's range is cut
-into value buckets of about ``rows_per_bucket`` rows, rows are numbered inside each bucket, and
-each bucket's offset is the running total of the bucket counts before it. The bucket table has
-at most ``ceil(rows / rows_per_bucket)`` rows, so it is broadcast. Buckets depend only on values,
-so ids do not change with partitioning or when a task is recomputed.
+Rows are range-partitioned on the order columns and sorted inside each partition, so a task gets its
+share of the rows however unevenly the values are spread. The partitions are stored with each row's
+place; the rows in the partitions before it complete its id. Ids depend only on values.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1 << 20
-
-_BUCKET = "__bucket"
-_N = "__n"
-_OFFSET = "__offset"
-
-
-def assign_ids(df: DataFrame, order_col: str, id_col: str, start_after: int = 0,
-               rows_per_bucket: int = ROWS_PER_BUCKET,
-               bounds: tuple | None = None) -> DataFrame:
-    """Add ``id_col`` = ``start_after`` + rank of ``order_col`` (1, 2, ...).
-
-    ``order_col`` must be unique and non-NULL. Runs one small aggregate to size the buckets,
-    unless the caller already knows ``bounds`` = (smallest value, largest value, rows).
-    """
-    if bounds is None:
-        stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                       F.count(F.lit(1)).alias("n")).first()
-        bounds = (stats["lo"], stats["hi"], stats["n"]) if stats is not None else (None, None, 0)
-    if not bounds[2]:
-        return df.withColumn(id_col, F.lit(None).cast("long"))
-    lo, hi, n = int(bounds[0]), int(bounds[1]), int(bounds[2])
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    tagged = df.withColumn(_BUCKET, F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width))
-                           .cast("long"))
-    counts = tagged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_N))
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_BUCKET, F.coalesce(F.sum(_N).over(before), F.lit(0))
-                            .alias(_OFFSET))
-    within = Window.partitionBy(_BUCKET).orderBy(order_col)
-    return (tagged.join(F.broadcast(offsets), _BUCKET)
-            .withColumn(id_col, (F.lit(start_after) + F.col(_OFFSET)
-                                 + F.row_number().over(within)).cast("long"))
-            .drop(_BUCKET, _OFFSET))
+from refinery.session import stored
+
+_PLACE = "__place"
+_PART = "__part"
+_BEFORE = "__before"
+
+# monotonically_increasing_id holds the partition above these bits and the row's place below them.
+_PLACE_BITS = 33
+
+
+def assign_ids(df: DataFrame, order: str | list[str], id_col: str, start_after: int = 0) -> DataFrame:
+    """Add ``id_col`` = ``start_after`` + rank by ``order`` (1, 2, ...), whose values together must be
+    unique and non-NULL."""
+    order = [order] if isinstance(order, str) else list(order)
+    placed = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn(_PLACE, F.monotonically_increasing_id()), "ids")
+    placed = placed.withColumn(_PART, F.shiftright(_PLACE, _PLACE_BITS))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition, so the window and the broadcast stay small.
+    offsets = (placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"))
+               .select(_PART, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(_BEFORE)))
+    place = F.col(_PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    return (placed.join(F.broadcast(offsets), _PART)
+            .withColumn(id_col, (F.lit(start_after + 1) + F.col(_BEFORE) + place).cast("long"))
+            .drop(_PLACE, _PART, _BEFORE))

@@ -284,33 +284,35 @@ def restore_point_chain(log: DataFrame, target: dt.datetime) -> DataFrame:
             .select("dataset", F.col("full.log_id").alias("full_log_id"), "diff_log_id"))
 
 
-def overlapping_attempts(log: DataFrame, open_end: dt.datetime,
-                         bucket_seconds: int = 86_400) -> DataFrame:
+def overlapping_attempts(log: DataFrame, open_end: dt.datetime) -> DataFrame:
     """Pairs of attempts of one dataset whose intervals [start, end) overlap.
 
-    An interval join bucketed by time: every interval is listed in each bucket it covers
-    (side A) and once in the bucket of its start (side B). Two overlapping intervals both
-    cover the later start, so each pair meets exactly once: in the bucket of the later start,
-    with A the earlier (start, id). Only rows of one dataset and bucket are compared.
+    An interval join bucketed by time: of two overlapping intervals, the earlier (by start, id)
+    covers the start of the later. Each interval is listed in the buckets it covers, whose width is
+    the power of two next to its own length, so they are two at most. Each start is looked up in its
+    bucket of every width in use. So rows meet only when one starts near the other.
     """
     end = F.coalesce(F.col("finished_at"), wall_clock(open_end))
-    sec = epoch_micros(F.col("started_at"))
-    emc = epoch_micros(end)
-    width = bucket_seconds * 1_000_000
-    rows = (log.select("dataset", "log_id", sec.alias("s"), emc.alias("e"))
-            .filter(F.col("e") > F.col("s")))
-    a = rows.select(F.col("dataset"), F.col("log_id").alias("a_id"), F.col("s").alias("a_s"),
-                    F.col("e").alias("a_e"),
-                    F.explode(F.sequence(F.floor(F.col("s") / width),
-                                         F.floor((F.col("e") - 1) / width))).alias("bucket"))
-    b = rows.select(F.col("dataset"), F.col("log_id").alias("b_id"), F.col("s").alias("b_s"),
-                    F.col("e").alias("b_e"), F.floor(F.col("s") / width).alias("bucket"))
-    pairs = (a.join(b, ["dataset", "bucket"], "inner")
-             .filter(((F.col("a_s") < F.col("b_s"))
-                      | ((F.col("a_s") == F.col("b_s")) & (F.col("a_id") < F.col("b_id"))))
-                     & (F.col("b_s") < F.col("a_e"))))
-    return pairs.select("dataset", F.least("a_id", "b_id").alias("log_id_a"),
-                        F.greatest("a_id", "b_id").alias("log_id_b"))
+    rows = (log.select("dataset", "log_id", epoch_micros(F.col("started_at")).alias("s"),
+                       epoch_micros(end).alias("e")).filter(F.col("e") > F.col("s")))
+    width = F.pow(F.lit(2.0), F.ceil(F.log2(F.col("e") - F.col("s")))).cast("long")
+    a = rows.select("dataset", F.col("log_id").alias("a_id"), F.col("s").alias("a_s"),
+                    F.col("e").alias("a_e"), width.alias("width"))
+    # Lengths of up to 64 bits have at most 64 widths.
+    widths = [r.width for r in a.select("width").distinct().collect()]
+    if not widths:
+        return log.select("dataset", F.col("log_id").alias("log_id_a"),
+                          F.col("log_id").alias("log_id_b")).limit(0)
+    a = a.withColumn("bucket", F.explode(F.sequence(F.floor(F.col("a_s") / F.col("width")),
+                                                    F.floor((F.col("a_e") - 1) / F.col("width")))))
+    b = (rows.select("dataset", F.col("log_id").alias("b_id"), F.col("s").alias("b_s"),
+                     F.explode(F.array(*[F.lit(w).cast("long") for w in widths])).alias("width"))
+         .withColumn("bucket", F.floor(F.col("b_s") / F.col("width"))))
+    later = F.struct("a_s", "a_id") < F.struct(F.col("b_s").alias("a_s"), F.col("b_id").alias("a_id"))
+    return (a.join(b, ["dataset", "width", "bucket"])
+            .filter(later & (F.col("b_s") < F.col("a_e")))
+            .select("dataset", F.least("a_id", "b_id").alias("log_id_a"),
+                    F.greatest("a_id", "b_id").alias("log_id_b")))
 
 
 def full_copy_gaps(log: DataFrame) -> DataFrame:

@@ -109,10 +109,10 @@ def email_domain_quality(judged: DataFrame, shape: str = EMAIL_SHAPE) -> DataFra
                  F.count_if(F.col("reason").isNotNull()).alias("rejected")))
 
 
-def phone_format_profile(raw: DataFrame, standardized: DataFrame, length: int = 11) -> DataFrame:
-    """``standardized`` is ``raw`` with the standardised phone in ``std_phone``."""
-    ok = is_ascii_digits(F.col("std_phone")) & (F.length("std_phone") == length)
-    return (standardized.groupBy(digit_shape(F.col("phone")).alias("shape"))
+def phone_format_profile(staging: DataFrame, length: int = 11) -> DataFrame:
+    """Shapes of the numbers as submitted (``src_phone``), and how many standardise to valid ones."""
+    ok = is_ascii_digits(F.col("phone")) & (F.length("phone") == length)
+    return (staging.groupBy(digit_shape(F.col("src_phone")).alias("shape"))
             .agg(_rows().alias("rows"), F.count_if(ok).alias("valid_after_standardising")))
 
 

@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions.times import wall_clock
+from refinery.operators.constraints import fits_widths
 from refinery.operators.ids import assign_ids
 from refinery.operators.skew import HOT_KEY_MIN_ROWS, hot_keys, salted_join
+from refinery.operators.staging import ORIGINALS
 from refinery.operators.validate import email_counts
 from refinery.sources.schemas import CLEAN_COLUMNS, RAW_TEXT_FIELDS
 
 
-def quarantine(raw: DataFrame, judged: DataFrame, now: dt.datetime) -> DataFrame:
-    """Rejected rows with their original raw values and reason; ``reject_id`` ranks raw_id."""
-    bad = judged.filter(F.col("reason").isNotNull()).select("raw_id", "reason")
-    rows = raw.select("raw_id", *RAW_TEXT_FIELDS).join(bad, "raw_id", "inner")
-    return (assign_ids(rows, "raw_id", "reject_id")
+def quarantine(judged: DataFrame, now: dt.datetime) -> DataFrame:
+    """Rejected rows with their original raw values and reason; ``reject_id`` ranks raw_id. ``judged``
+    carries the original values beside the standardised ones, so raw is not read again."""
+    bad = judged.filter(F.col("reason").isNotNull()).select(
+        "raw_id", *[F.col(o).alias(c) for c, o in zip(RAW_TEXT_FIELDS, ORIGINALS)], "reason")
+    return (assign_ids(bad, "raw_id", "reject_id")
             .select("reject_id", "raw_id", *RAW_TEXT_FIELDS, "reason",
                     wall_clock(now).alias("rejected_at")))
 
@@ -30,30 +33,22 @@ def max_id(df: DataFrame, col: str) -> int:
 
 
 def load_candidates(judged: DataFrame, clean: DataFrame) -> DataFrame:
-    """Valid rows whose e-mail is not yet in ``clean``. Valid rows never share an e-mail (a
-    shared one is a duplicate), so the anti join has no hot key on this side; ``clean``
-    e-mails are unique by constraint."""
-    return (judged.filter(F.col("reason").isNull())
+    """Valid rows whose e-mail is not yet in ``clean`` and whose texts fit its widths. Valid rows never
+    share an e-mail (a shared one is a duplicate), so the anti join has no hot key on this side."""
+    return (judged.filter(F.col("reason").isNull() & fits_widths())
             .join(clean.select("email"), "email", "left_anti"))
 
 
-def number_customers(fresh: DataFrame, now: dt.datetime, start_after: int) -> DataFrame:
-    """Clean rows for load candidates, with ids continuing after ``start_after``."""
-    return (assign_ids(fresh, "raw_id", "customer_id", start_after)
+def new_customers(judged: DataFrame, clean: DataFrame, now: dt.datetime) -> DataFrame:
+    """Clean rows for the load candidates, with ids continuing the clean ids."""
+    return (assign_ids(load_candidates(judged, clean), "raw_id", "customer_id",
+                       max_id(clean, "customer_id"))
             .select("customer_id", "first_name", "last_name", "email", "phone", "birth_date",
                     "city", F.col("raw_id").alias("source_raw_id"),
                     wall_clock(now).alias("inserted_at"))
             .select(*CLEAN_COLUMNS))
 
 
-def new_customers(judged: DataFrame, clean: DataFrame, now: dt.datetime,
-                  start_after: int | None = None) -> DataFrame:
-    """Valid rows whose e-mail is not yet in ``clean``, with ids continuing the clean ids."""
-    if start_after is None:
-        start_after = max_id(clean, "customer_id")
-    return number_customers(load_candidates(judged, clean), now, start_after)
-
-
 def skipped_rows(judged: DataFrame, clean: DataFrame) -> DataFrame:
     """Valid rows not loaded because their e-mail already belongs to a clean customer."""
     return (judged.filter(F.col("reason").isNull()).select("raw_id", "email")

@@ -2,10 +2,11 @@
 
 A shuffle join sends every row of a key to one task, so a key holding a third of the table (or
 the NULL key, which all hashes to one partition) stalls the stage. :func:`salted_join` spreads
-the rows of each hot key over a number of sub-keys sized from that key's own row count (about
-``ROWS_PER_SALT`` rows each), and replicates only the matching lookup row once per sub-key. The
-hot keys are a top-k list whose length is capped, so broadcasting it is safe, and the total
-replication is bounded by rows / ``ROWS_PER_SALT`` plus the number of hot keys.
+the rows of each hot key over sub-keys, and replicates only the matching lookup row once per sub-key.
+
+A key is hot when it holds more rows than an even share of a shuffle partition, and its sub-keys get
+about one such share each. So there are always fewer hot keys than shuffle partitions, whatever the
+data: the list is safe to broadcast, and lookup rows are replicated at most twice that many times.
 """
 
 from __future__ import annotations
@@ -15,14 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is treated as hot from this many rows on; a normal task handles fewer comfortably.
+# Keys with fewer rows are never worth spreading; any task handles them comfortably.
 HOT_KEY_MIN_ROWS = 10_000
-# At most this many hot keys are broadcast.
-HOT_KEY_LIMIT = 1_000
-# Fewest and most sub-keys a hot key is spread over, and the rows aimed at per sub-key.
-SALTS = 64
-MAX_SALTS = 1 << 16
-ROWS_PER_SALT = 1_000_000
 
 _FAN = "__fan"
 _SALT = "__salt"
@@ -32,43 +27,34 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def fan_out(rows: Column, rows_per_salt: int = ROWS_PER_SALT, low: int = SALTS,
-            high: int = MAX_SALTS) -> Column:
-    """Sub-keys for a key with ``rows`` rows: ceil(rows / rows_per_salt), clamped."""
-    wanted = F.ceil(rows / F.lit(rows_per_salt)).cast("int")
-    return F.greatest(F.lit(low), F.least(F.lit(high), wanted))
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_keys(counts: DataFrame, key: str | Sequence[str], count_col: str = "count",
-             min_rows: int = HOT_KEY_MIN_ROWS, limit: int = HOT_KEY_LIMIT) -> DataFrame:
-    """The most frequent keys with at least ``min_rows`` rows, at most ``limit`` of them, with
-    their fan-out in ``__fan``.
-
-    ``counts`` holds one row per key with its row count (a partial-aggregated ``groupBy``).
-    A NULL key group in ``counts`` is kept, so NULL rows are spread by their own size. Keys
-    beyond the limit still join correctly, only without spreading.
-    """
-    keys = _keys(key)
-    return (counts.filter(F.col(count_col) >= min_rows)
-            .orderBy(F.desc(count_col), *keys)
-            .limit(limit)
-            .select(*keys, fan_out(F.col(count_col)).alias(_FAN)))
+             min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """The keys with more rows than an even share of a shuffle partition (and than ``min_rows``), with
+    the number of sub-keys to spread each over in ``__fan``. ``counts`` holds one row per key with its
+    row count."""
+    rows = F.coalesce(counts.agg(F.sum(count_col)).scalar(), F.lit(0))
+    share = F.greatest(F.lit(float(min_rows)), rows / _shuffle_partitions(counts))
+    return (counts.filter(F.col(count_col) > share)
+            .select(*_keys(key), F.ceil(F.col(count_col) / share).cast("int").alias(_FAN)))
 
 
 def salted_join(big: DataFrame, lookup: DataFrame, key: str | Sequence[str],
-                spread: Sequence[str], how: str = "left", hot: DataFrame | None = None,
-                salts: int = SALTS) -> DataFrame:
+                spread: Sequence[str], how: str = "left",
+                hot: DataFrame | None = None) -> DataFrame:
     """Join ``big`` with ``lookup`` (at most one row per key) on ``key``.
 
     Rows of ``big`` whose key is hot get a salt from a hash of the ``spread`` columns
     (deterministic, so a recomputed task gives the same rows) below the key's fan-out; NULL
-    keys never match and are spread the same way (by their own fan-out when ``hot`` lists
-    the NULL key, else over ``salts``); all other rows get salt 0. The lookup rows of hot
-    keys are replicated once per salt. ``how`` is any join type that keeps ``big`` on the
-    left: left, inner, left_semi or left_anti. ``hot`` is a small top-k table from
-    :func:`hot_keys` (a ``__fan`` column is optional).
+    keys never match and are spread over all shuffle partitions; all other rows get salt 0. The
+    lookup rows of hot keys are replicated once per salt. ``how`` is any join type that keeps
+    ``big`` on the left: left, inner, left_semi or left_anti. ``hot`` comes from :func:`hot_keys`.
     """
     keys = _keys(key)
+    salts = _shuffle_partitions(big)
     key_null = F.lit(False)
     for k in keys:
         key_null = key_null | F.col(k).isNull()
@@ -79,10 +65,7 @@ def salted_join(big: DataFrame, lookup: DataFrame, key: str | Sequence[str],
         side = lookup.withColumn(_SALT, F.lit(0))
         return tagged.join(side, on=keys + [_SALT], how=how).drop(_SALT)
 
-    fan = F.col(_FAN) if _FAN in hot.columns else F.lit(salts)
-    hot_t = hot.select(*[F.col(k).alias(f"__hot_{k}") for k in keys],
-                       fan.cast("int").alias(_FAN)).distinct()
-    hot_b = F.broadcast(hot_t)
+    hot_b = F.broadcast(hot.select(*[F.col(k).alias(f"__hot_{k}") for k in keys], _FAN))
     same = None
     for k in keys:
         cond = F.col(k).eqNullSafe(F.col(f"__hot_{k}"))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from refinery.functions import (canonicalize_city, fill_missing, needs_padding, normalize_email,
                                 pad_phone, parse_date, strip_phone, trim_to_null)
 from refinery.profiles import CUSTOMER_PROFILE, CleansingProfile
+from refinery.sources.schemas import RAW_TEXT_FIELDS
+
+ORIGINALS = [f"src_{c}" for c in RAW_TEXT_FIELDS]
 
 STAGING_COLUMNS = ["raw_id", "first_name", "last_name", "email", "phone", "birth_date", "city",
                    "phone_padded"]
@@ -30,6 +33,11 @@ def standardize_phones(raw: DataFrame, profile: CleansingProfile = CUSTOMER_PROF
                       needs_padding(stripped, profile.pad_digits).alias(flag_col))
 
 
+def with_originals(raw: DataFrame) -> DataFrame:
+    """Raw rows with a second copy of each text field (``src_`` prefix), to keep through staging."""
+    return raw.select("*", *[F.col(c).alias(o) for c, o in zip(RAW_TEXT_FIELDS, ORIGINALS)])
+
+
 def build_staging(raw: DataFrame, profile: CleansingProfile = CUSTOMER_PROFILE,
                   keep: Sequence[str] = ()) -> DataFrame:
     """Apply every clean-up rule in one projection (no shuffle). ``keep`` passes extra raw

@@ -28,18 +28,15 @@ def duplicate_emails(staging: DataFrame) -> DataFrame:
 
 def with_copies(staging: DataFrame, counts: DataFrame | None = None,
                 hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """Add ``copies``: the row's e-mail occurrences (NULL for a NULL e-mail). The join spreads
-    hot addresses and NULL e-mails over many tasks."""
-    # Hot keys come from counts that include the NULL group, so NULL e-mails (often a large
-    # share) are spread by their own size; only the e-mail column is read for them. Unless the
-    # caller supplies counts, the lookup is the very same aggregate (its NULL row never
-    # matches an equi-join), so Spark computes it once and reuses the exchange.
-    all_counts = staging.groupBy("email").agg(F.count(F.lit(1)).alias("occurrences"))
+    """Add ``copies``: the row's e-mail occurrences (NULL for a NULL e-mail). ``counts`` may be given
+    when they are known already. Only repeated e-mails are looked up, and the join spreads hot
+    addresses and NULL e-mails over many tasks."""
     if counts is None:
-        counts = all_counts
-    hot = hot_keys(all_counts, "email", count_col="occurrences", min_rows=hot_min_rows)
-    lookup = counts.select("email", F.col("occurrences").alias("copies"))
-    return salted_join(staging, lookup, "email", spread=["raw_id"], how="left", hot=hot)
+        counts = email_counts(staging)
+    hot = hot_keys(counts, "email", count_col="occurrences", min_rows=hot_min_rows)
+    lookup = counts.filter(F.col("occurrences") > 1).select("email", F.col("occurrences").alias("copies"))
+    return (salted_join(staging, lookup, "email", spread=["raw_id"], how="left", hot=hot)
+            .withColumn("copies", F.when(F.col("email").isNotNull(), F.coalesce("copies", F.lit(1)))))
 
 
 def rule_flags(profile: CleansingProfile = CUSTOMER_PROFILE) -> list[tuple[str, Column]]:

@@ -18,8 +18,9 @@ from refinery.operators.constraints import CLEAN_CONTRACT, check_constraints
 from refinery.operators.routing import clean_reject_overlap as overlap_rows
 from refinery.operators.routing import quarantine, skipped_changes, skipped_rows
 from refinery.operators.skew import hot_keys
-from refinery.operators.staging import build_staging as staging_rows
-from refinery.operators.staging import clean_names, standardize_phones as phone_rows
+from refinery.operators.staging import ORIGINALS, build_staging as staging_rows
+from refinery.operators.staging import (clean_names, standardize_phones as phone_rows,
+                                        with_originals)
 from refinery.operators.validate import (FLAG_COLUMNS, duplicate_emails as duplicate_rows,
                                          email_counts, judge, validity_flags as flag_rows,
                                          with_copies)
@@ -124,9 +125,9 @@ def flag_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rejected raw rows with original values and reason, written whole and read back."""
-    raw = _raw(spark, root)
     path = version_path(new_workspace(spark, "reject"), 1)
-    write_whole(quarantine(raw, judge(staging_rows(raw)), AS_OF), path)
+    staged = staging_rows(with_originals(_raw(spark, root)), CUSTOMER_PROFILE, ORIGINALS)
+    write_whole(quarantine(judge(staged), AS_OF), path)
     return spark.read.parquet(path)
 
 
@@ -170,10 +171,8 @@ def email_domain_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phone_format_profile(spark: SparkSession, root: str) -> DataFrame:
-    raw = _raw(spark, root)
-    std = phone_rows(raw).select("raw_id", F.col("phone").alias("std_phone"))
-    both = raw.select("raw_id", "phone").join(std, "raw_id")
-    return reports.phone_format_profile(raw, both)
+    staged = staging_rows(with_originals(_raw(spark, root)), CUSTOMER_PROFILE, ["src_phone"])
+    return reports.phone_format_profile(staged)
 
 
 def shared_phones(spark: SparkSession, root: str) -> DataFrame:

@@ -75,6 +75,8 @@ WITH prepared AS (
               + row_number() OVER (ORDER BY raw_id) AS customer_id
   FROM judged j
   WHERE reason IS NULL AND email NOT IN (SELECT email FROM customer_clean)
+    AND NOT coalesce(greatest(length(first_name), length(last_name), length(city)) > 50
+                     OR length(email) > 100, false)
 ), clean_after AS (
   SELECT customer_id, first_name, last_name, email, phone, birth_date, city, source_raw_id,
          inserted_at FROM customer_clean
@@ -294,7 +296,8 @@ FROM judged j JOIN customer_clean c ON j.email = c.email WHERE j.reason = 'email
 RUN_OUTCOMES_SQL = JUDGED_CTE + """
 SELECT j.raw_id, j.reason,
        CASE WHEN j.reason IS NOT NULL THEN 'rejected'
-            WHEN n.customer_id IS NOT NULL THEN 'loaded' ELSE 'skipped' END AS outcome,
+            WHEN j.email IN (SELECT email FROM customer_clean) THEN 'skipped'
+            WHEN n.customer_id IS NULL THEN 'too_wide' ELSE 'loaded' END AS outcome,
        n.customer_id
 FROM judged j LEFT JOIN new_rows n ON j.raw_id = n.raw_id"""
 

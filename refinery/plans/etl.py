@@ -22,23 +22,20 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.times import wall_clock
 from refinery.operators.constraints import (CLEAN_CONTRACT, ConstraintViolation, check_append,
-                                            violations_total)
-from refinery.operators.ids import assign_ids
-from refinery.operators.routing import load_candidates, max_id, number_customers
-from refinery.operators.staging import build_staging
+                                            fits_widths, violations_total)
+from refinery.operators.routing import max_id, new_customers, quarantine
+from refinery.operators.staging import ORIGINALS, build_staging, with_originals
 from refinery.operators.validate import judge
 from refinery.profiles import CUSTOMER_PROFILE, CleansingProfile
 from refinery.sources import fs
 from refinery.sources.layers import (committed_segments, read_segments, read_version,
                                      segment_path, version_path, write_whole)
-from refinery.sources.schemas import (CLEAN, ETL_LOG, RAW, RAW_TEXT_FIELDS, REJECT, STAGING,
-                                      STAGING_STORED)
+from refinery.sources.schemas import CLEAN, ETL_LOG, RAW, REJECT, STAGING, STAGING_STORED
 from refinery.sources.tables import ensure_parallelism
 
 # Step names of a successful run, in order.
@@ -118,9 +115,11 @@ def read_log(spark: SparkSession, store: EtlStore) -> DataFrame:
     return read_segments(spark, store.log, ETL_LOG, base=store.log_base)
 
 
-def read_clean(spark: SparkSession, store: EtlStore) -> DataFrame:
+def read_clean(spark: SparkSession, store: EtlStore, before: int | None = None) -> DataFrame:
+    """The clean layer as of now, or as run ``before`` found it."""
     present = set(committed_segments(spark, store.clean))
-    names = [f"{r:012d}" for r in finished_runs(spark, store) if f"{r:012d}" in present]
+    names = [f"{r:012d}" for r in finished_runs(spark, store)
+             if f"{r:012d}" in present and (before is None or r < before)]
     return read_segments(spark, store.clean, CLEAN, names=names, base=store.clean_base)
 
 
@@ -193,39 +192,28 @@ def run_etl(spark: SparkSession, store: EtlStore, profile: CleansingProfile = CU
         step("clear_reject", read_reject(spark, store, previous).count()
              if previous is not None else 0)
 
-        originals = [F.col(c).alias(f"src_{c}") for c in RAW_TEXT_FIELDS]
-        staging = (judge(build_staging(raw.select("*", *originals), profile,
-                                       keep=[f"src_{c}" for c in RAW_TEXT_FIELDS]), profile)
+        staging = (judge(build_staging(with_originals(raw), profile, keep=ORIGINALS), profile)
                    .withColumn("loaded_at", wall_clock(load_time))
                    .select(*STAGING_STORED.fieldNames()))
         write_whole(staging, version_path(store.staging, run_id))
         stored = read_version(spark, store.staging, run_id, STAGING_STORED)
         staged = stored.select(*STAGING.fieldNames())
-        bad = F.col("reason").isNotNull()
         stats = staged.agg(F.count(F.lit(1)).alias("n"),
                            F.count_if("phone_padded").alias("padded"),
-                           F.count_if(bad).alias("rejected"),
-                           F.min(F.when(bad, F.col("raw_id"))).alias("bad_lo"),
-                           F.max(F.when(bad, F.col("raw_id"))).alias("bad_hi")).first()
+                           F.count("reason").alias("rejected")).first()
         step("load_staging", stats["n"])
         step("pad_phone", stats["padded"])
         step("validate", stats["n"])
 
-        write_whole(quarantine_stored(stored, load_time,
-                                      (stats["bad_lo"], stats["bad_hi"], stats["rejected"])),
-                    version_path(store.reject, run_id))
+        write_whole(quarantine(stored, load_time), version_path(store.reject, run_id))
         step("load_reject", stats["rejected"])
 
         clean = read_clean(spark, store)
-        # Sizing, counting and numbering the ids each read the candidates; keep them once.
-        candidates = load_candidates(staged, clean).persist(StorageLevel.MEMORY_AND_DISK)
         segment = segment_path(store.clean, f"{run_id:012d}")
-        write_whole(number_customers(candidates, load_time, max_id(clean, "customer_id")),
-                    segment)
-        candidates.unpersist()
+        write_whole(new_customers(staged, clean, load_time), segment)
         appended = spark.read.schema(CLEAN).parquet(segment)
         report = check_append(clean, appended, CLEAN_CONTRACT)
-        if violations_total(report, CLEAN_CONTRACT.blocking):
+        if violations_total(report):
             raise ConstraintViolation("clean layer would break its constraints; not published")
         inserted = appended.count()
         step("insert_audit", inserted)
@@ -244,28 +232,19 @@ def run_etl(spark: SparkSession, store: EtlStore, profile: CleansingProfile = CU
         return EtlResult(False, run_id, dict(steps), message)
 
 
-def quarantine_stored(stored: DataFrame, now: dt.datetime,
-                      bounds: tuple | None = None) -> DataFrame:
-    """Reject rows from stored staging: original text and reason; ``reject_id`` ranks raw_id.
-    ``bounds`` (smallest and largest rejected raw_id, count) saves a pass when known."""
-    bad = stored.filter(F.col("reason").isNotNull()).select(
-        "raw_id", *[F.col(f"src_{c}").alias(c) for c in RAW_TEXT_FIELDS], "reason")
-    return (assign_ids(bad, "raw_id", "reject_id", bounds=bounds)
-            .select("reject_id", "raw_id", *RAW_TEXT_FIELDS, "reason",
-                    wall_clock(now).alias("rejected_at"))
-            .select(*REJECT.fieldNames()))
-
-
 def run_outcomes(spark: SparkSession, store: EtlStore, run: int) -> DataFrame:
-    """One row per raw row of a finished run: reason, outcome and the new customer id.
-    'rejected' with a reason; 'loaded' when the run appended it; otherwise 'skipped' (its
-    e-mail already belonged to a clean customer)."""
-    staged = read_version(spark, store.staging, run, STAGING_STORED).select("raw_id", "reason")
-    loaded = read_appended(spark, store, run).select(F.col("source_raw_id").alias("raw_id"),
-                                                    "customer_id")
-    return (staged.join(loaded, "raw_id", "left")
+    """One row per raw row of a finished run: reason, outcome and the new customer id. Outcomes:
+    'rejected' with a reason; 'skipped' when its e-mail already belonged to a clean customer;
+    'too_wide' when a text exceeds the clean layer's widths; 'loaded' when the run appended it."""
+    staged = read_version(spark, store.staging, run, STAGING_STORED)
+    loaded = read_appended(spark, store, run).select(
+        F.col("source_raw_id").alias("raw_id"), "customer_id", F.lit("loaded").alias("placed"))
+    too_wide = (staged.filter(F.col("reason").isNull() & ~fits_widths())
+                .join(read_clean(spark, store, before=run).select("email"), "email", "left_anti")
+                .select("raw_id", F.lit(None).cast("long").alias("customer_id"),
+                        F.lit("too_wide").alias("placed")))
+    return (staged.select("raw_id", "reason").join(loaded.unionByName(too_wide), "raw_id", "left")
             .select("raw_id", "reason",
                     F.when(F.col("reason").isNotNull(), "rejected")
-                    .when(F.col("customer_id").isNotNull(), "loaded")
-                    .otherwise("skipped").alias("outcome"),
+                    .otherwise(F.coalesce("placed", F.lit("skipped"))).alias("outcome"),
                     "customer_id"))

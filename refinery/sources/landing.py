@@ -22,10 +22,6 @@ from refinery.sources.layers import read_segments, segment_path, write_whole
 from refinery.sources.schemas import LANDING, RAW, RAW_TEXT_FIELDS
 from refinery.sources.tables import apply_defaults
 
-# Files are numbered by name order; rows within a file by position. The landing order key is
-# file_number * FILE_STRIDE + row_index, so a file may hold up to 2**40 rows.
-FILE_STRIDE = 1 << 40
-
 
 class LandingRejected(ValueError):
     """A landing file whose columns are not the six text fields."""
@@ -116,15 +112,10 @@ def land_batch(spark: SparkSession, batch_dir: str, table: str, base: str | None
     if start_after is None:
         start_after = max_id(read_raw(spark, table, base), "raw_id")
     load_time = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    numbers = spark.createDataFrame([(f.rsplit("/", 1)[-1], i) for i, f in enumerate(files)],
-                                    "file_name string, file_number long")
     rows = (spark.read.schema(LANDING).parquet(*files)
             .select(*RAW_TEXT_FIELDS, F.col("_metadata.file_name").alias("file_name"),
-                    F.col("_metadata.row_index").alias("row_index"))
-            .join(F.broadcast(numbers), "file_name")
-            .withColumn("landing_pos", F.col("file_number") * F.lit(FILE_STRIDE)
-                        + F.col("row_index")))
-    numbered = assign_ids(rows, "landing_pos", "raw_id", start_after).select(
+                    F.col("_metadata.row_index").alias("row_index")))
+    numbered = assign_ids(rows, ["file_name", "row_index"], "raw_id", start_after).select(
         "raw_id", *RAW_TEXT_FIELDS)
     landed = apply_defaults(numbered, RAW, {"ingested_at": load_time})
     write_whole(landed, target)

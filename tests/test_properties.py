@@ -21,9 +21,8 @@ def test_ids_are_dense_ranks_whatever_the_partitioning(spark):
     keys = random.sample(range(1, 10_000_000), 5000)
     df = spark.createDataFrame([(k,) for k in keys], "k long")
     expected = {k: i + 1000 for i, k in enumerate(sorted(keys), start=1)}
-    for parts, per_bucket in ((1, 1 << 20), (7, 100), (16, 1)):
-        got = assign_ids(df.repartition(parts), "k", "id", start_after=1000,
-                         rows_per_bucket=per_bucket)
+    for parts in (1, 7, 16):
+        got = assign_ids(df.repartition(parts), "k", "id", start_after=1000)
         assert {r.k: r.id for r in got.collect()} == expected
 
 
@@ -35,15 +34,34 @@ def test_salted_join_equals_plain_join(spark):
                                    "key string, v long")
     counts = big.groupBy("key").count()
     hot = hot_keys(counts, "key", min_rows=100)
-    assert sorted(map(repr, (r.key for r in hot.collect()))) == ["'hot'", "None"]
+    assert [(r.key, r["__fan"]) for r in hot.collect()] == [("hot", 3)]
     for how in ("left", "inner", "left_anti", "left_semi"):
         cols = big.join(lookup, "key", how).columns
         plain = sorted(map(repr, big.join(lookup, "key", how).collect()))
-        salted = sorted(map(repr, salted_join(big, lookup, "key", ["id"], how, hot, salts=8)
+        salted = sorted(map(repr, salted_join(big, lookup, "key", ["id"], how, hot)
                             .select(*cols).collect()))
         assert plain == salted, how
 
 
+def test_every_hot_key_is_spread_however_many_there_are(spark):
+    counts = spark.range(3000).select("id", F.when(F.col("id") < 1500, 50_000).otherwise(9).alias("count"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "4000")
+        fans = [r["__fan"] for r in hot_keys(counts, "id").collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert fans == [3] * 1500
+
+
+def test_ids_of_one_outlier_spread_over_tasks(spark):
+    """One far value doesn't push the others into one task."""
+    df = spark.range(20_000).unionByName(spark.range(10**15, 10**15 + 1))
+    got = assign_ids(df, "id", "n")
+    assert got.filter((F.col("n") != F.col("id") + 1) & (F.col("id") < 10**15)).count() == 0
+    assert got.agg(F.max("n")).first()[0] == 20_001
+
+
 def test_running_max_matches_an_unbucketed_window(spark):
     random.seed(3)
     rows = [(g, i, random.randint(0, 1000) if random.random() < 0.3 else None)
