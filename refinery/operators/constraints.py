@@ -31,6 +31,26 @@ CLEAN_CONTRACT = TableContract(
 )
 
 
+def _keyed(key: str, widths: dict, *not_null: str) -> TableContract:
+    return TableContract(not_null=(key, *not_null), unique=(key,), widths=widths)
+
+
+_SUBMITTED = {"first_name": 50, "last_name": 50, "email": 100, "phone": 30, "birth_date": 30, "city": 50}
+
+# Constraints of the other tables, which are reported but stop no run.
+TABLE_CONTRACTS = {
+    "raw": _keyed("raw_id", _SUBMITTED),
+    "staging": _keyed("raw_id", {"first_name": 50, "last_name": 50, "email": 100, "phone": 20, "city": 50,
+                                 "reason": 300}),
+    "reject": _keyed("reject_id", _SUBMITTED | {"reason": 300}, "raw_id"),
+    "etl_log": _keyed("log_id", {"step": 100, "description": 300}),
+    "backup_log": _keyed("log_id", {"dataset": 100, "kind": 50, "path": 500, "status": 50, "message": 500},
+                         "dataset", "kind", "path", "status", "started_at"),
+    "backup_alert": _keyed("alert_id", {"dataset": 100, "alert_type": 50, "description": 500, "status": 50},
+                           "dataset", "alert_type", "description", "raised_at", "status"),
+}
+
+
 class ConstraintViolation(RuntimeError):
     """Raised by a writer that refuses to publish a layer breaking its contract."""
 

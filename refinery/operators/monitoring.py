@@ -284,6 +284,44 @@ def restore_point_chain(log: DataFrame, target: dt.datetime) -> DataFrame:
             .select("dataset", F.col("full.log_id").alias("full_log_id"), "diff_log_id"))
 
 
+def snapshot_retention(log: DataFrame, catalog: DataFrame, start: dt.datetime,
+                       end: dt.datetime) -> DataFrame:
+    """Every successful copy with whether it must be kept (``keep``) so that each dataset stays
+    restorable to any moment from ``start`` to ``end``, and the bytes it takes.
+
+    What a restore uses (see :func:`restore_point_chain`) changes only when a copy finishes. So a copy
+    is needed if a restore to ``start`` uses it, or one to the moment when it or a full copy finished."""
+    copies = log.filter((F.col("status") == SUCCEEDED) & F.col("kind").isin(FULL, DIFFERENTIAL)).select(
+        "log_id", "dataset", "kind", "started_at", "finished_at")
+    is_full = F.col("kind") == FULL
+    done = copies.filter(F.col("finished_at") <= wall_clock(end))
+    # The newest full copy when each copy finished; a full copy counts from its own finish on.
+    tagged = running_max(done, F.when(is_full, F.col("finished_at")), [F.col("finished_at"), ~is_full],
+                         F.to_date("finished_at"), "last_full", by=["dataset"])
+    in_window = tagged.filter((F.col("finished_at") > wall_clock(start))
+                              & (is_full | (F.col("started_at") > F.col("last_full"))))
+    finishing = in_window.groupBy("dataset", "kind", "finished_at").agg(F.max("log_id").alias("log_id"))
+    # A differential whose clock ran backwards may start after a full copy that finished after it.
+    days = F.sequence(F.to_date("finished_at"), F.to_date("started_at"))
+    backwards = (done.filter(~is_full & (F.col("finished_at") < F.col("started_at")))
+                 .select("dataset", "log_id", "started_at", "finished_at", F.explode(days).alias("day")))
+    fulls = finishing.filter(is_full).select("dataset", F.col("finished_at").alias("full_at"),
+                                             F.to_date("finished_at").alias("day"))
+    at_fulls = (backwards.join(fulls, ["dataset", "day"])
+                .filter((F.col("finished_at") <= F.col("full_at")) & (F.col("full_at") < F.col("started_at")))
+                .groupBy("dataset", "full_at")
+                .agg(F.max_by("log_id", F.struct("finished_at", "log_id")).alias("log_id")))
+    at_start = restore_point_chain(log, start).select(
+        F.explode(F.array("full_log_id", "diff_log_id")).alias("log_id"))
+    needed = (at_start.unionByName(finishing.select("log_id")).unionByName(at_fulls.select("log_id"))
+              .distinct().withColumn("needed", F.lit(True)))
+    sizes = catalog.groupBy("log_id").agg(F.sum("size_bytes").alias("size_bytes"))
+    later = F.coalesce(F.col("finished_at") > wall_clock(end), F.lit(False))
+    return (copies.join(needed, "log_id", "left").join(sizes, "log_id", "left")
+            .select("log_id", "dataset", "kind", (F.coalesce("needed", F.lit(False)) | later).alias("keep"),
+                    "size_bytes"))
+
+
 def overlapping_attempts(log: DataFrame, open_end: dt.datetime) -> DataFrame:
     """Pairs of attempts of one dataset whose intervals [start, end) overlap.
 

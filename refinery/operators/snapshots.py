@@ -14,6 +14,17 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> int:
             .count())
 
 
+def content_of(df: DataFrame) -> tuple[int, str]:
+    """Rows of ``df``, and a text that is the same for the same multiset of rows in any order and layout:
+    two 64-bit hashes per row, each summed. NULLs are hashed by their place, as the hash skips them."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    places = [c.isNull() for c in columns]
+    sums = [F.coalesce(F.sum(F.xxhash64(F.lit(seed), *columns, *places).cast("decimal(28,0)")), F.lit(0))
+            for seed in (1, 2)]
+    rows, content = df.agg(F.count(F.lit(1)), F.concat_ws(":", *[s.cast("string") for s in sums])).first()
+    return rows, content
+
+
 def diff_rows(base: DataFrame, current: DataFrame, keys: Sequence[str],
               columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key whose rows differ: 'I' only in current, 'D' only in base, 'U' when

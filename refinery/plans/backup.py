@@ -18,16 +18,19 @@ import datetime as dt
 import re
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators.routing import max_id
 from refinery.operators.runstates import fold_run_states, new_alerts
-from refinery.operators.snapshots import diff_multiset, diff_rows, repeated_keys, restore
+from refinery.operators.snapshots import (content_of, diff_multiset, diff_rows, repeated_keys,
+                                          restore)
 from refinery.sources import fs
 from refinery.sources.layers import read_segments, segment_path, write_whole
 from refinery.sources.schemas import (ALERT_COLUMNS, BACKUP_ALERT, BACKUP_CATALOG, RUN_EVENTS,
-                                      SNAPSHOT_TABLES)
+                                      SNAPSHOT_TABLES, VERIFIED_COPIES)
 
 _NAME = re.compile(r"^[A-Za-z0-9_]+$")
 # Catalog type codes of this library's own copies.
@@ -134,9 +137,9 @@ def _attempt(spark: SparkSession, store: MonitorStore, dataset: str, kind: str,
         last_set = max_id(read_catalog(spark, store), "set_id")
         catalog = [(last_set + i + 1, dataset, TYPE_CODES[kind], started,
                     finished, size, path, log_id)
-                   for i, (name, path, rows, size) in enumerate(entries)]
-        tables = [(log_id, base_log_id, dataset, name, path, rows)
-                  for name, path, rows, size in entries]
+                   for i, (name, path, size, *_) in enumerate(entries)]
+        tables = [(log_id, base_log_id, dataset, name, path, *content)
+                  for name, path, size, *content in entries]
         write_whole(spark.createDataFrame(tables, SNAPSHOT_TABLES).coalesce(1),
                     segment_path(store.tables, f"{log_id:012d}"))
         write_whole(spark.createDataFrame(catalog, BACKUP_CATALOG).coalesce(1),
@@ -161,8 +164,7 @@ def full_snapshot(spark: SparkSession, store: MonitorStore, dataset: str,
         for name, df in tables.items():
             path = f"{location}/table={name}"
             df.write.mode("errorifexists").parquet(path)
-            rows = spark.read.parquet(path).count()
-            entries.append((name, path, rows, fs.size_of(spark, path)))
+            entries.append((name, path, fs.size_of(spark, path), *content_of(spark.read.parquet(path))))
         return None, entries
 
     return _attempt(spark, store, dataset, "FULL", now, work)
@@ -214,13 +216,29 @@ def diff_snapshot(spark: SparkSession, store: MonitorStore, dataset: str,
                 diff = diff_multiset(base, current)
             path = f"{location}/table={name}"
             diff.write.mode("errorifexists").parquet(path)
-            rows = spark.read.parquet(path).count()
-            entries.append((name, path, rows, fs.size_of(spark, path)))
+            entries.append((name, path, fs.size_of(spark, path), *content_of(spark.read.parquet(path))))
         return base_id, entries
 
     return _attempt(spark, store, dataset, "DIFFERENTIAL", now, work)
 
 
+def verify_copies(spark: SparkSession, store: MonitorStore, log_id: int) -> DataFrame:
+    """Reads every copy of an attempt back and compares it with what was recorded when it was taken, not
+    with its source, which may have changed since. States: 'unreadable', 'row_count_differs',
+    'content_differs', 'intact'. Copies are only read, each by a job of its own."""
+    found = []
+    for copy in read_snapshot_tables(spark, store).filter(F.col("log_id") == log_id).collect():
+        try:
+            rows, content = content_of(spark.read.parquet(copy.path))
+        except (PySparkException, Py4JJavaError):
+            rows, state = None, "unreadable"
+        else:
+            state = ("row_count_differs" if rows != copy.row_count
+                     else "content_differs" if content != copy.content else "intact")
+        found.append((copy.table_name, copy.row_count, rows, state))
+    return spark.createDataFrame(found, VERIFIED_COPIES)
+
+
 def restore_table(spark: SparkSession, store: MonitorStore, dataset: str, table: str,
                   key: list[str]) -> DataFrame:
     """A keyed table rebuilt from its last full copy plus the newest differential on it."""

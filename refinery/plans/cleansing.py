@@ -8,13 +8,14 @@ that run into a fresh folder under the session's checkpoint root and read its pu
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions import canonicalize_city, normalize_email, parse_date
 from refinery.operators import reports
-from refinery.operators.constraints import CLEAN_CONTRACT, check_constraints
+from refinery.operators.constraints import CLEAN_CONTRACT, TABLE_CONTRACTS, check_constraints
 from refinery.operators.routing import clean_reject_overlap as overlap_rows
 from refinery.operators.routing import quarantine, skipped_changes, skipped_rows
 from refinery.operators.skew import hot_keys
@@ -27,7 +28,7 @@ from refinery.operators.validate import (FLAG_COLUMNS, duplicate_emails as dupli
 from refinery.plans.etl import (EtlStore, RunStopped, read_appended, read_clean, read_reject,
                                 read_staging, run_etl, run_outcomes)
 from refinery.profiles import CUSTOMER_PROFILE
-from refinery.session import new_workspace
+from refinery.session import new_workspace, stored
 from refinery.sources.layers import (committed_segments, read_segments, version_path,
                                      write_whole)
 from refinery.sources.schemas import ETL_LOG, RAW_TEXT_FIELDS
@@ -62,6 +63,11 @@ def _run(spark: SparkSession, root: str, label: str):
     return store, result
 
 
+def cleansed(spark: SparkSession, root: str, label: str) -> EtlStore:
+    """The store of a cleansing run that has just finished."""
+    return _run(spark, root, label)[0]
+
+
 # Column-level clean-up, one row per raw row ------------------------------------------------
 
 def normalize_emails(spark: SparkSession, root: str) -> DataFrame:
@@ -215,6 +221,18 @@ def check_constraints_report(spark: SparkSession, root: str) -> DataFrame:
     return check_constraints(read_table(spark, root, "customer_clean"), CLEAN_CONTRACT)
 
 
+def declared_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the constraints declared for every other table. Nothing is cut or dropped."""
+    staged = stored(judge(staging_rows(with_originals(_raw(spark, root)), CUSTOMER_PROFILE, ORIGINALS)),
+                    "staging")
+    tables = {"raw": read_table(spark, root, "customer_raw"), "staging": staged,
+              "reject": quarantine(staged, AS_OF)}
+    found = [check_constraints(tables[name] if name in tables else read_table(spark, root, name), contract)
+             .select(F.lit(name).alias("table_name"), "constraint_name", "violations")
+             for name, contract in TABLE_CONTRACTS.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
 def already_loaded_skips(spark: SparkSession, root: str) -> DataFrame:
     return skipped_rows(_judged(spark, root), read_table(spark, root, "customer_clean"))
 

@@ -118,7 +118,9 @@ def read_log(spark: SparkSession, store: EtlStore) -> DataFrame:
 def read_clean(spark: SparkSession, store: EtlStore, before: int | None = None) -> DataFrame:
     """The clean layer as of now, or as run ``before`` found it."""
     present = set(committed_segments(spark, store.clean))
-    names = [f"{r:012d}" for r in finished_runs(spark, store)
+    published = sorted(_run_of(s) for s in committed_segments(spark, store.log)
+                       if s.endswith(("-b-finished", "-b-appended")))
+    names = [f"{r:012d}" for r in published
              if f"{r:012d}" in present and (before is None or r < before)]
     return read_segments(spark, store.clean, CLEAN, names=names, base=store.clean_base)
 
@@ -134,6 +136,11 @@ def read_staging(spark: SparkSession, store: EtlStore, run: int | None = None) -
         *STAGING.fieldNames())
 
 
+def read_staging_judged(spark: SparkSession, store: EtlStore) -> DataFrame:
+    """Staging of the newest finished run, with reasons and original text."""
+    return read_version(spark, store.staging, current_run(spark, store), STAGING_STORED)
+
+
 def read_reject(spark: SparkSession, store: EtlStore, run: int | None = None) -> DataFrame:
     run = current_run(spark, store) if run is None else run
     return read_version(spark, store.reject, run, REJECT)
@@ -151,6 +158,22 @@ def _write_log(spark: SparkSession, store: EtlStore, name: str, rows: list[tuple
     write_whole(df, segment_path(store.log, name))
 
 
+def publish_clean(spark: SparkSession, store: EtlStore, rows: DataFrame, step: str,
+                  now: dt.datetime) -> int:
+    """Append checked rows to the clean layer outside a cleansing run. The log row, written last, makes
+    them visible. Returns how many there are."""
+    run_id = max_id(read_log(spark, store), "log_id") + 1
+    segment = segment_path(store.clean, f"{run_id:012d}")
+    write_whole(rows, segment)
+    appended = spark.read.schema(CLEAN).parquet(segment)
+    if violations_total(check_append(read_clean(spark, store), appended, CLEAN_CONTRACT)):
+        raise ConstraintViolation("clean layer would break its constraints; not published")
+    count = appended.count()
+    _write_log(spark, store, f"{run_id:012d}-b-appended",
+               [(run_id, step, STEP_DESCRIPTIONS["insert_audit"], count, now)])
+    return count
+
+
 def _utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 

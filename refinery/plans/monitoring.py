@@ -119,6 +119,12 @@ def restore_point_chain(spark: SparkSession, root: str) -> DataFrame:
     return m.restore_point_chain(_log(spark, root), MONITOR_AS_OF)
 
 
+def snapshot_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Which stored copies the last 30 days can do without."""
+    return m.snapshot_retention(_log(spark, root), read_table(spark, root, "backup_catalog"),
+                                MONITOR_AS_OF - dt.timedelta(days=30), MONITOR_AS_OF)
+
+
 def backup_run_states(spark: SparkSession, root: str) -> DataFrame:
     """Current state per attempt folded from the event feed."""
     return fold_run_states(read_table(spark, root, "run_events"))

@@ -227,3 +227,24 @@ SELECT c.dataset, c.full_copies, w.gap_hours AS max_gap_hours, w.log_id AS gap_f
        w.next_log_id AS gap_to_log_id
 FROM (SELECT dataset, count(*) AS full_copies FROM f GROUP BY dataset) c
 LEFT JOIN w ON c.dataset = w.dataset AND w.k = 1"""
+
+SNAPSHOT_RETENTION_SQL = """
+WITH ok AS (SELECT * FROM backup_log WHERE status = 'SUCCEEDED' AND kind IN ('FULL', 'DIFFERENTIAL')),
+moments AS (
+  SELECT dataset, finished_at AS t FROM ok
+  WHERE finished_at BETWEEN TIMESTAMP '2026-05-02' AND TIMESTAMP '2026-06-01'
+  UNION SELECT dataset, TIMESTAMP '2026-05-02' FROM ok),
+fulls AS (
+  SELECT m.dataset, m.t, f.log_id, f.finished_at
+  FROM moments m JOIN ok f ON f.dataset = m.dataset AND f.kind = 'FULL' AND f.finished_at <= m.t
+  QUALIFY row_number() OVER (PARTITION BY m.dataset, m.t ORDER BY f.finished_at DESC, f.log_id DESC) = 1),
+diffs AS (
+  SELECT d.log_id
+  FROM fulls f JOIN ok d ON d.dataset = f.dataset AND d.kind = 'DIFFERENTIAL' AND d.finished_at <= f.t
+                         AND d.started_at > f.finished_at
+  QUALIFY row_number() OVER (PARTITION BY f.dataset, f.t ORDER BY d.finished_at DESC, d.log_id DESC) = 1)
+SELECT log_id, dataset, kind,
+       log_id IN (SELECT log_id FROM fulls UNION SELECT log_id FROM diffs)
+       OR coalesce(finished_at > TIMESTAMP '2026-06-01', false) AS keep,
+       (SELECT CAST(sum(size_bytes) AS BIGINT) FROM backup_catalog c WHERE c.log_id = ok.log_id) AS size_bytes
+FROM ok"""

@@ -59,7 +59,10 @@ BACKUP_CATALOG = _schema(("set_id", _L), ("dataset", _S), ("type_code", _S),
 
 # Extra catalog detail written by this library's own snapshots: one row per copied table.
 SNAPSHOT_TABLES = _schema(("log_id", _L), ("base_log_id", _L), ("dataset", _S),
-                          ("table_name", _S), ("path", _S), ("row_count", _L))
+                          ("table_name", _S), ("path", _S), ("row_count", _L), ("content", _S))
+
+# What a check of a stored copy reports.
+VERIFIED_COPIES = _schema(("table_name", _S), ("recorded_rows", _L), ("stored_rows", _L), ("state", _S))
 
 TABLE_SCHEMAS = {
     "customer_raw": RAW,

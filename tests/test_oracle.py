@@ -7,7 +7,7 @@ import pytest
 
 from refinery.plans import (cleansing, cleansing_sql as cs, learned, learned_sql as ls,
                             monitoring, monitoring_sql as ms, snapshots, snapshots_sql as ss,
-                            streams)
+                            streams, upkeep, upkeep_sql as us)
 from tests.oracle import assert_same, duckdb_over
 
 CASES = [
@@ -75,6 +75,7 @@ CASES = [
     (monitoring.diff_chain_check, ms.DIFF_WITHOUT_FULL_SQL),
     (monitoring.full_copy_gaps, ms.FULL_COPY_GAPS_SQL),
     (monitoring.restore_point_chain, ms.RESTORE_POINTS_SQL),
+    (monitoring.snapshot_retention, ms.SNAPSHOT_RETENTION_SQL),
     (monitoring.backup_run_states, ms.RUN_STATES_SQL),
     (monitoring.backup_log_upsert, ms.UPSERTED_LOG_SQL),
     (monitoring.raise_alerts, ms.NEW_ALERTS_SQL),
@@ -88,6 +89,9 @@ CASES = [
     (streams.stream_failure_windows, ms.FAILURE_WINDOWS_SQL),
     (streams.stream_staging, cs.STREAMED_STAGING_SQL),
     (learned.customer_identity_clusters, ls.IDENTITY_CLUSTERS_SQL),
+    (upkeep.merge_duplicate_customers, us.MERGED_DUPLICATES_SQL),
+    (upkeep.update_clean_customers, us.UPDATED_CUSTOMERS_SQL),
+    (upkeep.erase_deleted_customers, us.ERASED_RECORDS_SQL),
 ]
 
 @pytest.fixture(scope="module")
