@@ -13,6 +13,12 @@ from refinery.functions.cities import CITY_ALIASES, city_key
 # Strength of the prior, in pseudo-attempts, pulling a group's failure rate to the overall rate.
 PRIOR_ATTEMPTS = 20.0
 
+#: Letters in the longest pieces by which city spellings are compared, the count that stands for a
+#: piece never seen with a city, and the share of known pieces that a proposal must exceed.
+GRAM = 4
+SMOOTHING = 0.1
+LEAST_SUPPORT = 0.4
+
 
 def failure_risk_model(log: DataFrame, prior_attempts: float = PRIOR_ATTEMPTS) -> DataFrame:
     """Per (dataset, kind): attempts, failures and a smoothed failure probability.
@@ -51,27 +57,58 @@ def split_by_time(log: DataFrame, cut: dt.datetime) -> tuple[DataFrame, DataFram
     return log.filter(F.col("started_at") < t), log.filter(F.col("started_at") >= t)
 
 
-def resolve_city_spellings(raw: DataFrame, aliases: dict[str, str] = CITY_ALIASES,
-                           max_distance: int = 2) -> DataFrame:
-    """Map city spellings outside the alias list to a canonical city by edit distance.
+def _grams(c: Column) -> Column:
+    """The folded text and all its pieces of up to ``GRAM`` letters, its edges marked."""
+    edged = F.concat(F.lit("<"), spelling_key(c), F.lit(">"))
+    sizes = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(edged) - n + 1, F.lit(1))),
+                         lambda i, n=n: F.substring(edged, i, F.lit(n)))
+             for n in range(2, GRAM + 1)]
+    return F.array_distinct(F.concat(F.array(edged), *sizes))
+
+
+def spelling_key(c: Column) -> Column:
+    """Like ``city_key``, with every run of white space as one space and combining dots left out."""
+    return F.trim(F.regexp_replace(F.translate(city_key(c), "\u0307", ""), r"\s+", " "))
 
-    Distinct folded spellings are counted first (one partial aggregate), then each is compared
-    with the few alias keys as literal columns, so no join is needed. A spelling maps when one
-    alias is strictly nearest and within ``max_distance`` edits; two edits are accepted only for
-    spellings of five or more characters, so short unrelated names are left alone.
+
+def city_model(corrections: DataFrame) -> DataFrame:
+    """What corrected entries (``entered``, ``corrected``) teach: for each piece of text, the cities that
+    it stood for and the weight of that evidence.
+
+    This is naive Bayes with add-``SMOOTHING`` counts. An entry corrected to NULL names no city, which is
+    learned as a class of its own, ``''``. Each city's own name is an example of it too. A wrong
+    correction among many right ones carries little weight.
+    """
+    label = F.coalesce("corrected", F.lit(""))
+    examples = corrections.filter(F.col("entered").isNotNull()).select(
+        label.alias("label"), F.explode(F.array_distinct(F.array("entered", F.coalesce("corrected", "entered")))).alias("text"))
+    pieces = (examples.select("label", F.explode(_grams(F.col("text"))).alias("gram"))
+              .groupBy("gram", "label").agg(F.count("*").alias("times")))
+    totals = pieces.groupBy("label").agg(F.sum("times").alias("total"))
+    different = pieces.agg(F.count_distinct("gram")).first()[0]
+    return pieces.join(totals, "label").select(
+        "gram", "label", F.log("total").alias("prior"), F.log(F.col("total") + SMOOTHING * different).alias("scale"),
+        F.log((F.col("times") + SMOOTHING) / SMOOTHING).alias("weight"))
+
+
+def resolve_city_spellings(raw: DataFrame, model: DataFrame,
+                           aliases: dict[str, str] = CITY_ALIASES) -> DataFrame:
+    """The likeliest city of every spelling in ``raw`` outside the alias list, by ``city_model``.
+
+    ``support`` is the share of a spelling's pieces that stood for this city before. Up to
+    ``LEAST_SUPPORT``, or if the text most likely names no city, ``canonical`` is NULL. Spellings are
+    counted first, so the work grows with their number and not with that of the rows.
     """
-    key = city_key(F.col("city"))
-    spellings = (raw.filter(F.col("city").isNotNull())
-                 .groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("rows"),
-                                                 F.min(F.trim("city")).alias("example")))
-    unknown = spellings.filter(~F.col("key").isin(list(aliases)) & (F.col("key") != ""))
-    dists = F.array(*[F.struct(F.levenshtein(F.col("key"), F.lit(a)).alias("d"),
-                               F.lit(name).alias("city")) for a, name in aliases.items()])
-    ranked = unknown.withColumn("cands", F.array_sort(dists))
-    best = F.col("cands")[0]
-    second = F.col("cands")[1]
-    ok = ((best["d"] <= max_distance) & (best["d"] < second["d"])
-          & ((best["d"] <= 1) | (F.length("key") >= 5)))
-    return ranked.select("key", "example", "rows",
-                         F.when(ok, best["city"]).alias("canonical"),
-                         best["d"].alias("distance"))
+    key = spelling_key(F.col("city"))
+    unknown = (raw.filter(F.col("city").isNotNull())
+               .groupBy(key.alias("key")).agg(F.count("*").alias("rows"), F.min(F.trim("city")).alias("example"))
+               .filter(~F.col("key").isin(list(aliases)) & (F.col("key") != "")))
+    pieces = unknown.select("key", F.explode(_grams(F.col("key"))).alias("gram"), F.size(_grams(F.col("key"))).alias("n"))
+    scored = (pieces.join(model, "gram").groupBy("key", "label")
+              .agg((F.sum("weight") + F.max("prior") - F.max("n") * F.max("scale")).alias("score"),
+                   (F.count("*") / F.max("n")).alias("support")))
+    best = scored.groupBy("key").agg(F.max(F.struct("score", "label", "support")).alias("best"))
+    named = (F.col("best.label") != "") & (F.col("best.support") > LEAST_SUPPORT)
+    return unknown.join(best, "key", "left").select(
+        "key", "example", "rows", F.when(named, F.col("best.label")).alias("canonical"),
+        F.coalesce("best.support", F.lit(0.0)).alias("support"))

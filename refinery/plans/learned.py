@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators.identity import connected_components, link_keys
-from refinery.operators.learning import (failure_risk_model, resolve_city_spellings,
+from refinery.operators.learning import (city_model, failure_risk_model, resolve_city_spellings,
                                          score_attempts)
 from refinery.operators.runstates import fold_run_states
 from refinery.operators.staging import build_staging
@@ -34,7 +33,7 @@ def backup_failure_risk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def city_spelling_resolution(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical city proposed for each city spelling outside the alias list."""
-    return resolve_city_spellings(read_table(spark, root, "customer_raw"))
-
-
+    """The city proposed for each spelling outside the alias list, learned from the corrections that
+    clerks made by hand."""
+    return resolve_city_spellings(read_table(spark, root, "customer_raw"),
+                                  city_model(read_table(spark, root, "city_corrections")))

@@ -36,6 +36,9 @@ CLEAN_COLUMNS = [f.name for f in CLEAN.fields]
 REJECT = _schema(("reject_id", _L), ("raw_id", _L), *[(c, _S) for c in RAW_TEXT_FIELDS],
                  ("reason", _S), ("rejected_at", _TS))
 
+# City values as typed, and the city that a clerk made of each.
+CITY_CORRECTIONS = _schema(("correction_id", _L), ("entered", _S), ("corrected", _S), ("corrected_at", _TS))
+
 ETL_LOG = _schema(("log_id", _L), ("step", _S), ("description", _S), ("row_count", _L),
                   ("logged_at", _TS))
 
@@ -68,6 +71,7 @@ TABLE_SCHEMAS = {
     "customer_raw": RAW,
     "customer_clean": CLEAN,
     "clean_at_full": CLEAN,
+    "city_corrections": CITY_CORRECTIONS,
     "etl_log": ETL_LOG,
     "backup_log": BACKUP_LOG,
     "run_events": RUN_EVENTS,

@@ -5,24 +5,36 @@ import random
 
 from pyspark.sql import functions as F
 
-from refinery.operators.learning import (brier_score, failure_risk_model,
-                                         resolve_city_spellings, score_attempts, split_by_time)
-from refinery.sources.schemas import BACKUP_LOG, RAW
-
-
-def test_city_spellings_resolve_on_held_out_misspellings(spark):
-    # Made-up misspellings of known cities, and unrelated city names that must stay unmapped.
-    typos = {"Ankra": "Ankara", "ANKARAA": "Ankara", "Istanbull": "İstanbul",
-             "Istnbul": "İstanbul", "Izmirr": "İzmir", "Brusa": "Bursa", "Antlya": "Antalya",
-             "Adanna": "Adana", "Konyaa": "Konya", "Mersinn": "Mersin", "\tKonya": "Konya"}
-    others = ["Trabzon", "Samsun", "Kayseri", "Van", "Muş"]
-    rows = [(i + 1, None, None, None, None, None, c, None)
-            for i, c in enumerate(list(typos) + others)]
-    got = {r.example: r.canonical for r in
-           resolve_city_spellings(spark.createDataFrame(rows, RAW)).collect()}
-    right = sum(got.get(k.strip(" ")) == v for k, v in typos.items())
-    assert right / len(typos) >= 0.9
-    assert all(got[o] is None for o in others)
+from refinery.operators.learning import (brier_score, city_model, failure_risk_model,
+                                         resolve_city_spellings, score_attempts, spelling_key, split_by_time)
+from refinery.sources.schemas import BACKUP_LOG
+from refinery.sources.tables import read_table
+
+
+def test_cities_are_learned_from_corrections(spark, data_dir):
+    """Trained on four of five corrections, the model names the city of most of the others, also of those
+    whose text it never saw."""
+    corrections = read_table(spark, f"{data_dir}/sf0.1", "city_corrections")
+    model = city_model(corrections.filter("correction_id % 5 > 0")).cache()
+    held_out = corrections.filter("correction_id % 5 = 0").withColumn("city", F.col("entered"))
+    got = resolve_city_spellings(held_out, model, aliases={})
+    known = corrections.filter("correction_id % 5 > 0").select(spelling_key(F.col("entered")).alias("key"), F.lit(True).alias("known")).distinct()
+    right = F.avg(F.col("canonical").eqNullSafe(F.col("corrected")).cast("int")).alias("right")
+    shares = {r.known: r.right for r in held_out.withColumn("key", spelling_key(F.col("city"))).join(got, "key")
+              .join(known, "key", "left").groupBy("known").agg(right).collect()}
+    assert shares[True] > 0.97
+    assert shares[None] > 0.9
+
+
+def test_city_model_needs_evidence(spark):
+    # Made-up corrections: a village known by one correction only, and one text that names no city.
+    made = [("Ankra", "Ankara"), ("Tepeköy", "Konya"), ("yok", None), (None, "Bursa"), ("Ankra", "Ankara"), ("Ankra", "Bursa")]
+    model = city_model(spark.createDataFrame(made, "entered string, corrected string"))
+    cities = ["ankra ", "TEPEKÖY", "Yok", "Zzz", "", None, "Ankara"]
+    got = {r.key: (r.canonical, r.rows) for r in resolve_city_spellings(spark.createDataFrame([(c,) for c in cities], "city string"), model).collect()}
+    assert got == {"ANKRA": ("Ankara", 1), "TEPEKÖY": ("Konya", 1), "YOK": (None, 1), "ZZZ": (None, 1)}
+    nothing = city_model(spark.createDataFrame([], "entered string, corrected string"))
+    assert resolve_city_spellings(spark.createDataFrame([("Van",)], "city string"), nothing).first().canonical is None
 
 
 def test_failure_risk_beats_the_overall_rate_on_later_attempts(spark):
