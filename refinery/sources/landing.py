@@ -10,10 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from refinery.operators.ids import assign_ids
 from refinery.operators.routing import max_id
@@ -55,45 +59,30 @@ def _landing_files(spark: SparkSession, batch_dir: str) -> list[str]:
     return sorted(names)
 
 
-def _footer_check(batches):
-    """Per landing file: whether its columns are exactly the six text fields, read from the
-    Parquet footer inside a task. ``ok`` is NULL when the task cannot open the path itself."""
-    import pandas as pd
-    import pyarrow.parquet as pq
-
-    expected = sorted(f.name for f in LANDING.fields)
-    for pdf in batches:
-        out = []
-        for path in pdf["path"]:
-            local = path[len("file:"):] if path.startswith("file:") else path
-            try:
-                schema = pq.read_schema(local)
-            except Exception:  # a store this process cannot reach directly
-                out.append((path, None, None))
-                continue
-            ok = (sorted(schema.names) == expected
-                  and all(str(t) in ("string", "large_string") for t in schema.types))
-            out.append((path, ok, ",".join(schema.names)))
-        yield pd.DataFrame(out, columns=["path", "ok", "names"])
-
-
 def _check_columns(spark: SparkSession, files: list[str]) -> None:
-    """Reject the batch if any file's columns differ from the six text fields. Footers are
-    read in parallel tasks; files a task cannot open are checked from the driver."""
-    expected = [f.name for f in LANDING.fields]
-    parts = max(1, min(len(files), spark.sparkContext.defaultParallelism))
-    checked = (spark.createDataFrame([(f,) for f in files], "path string")
-               .repartition(parts)
-               .mapInPandas(_footer_check, "path string, ok boolean, names string"))
-    bad = checked.filter(F.col("ok") == F.lit(False)).limit(1).collect()
-    if bad:
-        raise LandingRejected(f"{bad[0].path}: columns {bad[0].names} do not match {expected}")
-    for row in checked.filter(F.col("ok").isNull()).select("path").collect():
-        schema = spark.read.parquet(row.path).schema
-        names = [x.name for x in schema.fields]
-        if sorted(names) != sorted(expected) or any(
-                x.dataType.typeName() != "string" for x in schema.fields):
-            raise LandingRejected(f"{row.path}: columns {names} do not match {expected}")
+    """Reject the batch if any file's columns differ from the six text fields.
+
+    Spark merges the schemas of all files in parallel tasks, which shows any other column or type. A
+    column that a file lacks is read as a mark instead of NULL. The mark sorts after all text, so
+    files that have every column are skipped by their statistics. Files without rows may lack columns.
+    """
+    expected = sorted(RAW_TEXT_FIELDS)
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(*files).schema
+    except Exception as exc:
+        if "CANNOT_MERGE_SCHEMAS" not in str(exc):
+            raise
+        raise LandingRejected(f"the files' columns differ in type; expected text fields {expected}") from exc
+    if sorted(merged.names) != expected or any(not isinstance(f.dataType, T.StringType) for f in merged.fields):
+        raise LandingRejected(f"columns {merged.simpleString()} do not match text fields {expected}")
+    mark = f"\U0010FFFF{uuid.uuid4().hex}"
+    marked = T.StructType([T.StructField(name, T.StringType(), True, {"CURRENT_DEFAULT": f"'{mark}'", "EXISTS_DEFAULT": f"'{mark}'"})
+                           for name in expected])
+    absent = reduce(or_, [F.col(name) == mark for name in expected])
+    found = spark.read.schema(marked).parquet(*files).filter(absent).select("*", "_metadata.file_path").first()
+    if found:
+        lacking = [name for name in expected if found[name] == mark]
+        raise LandingRejected(f"{found.file_path}: lacks the columns {lacking}")
 
 
 def land_batch(spark: SparkSession, batch_dir: str, table: str, base: str | None = None,

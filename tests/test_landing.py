@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from refinery.sources.landing import LandingRejected, land_batch, read_raw
 from refinery.sources.schemas import LANDING
@@ -56,6 +57,17 @@ def test_files_with_other_columns_are_rejected(spark, scratch):
         land_batch(spark, f"{scratch}/in/typed", f"{scratch}/raw", now=NOW)
 
 
+def test_one_wrong_file_among_many_rejects_the_batch(spark, scratch):
+    whole = spark.createDataFrame(BATCH_1, LANDING)
+    for name, odd in {"lacking": whole.drop("city"), "other type": whole.withColumn("city", F.lit(5)),
+                      "more": whole.withColumn("note", F.lit("x"))}.items():
+        write_batch(spark, f"{scratch}/{name}", BATCH_2, files=3)
+        odd.coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        with pytest.raises(LandingRejected):
+            land_batch(spark, f"{scratch}/{name}", f"{scratch}/raw", now=NOW)
+    assert read_raw(spark, f"{scratch}/raw").count() == 0
+
+
 def test_rows_keep_file_order_across_files(spark, scratch):
     folder = f"{scratch}/in/many"
     for i in range(3):
