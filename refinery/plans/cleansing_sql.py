@@ -129,7 +129,8 @@ SELECT raw_id, email, coalesce(copies > 1, false) AS is_duplicate, copies FROM c
 QUARANTINED_ROWS_SQL = JUDGED_CTE + "SELECT * FROM rejects"
 
 REJECTS_PER_REASON_SQL = JUDGED_CTE + """
-SELECT reason, count(*) AS rejects FROM judged WHERE reason IS NOT NULL GROUP BY reason"""
+SELECT reason, count(*) AS rejects FROM judged WHERE reason IS NOT NULL GROUP BY reason
+ORDER BY rejects DESC, reason"""
 
 EMAIL_ISSUES_SQL = JUDGED_CTE + """
 SELECT count(*) AS email_issues FROM staged
@@ -316,7 +317,8 @@ SELECT (SELECT count(*) FROM customer_raw) AS raw_rows,
        (SELECT count(*) FROM rejects) AS reject_rows"""
 
 CUSTOMERS_PER_CITY_SQL = JUDGED_CTE + """
-SELECT city, count(*) AS customers FROM clean_after GROUP BY city"""
+SELECT city, count(*) AS customers FROM clean_after GROUP BY city
+ORDER BY customers DESC, city NULLS LAST"""
 
 BEFORE_AFTER_SQL = JUDGED_CTE + """
 SELECT 'raw' AS label, count(*) AS row_count FROM customer_raw

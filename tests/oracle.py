@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 
 import duckdb
 import pandas as pd
@@ -36,16 +37,23 @@ def _value(v):
 
 
 def rows_of(df: pd.DataFrame) -> list[tuple]:
-    out = [tuple("<NULL>" if x is None else str(x) for x in map(_value, rec))
-           for rec in df.itertuples(index=False)]
-    return sorted(out)
+    return [tuple("<NULL>" if x is None else str(x) for x in map(_value, rec))
+            for rec in df.itertuples(index=False)]
+
+
+TYPES = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DATE": "date", "TIMESTAMP": "timestamp_ntz",
+         "DOUBLE": "double", "BOOLEAN": "boolean", "HUGEINT": "bigint"}
 
 
 def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
+    """The same columns, types and rows; in the same order if the SQL ends by ordering them."""
     got = spark_df.toPandas()
-    exp = con.execute(sql).fetchdf()
-    assert list(got.columns) == list(exp.columns)
-    a, b = rows_of(got), rows_of(exp)
+    relation = con.sql(sql)
+    assert list(got.columns) == relation.columns
+    assert [kind for _, kind in spark_df.dtypes] == [TYPES[str(kind)] for kind in relation.types]
+    a, b = rows_of(got), rows_of(relation.df())
+    if not re.search(r"ORDER BY [^()]*$", sql):
+        a, b = sorted(a), sorted(b)
     if a != b:
         only_a = sorted(set(a) - set(b))[:5]
         only_b = sorted(set(b) - set(a))[:5]

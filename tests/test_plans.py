@@ -58,9 +58,9 @@ def test_results_do_not_depend_on_partitioning(spark, root, query):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
-        few = rows_of(query(spark, root).toPandas())
+        few = sorted(rows_of(query(spark, root).toPandas()))
         spark.conf.set("spark.sql.shuffle.partitions", "17")
-        many = rows_of(query(spark, root).toPandas())
+        many = sorted(rows_of(query(spark, root).toPandas()))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
