@@ -6,6 +6,7 @@ a folder of part files).
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkAttributeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,17 +28,23 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def ensure_parallelism(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when it arrives in fewer splits than the cluster
-    has cores (a small file, or one written as a single row group), so CPU-heavy projections
-    do not run in one task. A large input already has more splits and is left untouched, so
-    no shuffle is added where the scan itself is parallel."""
+#: Inputs above this size are never shuffled just to be spread.
+SPREAD_BYTES = 1 << 30
+
+
+def ensure_parallelism(df: DataFrame, most: int = SPREAD_BYTES) -> DataFrame:
+    """Spread a small batch input over all cores when it arrives in fewer splits than there are (a small
+    file, or one written as a single row group), so CPU-heavy projections do not run in one task.
+    Inputs of over ``most`` bytes are left as they are: their scan is parallel by itself, and the
+    extra shuffle stays small on a cluster of any size."""
     if df.isStreaming:
         return df
     try:
+        if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > most:
+            return df
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
-    except Exception:  # a remote session exposes no RDD view; leave the input as it is
+    except PySparkAttributeError:  # a remote session exposes neither; leave the input as it is
         return df
     return df.repartition(cores) if splits < cores else df
 

@@ -29,22 +29,52 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def segments_before(spark: SparkSession, table: str, batch_id: int) -> list[str]:
-    """Committed segments written by earlier batches (segments are named by batch id)."""
-    return [segment_path(table, n) for n in committed_segments(spark, table)
-            if n.isdigit() and int(n) < batch_id]
-
-
-def read_segments_before(spark: SparkSession, table: str, batch_id: int,
-                         schema: T.StructType, base: str | None = None) -> DataFrame:
-    paths = ([base] if base else []) + segments_before(spark, table, batch_id)
-    return read_paths(spark, paths, schema)
+# Change segments are folded into one compaction, and appended segments merged, every this many batches.
+COMPACT_EVERY = 100
 
 
 def batch_segment(table: str, batch_id: int) -> str:
     return segment_path(table, f"{batch_id:012d}")
 
 
+def _appended_paths(spark: SparkSession, table: str, first: int, end: int | None) -> list[str]:
+    """The fewest committed folders that hold what the batches from ``first`` up to ``end`` (exclusive)
+    appended: merged ones where they fit, and segments of single batches."""
+    folders = []
+    for name in fs.list_dirs(spark, table):
+        kind, _, batches = name.partition("=")
+        if kind in ("m", "s") and batches.replace("-", "").isdigit():
+            low, high = int(batches.split("-")[0]), int(batches.split("-")[-1])
+            if low >= first and (end is None or high < end):
+                folders.append((low, -high, f"{table.rstrip('/')}/{name}"))
+    paths, done = [], -1
+    for low, high, path in sorted(folders):
+        if low > done and fs.is_committed(spark, path):
+            paths.append(path)
+            done = -high
+    return paths
+
+
+def append_rows(spark: SparkSession, table: str, rows: DataFrame, batch_id: int,
+                merge_every: int = COMPACT_EVERY) -> None:
+    """Append a batch's rows as its segment; replaying the batch rewrites it. Every ``merge_every`` batches
+    the last segments are merged into one folder, as many such folders into a larger one, and so on:
+    each row is copied a few times at most, and readers open few folders after any number of
+    batches. Nothing is deleted."""
+    write_whole(rows, batch_segment(table, batch_id))
+    span, end = merge_every, batch_id + 1
+    while end % span == 0:
+        merged = f"{table.rstrip('/')}/m={end - span:012d}-{batch_id:012d}"
+        if not fs.is_committed(spark, merged):
+            write_whole(read_paths(spark, _appended_paths(spark, table, end - span, end), rows.schema), merged)
+        span *= merge_every
+
+
+def read_appended(spark: SparkSession, table: str, schema: T.StructType, base: str | None = None,
+                  before: int | None = None) -> DataFrame:
+    """What all batches, or those before ``before``, appended, and the rows of ``base``."""
+    return read_paths(spark, ([base] if base else []) + _appended_paths(spark, table, 0, before), schema)
+
 
 _BATCH = "__batch"
 
@@ -56,26 +86,17 @@ def append_changes(spark: SparkSession, table: str, changes: DataFrame, batch_id
                 batch_segment(table, batch_id))
 
 
-def _compactions(spark: SparkSession, table: str) -> list[int]:
-    out = []
-    for name in fs.list_dirs(spark, table):
-        if name.startswith("c=") and fs.is_committed(spark, f"{table.rstrip('/')}/{name}"):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def _change_paths(spark: SparkSession, table: str, before: int | None) -> list[str]:
     """The newest compaction below ``before`` (if any) and the change segments after it."""
-    limit = before if before is not None else None
-    done = [c for c in _compactions(spark, table) if limit is None or c < limit]
-    start = done[-1] if done else None
-    paths = [f"{table.rstrip('/')}/c={start:012d}"] if start is not None else []
-    for n in committed_segments(spark, table):
-        if not n.isdigit():
-            continue
-        b = int(n)
-        if (start is None or b > start) and (limit is None or b < limit):
-            paths.append(segment_path(table, n))
+    paths = []
+    folders = [(int(name[2:]), name) for name in fs.list_dirs(spark, table) if name[:2] in ("c=", "s=") and name[2:].isdigit()]
+    newest_first = sorted(folders, key=lambda x: (-x[0], x[1]))
+    for batch, name in newest_first:
+        path = f"{table.rstrip('/')}/{name}"
+        if (before is None or batch < before) and fs.is_committed(spark, path):
+            paths.append(path)
+            if name.startswith("c="):
+                break
     return paths
 
 
@@ -117,10 +138,6 @@ def compact_changes(spark: SparkSession, table: str, keys: Sequence[str],
     return upto
 
 
-# Change segments are folded into one compaction every this many batches.
-COMPACT_EVERY = 100
-
-
 def publish_changes(spark: SparkSession, table: str, changes: DataFrame, batch_id: int,
                     keys: Sequence[str], schema: T.StructType,
                     compact_every: int | None = COMPACT_EVERY) -> None:

@@ -15,10 +15,10 @@ from refinery.operators.skew import HOT_KEY_MIN_ROWS
 from refinery.operators.staging import STAGING_COLUMNS, build_staging
 from refinery.operators.validate import email_counts, reason_column, with_copies
 from refinery.profiles import CUSTOMER_PROFILE, CleansingProfile
-from refinery.sources.layers import read_paths, read_segments, write_whole
+from refinery.sources.layers import read_paths
 from refinery.sources.schemas import CLEAN, RAW
-from refinery.streaming.common import (append_changes, batch_segment, file_stream,
-                                       publish_changes, read_current, read_segments_before)
+from refinery.streaming.common import (COMPACT_EVERY, append_rows, batch_segment, file_stream,
+                                       publish_changes, read_appended, read_current)
 
 EMAIL_COUNTS = T.StructType([T.StructField("email", T.StringType()),
                              T.StructField("occurrences", T.LongType())])
@@ -73,13 +73,14 @@ def incremental_load_stream(spark: SparkSession, raw: str, clean: str, counts: s
                             now: dt.datetime | None = None,
                             profile: CleansingProfile = CUSTOMER_PROFILE,
                             max_files_per_trigger: int | None = None,
-                            once: bool = True) -> StreamingQuery:
+                            once: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Load valid customers as raw rows arrive, each exactly once.
 
     A row is loaded when its own fields pass every rule, its e-mail has been seen exactly once
     so far (earlier batches plus this one), and no clean customer has the e-mail. A later copy
     does not unload it, as in the batch job. Each batch reads the e-mail counts and clean
-    segments of earlier batches only and writes its own, so replaying a batch is idempotent.
+    segments of earlier batches only and writes its own, so replaying a batch is idempotent. Both are
+    compacted every ``compact_every`` batches.
     """
     source = file_stream(spark, raw, RAW, max_files_per_trigger)
 
@@ -93,12 +94,11 @@ def incremental_load_stream(spark: SparkSession, raw: str, clean: str, counts: s
                     .join(here.select("email"), "email", "left_semi"))
             totals = (here.unionByName(seen).groupBy("email")
                       .agg(F.sum("occurrences").cast("long").alias("occurrences")))
-            append_changes(spark, counts, totals, batch_id)
+            publish_changes(spark, counts, totals, batch_id, ["email"], EMAIL_COUNTS, compact_every)
             totals = read_paths(spark, [batch_segment(counts, batch_id)], EMAIL_COUNTS)
             judged = with_copies(staged, totals).withColumn("reason", reason_column(profile))
-            earlier = read_segments_before(spark, clean, batch_id, CLEAN, clean_base)
-            write_whole(new_customers(judged, earlier, load_time),
-                        batch_segment(clean, batch_id))
+            earlier = read_appended(spark, clean, CLEAN, clean_base, before=batch_id)
+            append_rows(spark, clean, new_customers(judged, earlier, load_time), batch_id, compact_every)
         finally:
             batch.unpersist()
 
@@ -109,4 +109,4 @@ def incremental_load_stream(spark: SparkSession, raw: str, clean: str, counts: s
 
 def read_clean_layer(spark: SparkSession, clean: str, clean_base: str | None = None
                      ) -> DataFrame:
-    return read_segments(spark, clean, CLEAN, base=clean_base)
+    return read_appended(spark, clean, CLEAN, clean_base)

@@ -16,10 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from refinery.functions.times import as_utc_instant, instant_as_utc_wall_clock
 from refinery.operators.routing import max_id
 from refinery.operators.runstates import fold_run_states, new_alerts
-from refinery.sources.layers import read_segments, write_whole
 from refinery.sources.schemas import ALERT_COLUMNS, BACKUP_ALERT, BACKUP_LOG, RUN_EVENTS
-from refinery.streaming.common import (COMPACT_EVERY, batch_segment, file_stream,
-                                       publish_changes, read_current, read_segments_before)
+from refinery.streaming.common import (COMPACT_EVERY, append_rows, file_stream, publish_changes,
+                                       read_appended, read_current)
 
 FAILED_ATTEMPTS = T.StructType([
     T.StructField("dataset", T.StringType()),
@@ -72,15 +71,15 @@ def alert_stream(spark: SparkSession, events: str, alerts: str, checkpoint: str,
                .select("log_id", F.col("e.dataset").alias("dataset"),
                        F.col("e.kind").alias("kind"), F.lit("FAILED").alias("status"),
                        F.col("e.message").alias("message"), F.col("e.ts").alias("finished_at")))
-        earlier = read_segments_before(spark, alerts, batch_id, BACKUP_ALERT, base_alerts)
+        earlier = read_appended(spark, alerts, BACKUP_ALERT, base_alerts, before=batch_id)
         fresh = new_alerts(one, earlier, max_id(earlier, "alert_id"))
-        write_whole(fresh.select(*ALERT_COLUMNS), batch_segment(alerts, batch_id))
+        append_rows(spark, alerts, fresh.select(*ALERT_COLUMNS), batch_id)
 
     return _start(failures, checkpoint, publish, "append", once)
 
 
 def read_alerts(spark: SparkSession, alerts: str, base_alerts: str | None = None) -> DataFrame:
-    return read_segments(spark, alerts, BACKUP_ALERT, base=base_alerts)
+    return read_appended(spark, alerts, BACKUP_ALERT, base_alerts)
 
 
 def failure_window_stream(spark: SparkSession, events: str, target: str, checkpoint: str,

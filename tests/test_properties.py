@@ -198,6 +198,7 @@ def test_parallelism_guard_spreads_only_small_inputs(spark, scratch):
     assert ensure_parallelism(one).rdd.getNumPartitions() == cores
     many = spark.range(100).repartition(cores * 2)
     assert ensure_parallelism(many) is many
+    assert ensure_parallelism(one, most=1) is one
 
 
 def test_append_check_counts_clashes_with_existing_rows(spark):

@@ -12,6 +12,7 @@ from refinery.plans.etl import EtlStore, read_clean, run_etl
 from refinery.sources.tables import read_table, table_path
 from refinery.streaming.customers import (current_staging, incremental_load_stream,
                                           read_clean_layer, staging_streams)
+from refinery.streaming.common import append_rows, read_appended
 from refinery.streaming.run_states import (alert_stream, current_states,
                                            failure_window_stream, failure_windows,
                                            read_alerts, run_state_stream)
@@ -107,7 +108,7 @@ def test_incremental_load_many_batches_loads_each_email_once(spark, root, scratc
     base = table_path(root, "customer_clean")
     incremental_load_stream(spark, landing, f"{scratch}/clean", f"{scratch}/counts",
                             f"{scratch}/ck", clean_base=base,
-                            max_files_per_trigger=1).awaitTermination()
+                            max_files_per_trigger=1, compact_every=2).awaitTermination()
     clean = read_clean_layer(spark, f"{scratch}/clean", base)
     assert clean.select("email").distinct().count() == clean.count()
     assert clean.select("customer_id").distinct().count() == clean.count()
@@ -136,6 +137,18 @@ def test_incremental_load_restart_continues_without_repeats(spark, root, scratch
     assert loaded.select("source_raw_id").distinct().count() == loaded.count()
 
 
+def test_appended_batches_are_read_from_few_folders(spark, scratch):
+    table = f"{scratch}/rows"
+    one = lambda i: spark.createDataFrame([(i,)], "n long")
+    for i in range(29):
+        append_rows(spark, table, one(i), i, merge_every=3)
+    append_rows(spark, table, one(26), 26, merge_every=3)  # the batch is replayed
+    for before in (None, 27, 26, 10, 0):
+        rows = read_appended(spark, table, one(0).schema, before=before)
+        assert sorted(r.n for r in rows.collect()) == list(range(29 if before is None else before))
+    assert len({f.rsplit("/", 2)[1] for f in read_appended(spark, table, one(0).schema).inputFiles()}) == 3
+
+
 def test_compacted_changes_read_the_same(spark, scratch):
     from pyspark.sql import types as T
 
