@@ -130,6 +130,14 @@ def current_run(spark: SparkSession, store: EtlStore) -> int | None:
     return runs[-1] if runs else None
 
 
+def superseded_versions(spark: SparkSession, store: EtlStore) -> list[str]:
+    """Folders of staging and reject versions older than the newest finished run's. No reader needs them,
+    so their owner may delete them; runs themselves never do. Versions of stopped runs count too."""
+    current = current_run(spark, store)
+    return [f"{layer}/{name}" for layer in (store.staging, store.reject) for name in fs.list_dirs(spark, layer)
+            if current is not None and name.startswith("v=") and int(name[2:]) < current]
+
+
 def read_staging(spark: SparkSession, store: EtlStore, run: int | None = None) -> DataFrame:
     run = current_run(spark, store) if run is None else run
     return read_version(spark, store.staging, run, STAGING_STORED).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from refinery.functions.rules import REASONS
 from refinery.operators import reports
 from refinery.plans.etl import (EtlStore, RunStopped, STEPS, read_clean, read_log, read_reject,
-                                read_staging, run_etl, run_outcomes)
+                                read_staging, run_etl, run_outcomes, superseded_versions)
 from refinery.sources.schemas import RAW
 
 NOW = dt.datetime(2024, 2, 1)
@@ -139,3 +139,19 @@ def test_loaded_row_that_gains_a_copy_stays_and_is_rejected(spark, store, scratc
     assert read_clean(spark, store).count() == 2
     rejected = {r.raw_id: r.reason for r in read_reject(spark, store).collect()}
     assert rejected[21] == rejected[40] == "email_duplicate"
+
+
+def test_only_versions_before_the_newest_finished_run_are_superseded(spark, store):
+    assert superseded_versions(spark, store) == []
+    first = run_etl(spark, store, now=NOW)
+    assert superseded_versions(spark, store) == []
+
+    def stop(name):
+        if name == "load_staging":
+            raise RunStopped
+    with pytest.raises(RunStopped):
+        run_etl(spark, store, now=NOW, on_step=stop)
+    assert superseded_versions(spark, store) == []
+    run_etl(spark, store, now=NOW)
+    old = superseded_versions(spark, store)
+    assert len(old) == 3 and f"{store.reject}/v={first.run_id:012d}" in old
