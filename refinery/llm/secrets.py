@@ -9,11 +9,12 @@ a header that names its signature's algorithm.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,10 +31,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 #: A JSON object in base64 starts so; header and content are followed by the signature.
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(e[w-z0-9_-][A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
-#: The starts of an encoded sequence and of an OpenSSH private key, in base64 and in hex.
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M[A-P]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/_-]{30,}")
+#: The starts of an encoded sequence and of an OpenSSH private key, in base64 and in hex. In quoted text, as in
+#: JSON, line breaks are written as a backslash and a letter, and a slash may follow a backslash.
+BASE64_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nr]))(?:M[A-P]|b3BlbnNzaC1rZXktdjEA)(?:[A-Za-z0-9+/_-]|\\+/){30,}+")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:30|6f70656e7373682d6b65792d763100)[0-9A-Fa-f]{60,}")
-BASE64_TEXT = re.compile(r"[A-Za-z0-9+/_-]+(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: What may part the letters of one encoded text: line breaks with any indentation, and a slash's backslash.
+BETWEEN = r"(?:(?:[ \t]*+(?:[\r\n]|\\++[nr]))++[ \t]*+|\\++(?=/))"
+BASE64_TEXT = re.compile(rf"[A-Za-z0-9+/_-]++(?:{BETWEEN}[A-Za-z0-9+/_-]++)*+")
+BASE64_PART = re.compile(rf"{BETWEEN}?([A-Za-z0-9+/_-]++)")
+PADDING = re.compile("={0,2}")
 OPENSSH = b"openssh-key-v1\0"
 
 
@@ -41,6 +47,25 @@ def _decoded(text: str) -> bytes:
     return base64.b64decode(text + "=" * (-len(text) % 4), altchars=b"-_" if re.search("[-_]", text) else None)
 
 
+class _Bytes:
+    """The bytes that base64 ``letters`` stand for from ``begin`` on. Only those asked for are decoded, so
+    a look at the lengths inside costs the same however long the text is."""
+
+    def __init__(self, letters: str, begin: int):
+        self.letters, self.begin = letters, begin
+
+    def __len__(self) -> int:
+        return (len(self.letters) - self.begin) * 3 // 4
+
+    def __getitem__(self, part: int | slice) -> int | bytes:
+        if isinstance(part, int):
+            return self[part:part + 1][0]
+        start, stop, _ = part.indices(len(self))
+        first = start // 3
+        letters = self.letters[self.begin + 4 * first:self.begin - (-stop // 3) * 4]
+        return _decoded(letters[:len(letters) - (len(letters) % 4 == 1)])[start - 3 * first:max(stop - 3 * first, 0)]
+
+
 def _is_object(text: str, name: str = "") -> bool:
     try:
         found = json.loads(_decoded(text))
@@ -49,7 +74,7 @@ def _is_object(text: str, name: str = "") -> bool:
     return isinstance(found, dict) and (not name or isinstance(found.get(name), str))
 
 
-def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
+def _element(data: bytes | _Bytes, at: int) -> tuple[int, int, int] | None:
     """Tag, start and end of the content of the encoded element at ``at``."""
     if at + 2 > len(data):
         return None
@@ -59,7 +84,7 @@ def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
     return data[at], begin, begin + size
 
 
-def _sequence_end(data: bytes) -> int | None:
+def _sequence_end(data: bytes | _Bytes) -> int | None:
     """Where a private key's sequence at the start of ``data`` ends: a version number, then two or
     more elements, all of which fill it exactly."""
     outer = _element(data, 0)
@@ -77,7 +102,7 @@ def _sequence_end(data: bytes) -> int | None:
     return at if len(tags) > 2 and set(tags) & {0x02, 0x04} and (0x04 in tags or len(tags) > 8) else None
 
 
-def _openssh_end(data: bytes) -> int | None:
+def _openssh_end(data: bytes | _Bytes) -> int | None:
     """Where an OpenSSH private key ends: three strings, a count of keys, then as many public keys
     and the private part, each led by its length."""
     at = len(OPENSSH)
@@ -96,28 +121,24 @@ def _openssh_end(data: bytes) -> int | None:
     return at if 0 < keys <= 16 and at <= len(data) else None
 
 
-def _key_end(data: bytes) -> int | None:
-    return _openssh_end(data) if data.startswith(OPENSSH) else _sequence_end(data)
+def _key_end(data: bytes | _Bytes) -> int | None:
+    return _openssh_end(data) if data[:len(OPENSSH)] == OPENSSH else _sequence_end(data)
 
 
 def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
-    done = 0
+    read = 0
     for match in BASE64_KEY.finditer(text):
-        if match.start() < done:
+        start = match.start()
+        if start < read:
             continue
-        whole = BASE64_TEXT.match(text, match.start())
-        done = whole.end()
-        letters = re.sub(r"[\r\n=]", "", whole[0])
-        letters = letters[:len(letters) - (len(letters) % 4 == 1)]
-        try:
-            end = _key_end(_decoded(letters))
-        except binascii.Error:
-            end = None
-        if end:
-            need = -(-end * 4 // 3)
-            places = re.finditer(r"[^\r\n]", whole[0])
-            last = next(m.end() for k, m in enumerate(places, 1) if k == need)
-            yield match.start(), match.start() + last + len(re.match("={0,2}", whole[0][last:])[0])
+        read = BASE64_TEXT.match(text, start).end()
+        parts = [m.span(1) for m in BASE64_PART.finditer(text, start, read)]
+        letters = "".join([text[a:b] for a, b in parts])
+        if size := _key_end(_Bytes(letters, 0)):
+            places = list(accumulate((b - a for a, b in parts), initial=0))
+            last = -(-size * 4 // 3)
+            part = bisect_left(places, last) - 1
+            yield start, PADDING.match(text, parts[part][0] + last - places[part]).end()
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:

@@ -51,6 +51,16 @@ def test_encoded_keys_need_their_structure():
         assert not [k for k, _ in kinds(f"a {text64(other)} b") if k == "key"]
 
 
+def test_keys_in_quoted_and_indented_text():
+    for key in (KEY, SSH):
+        lines = re.findall(".{1,64}", text64(key))
+        for gap in ("\\n", "\\r\\n", "\\\\n", "\n    ", "\r\n\t", " \n "):
+            assert kinds(gap.join(["-----BEGIN KEY-----", *lines, "-----END KEY-----"])) == [("key", gap.join(lines))]
+    slashes = encoded(0x30, NUMBER + encoded(0x30, encoded(6, b"\x2a\x86\x48")) + encoded(4, b"\xff" * 99))
+    quoted = json.dumps({"private": "BEGIN\n" + text64(slashes) + "\nEND"}).replace("/", "\\/")
+    assert kinds(quoted) == [("key", text64(slashes).replace("/", "\\/"))]
+
+
 def test_signed_tokens_need_their_header():
     assert kinds(f"see {SIGNED}, ok") == [("token", SIGNED)]
     assert kinds(".".join([url64({"typ": "none at all"}), url64({"sub": "x"}), "c2ln"])) == []
