@@ -126,19 +126,24 @@ def _key_end(data: bytes | _Bytes) -> int | None:
 
 
 def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
-    read = 0
+    """Every candidate outside the keys found before it is tried, as values on lines of their own read
+    like one text. Such a text is read once for all candidates in it."""
+    read = done = 0
     for match in BASE64_KEY.finditer(text):
         start = match.start()
-        if start < read:
+        if start < done:
             continue
-        read = BASE64_TEXT.match(text, start).end()
-        parts = [m.span(1) for m in BASE64_PART.finditer(text, start, read)]
-        letters = "".join([text[a:b] for a, b in parts])
-        if size := _key_end(_Bytes(letters, 0)):
+        if start >= read:
+            read = BASE64_TEXT.match(text, start).end()
+            parts = [m.span(1) for m in BASE64_PART.finditer(text, start, read)]
+            letters = "".join([text[a:b] for a, b in parts])
             places = list(accumulate((b - a for a, b in parts), initial=0))
-            last = -(-size * 4 // 3)
+        first = places[bisect_left(parts, (start,))]
+        if size := _key_end(_Bytes(letters, first)):
+            last = first - (-size * 4 // 3)
             part = bisect_left(places, last) - 1
-            yield start, PADDING.match(text, parts[part][0] + last - places[part]).end()
+            done = PADDING.match(text, parts[part][0] + last - places[part]).end()
+            yield start, done
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:

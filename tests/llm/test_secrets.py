@@ -61,6 +61,17 @@ def test_keys_in_quoted_and_indented_text():
     assert kinds(quoted) == [("key", text64(slashes).replace("/", "\\/"))]
 
 
+def test_keys_after_other_values():
+    whole = lambda size: encoded(0x30, NUMBER * 2 + encoded(4, bytes(range(size))))
+    one, two = (text64(whole(size)) for size in (101, 104))
+    public = text64(encoded(0x30, encoded(0x30, encoded(6, b"\x2a\x86\x48")) + encoded(3, bytes(range(100)))))
+    assert "=" not in one + two + public
+    for gap in ("\n", "\\n", "\n  "):
+        assert kinds(gap.join([public, one, two, public, one])) == [("key", one), ("key", two), ("key", one)]
+    many = "\n".join([public, one] * 20_000)
+    assert len(kinds(many)) == 20_000
+
+
 def test_signed_tokens_need_their_header():
     assert kinds(f"see {SIGNED}, ok") == [("token", SIGNED)]
     assert kinds(".".join([url64({"typ": "none at all"}), url64({"sub": "x"}), "c2ln"])) == []
