@@ -1,28 +1,46 @@
 """Document fingerprints that add up: the sum of wide vectors hashed from the paragraphs.
 
 A paragraph is a line, or a sentence of a longer line. Its vector has 120 places that are 0 or 1 by
-the bits of two hashes. A fingerprint holds the number of paragraphs and the vectors' sum, each
-place modulo 2**14, four places to a number. So the order of paragraphs doesn't matter, a text's
-fingerprint follows from those of its parts, and paragraphs can be put in or taken out without
-reading the rest. All is done with column functions.
+the bits of two hashes. A fingerprint holds the number of paragraphs and the vectors' sum, a whole
+number for each place. So the order of paragraphs doesn't matter, a text's fingerprint follows from
+those of its parts, and paragraphs can be put in or taken out without reading the rest. All is done
+with column functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Four places are summed at once inside a long, over as many paragraphs as surely fit their bits.
 PLACE_BITS = 15
 PLACES = 4
-#: The lowest bit of each place, and all bits of each place but its highest, which takes the carry.
+SUMMED = (1 << PLACE_BITS) - 1
+#: The lowest bit of each place.
 LOW = sum(1 << PLACE_BITS * k for k in range(PLACES))
-KEPT = LOW * ((1 << PLACE_BITS - 1) - 1)
 PARAGRAPH_END = r"\n+|(?<=[.!?]) +"
 
 
-def _numbers(paragraphs: Column, shift: int) -> Column:
-    return F.aggregate(paragraphs, F.lit(0).cast("long"),
-                       lambda total, h: (total + F.shiftright(h, shift).bitwiseAND(F.lit(LOW))).bitwiseAND(F.lit(KEPT)))
+def _total(numbers: Column, part: Callable[[Column], Column]) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, x: total + part(x))
+
+
+def _blocks(hashes: Column) -> Column:
+    """The hashes in arrays of at most ``SUMMED``; there is always one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(SUMMED))
+    return F.transform(starts, lambda start: F.slice(hashes, start, SUMMED))
+
+
+def _sums(blocks: Column, shift: int) -> Column:
+    return F.transform(blocks, lambda block: _total(block, lambda h: F.shiftright(h, shift).bitwiseAND(F.lit(LOW))))
+
+
+def _places(sums: Column) -> Column:
+    """The total of each place over all blocks; ``sums`` has an array of the blocks' sums for each shift."""
+    return F.flatten(F.transform(sums, lambda blocks: F.array(
+        *[_total(blocks, lambda x, k=k: F.shiftright(x, PLACE_BITS * k).bitwiseAND(F.lit(SUMMED))) for k in range(PLACES)])))
 
 
 def with_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
@@ -33,35 +51,28 @@ def with_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
         parts = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: p != "")
         hashed[f"{name} 1"] = F.transform(parts, lambda p: F.xxhash64(p))
     rows = rows.withColumns(hashed)
-    rows = rows.withColumns({f"{name} 2": F.transform(F.col(f"{name} 1"), lambda h: F.xxhash64(h)) for name in texts.values()})
-    made = {name: F.array(F.size(f"{name} 1").cast("long"), *[_numbers(F.col(f"{name} {k}"), s) for k in (1, 2) for s in range(PLACE_BITS)])
-            for name in texts.values()}
-    return rows.withColumns(made).drop(*[f"{name} {k}" for name in texts.values() for k in (1, 2)])
-
-
-def _combined(a: Column, b: Column, sign: int) -> Column:
-    carry = F.lit(LOW << PLACE_BITS - 1)
-    places = F.zip_with(F.slice(a, 2, 1000), F.slice(b, 2, 1000), lambda x, y: (
-        x + y if sign > 0 else x.bitwiseOR(carry) - y).bitwiseAND(F.lit(KEPT)))
-    return F.concat(F.array(a[0] + sign * b[0]), places)
+    names = texts.values()
+    rows = rows.withColumns({f"{name} 2": _blocks(F.col(f"{name} 1")) for name in names})
+    rows = rows.withColumns({f"{name} 3": F.transform(f"{name} 2", lambda block: F.transform(block, lambda h: F.xxhash64(h))) for name in names})
+    rows = rows.withColumns({f"{name} 4": F.array(*[_sums(F.col(f"{name} {k}"), s) for k in (2, 3) for s in range(PLACE_BITS)]) for name in names})
+    made = {name: F.concat(F.array(F.size(f"{name} 1").cast("long")), _places(F.col(f"{name} 4"))) for name in names}
+    return rows.withColumns(made).drop(*[f"{name} {k}" for name in names for k in (1, 2, 3, 4)])
 
 
 def added(a: Column, b: Column) -> Column:
     """The fingerprint of the paragraphs of ``a`` and ``b`` together."""
-    return _combined(a, b, 1)
+    return F.zip_with(a, b, lambda x, y: x + y)
 
 
 def removed(a: Column, b: Column) -> Column:
     """The fingerprint of ``a`` after the paragraphs of ``b`` were taken out."""
-    return _combined(a, b, -1)
+    return F.zip_with(a, b, lambda x, y: x - y)
 
 
 def _balances(fingerprint: Column) -> Column:
-    """Ones less zeros of each place. They are small beside the modulus, so it doesn't show."""
-    half = 1 << PLACE_BITS - 1
-    places = F.flatten(F.transform(F.slice(fingerprint, 2, 1000), lambda x: F.array(
-        *[F.shiftright(x, PLACE_BITS * k).bitwiseAND(F.lit(half - 1)) for k in range(PLACES)])))
-    return F.transform(places, lambda x: (F.pmod(2 * x - fingerprint[0] + half, F.lit(2 * half)) - half).cast("double"))
+    """Ones less zeros of each place."""
+    places = F.slice(fingerprint, 2, 2 * PLACES * PLACE_BITS)
+    return F.transform(places, lambda x: (2 * x - fingerprint[0]).cast("double"))
 
 
 def _product(a: Column, b: Column) -> Column:

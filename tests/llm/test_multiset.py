@@ -35,6 +35,15 @@ def test_likeness_follows_shared_paragraphs(spark):
         assert abs(sum(own) / len(own) - shared / 40) < 0.08
 
 
+def test_lines_repeated_very_often(spark):
+    rows = [("x\n" * 20_000, "x\n" * 15_000), ("x\n" * 70_000, "x\n" * 40_000), ("x\n" * 16_384, "y\n" * 16_384), ("x\n" * 32_768, "y\n" * 32_768)]
+    made = multiset.with_fingerprints(spark.createDataFrame(rows, "a string, b string"), {"a": "fa", "b": "fb"})
+    found = multiset.with_likeness(made, {"near": ("fa", "fb")}).select("fa", "fb", "near").collect()
+    assert [r.near > 0.999 for r in found] == [True, True, False, False]
+    assert not [r for r in found if r.fa == r.fb]
+    assert {x for x in found[1].fa} == {0, 70_000}
+
+
 def test_versions(spark):
     rows = [(1, "One. Two. Three. Four.", "One. Two. Three. New.", "Else."), (2, None, "", ""), (2, "a", "b", None)]
     got = multiset.version_likeness(spark.createDataFrame(rows, "doc_id long, text string, edited string, next string")).collect()
