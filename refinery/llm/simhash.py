@@ -162,9 +162,12 @@ def close_links(prints: DataFrame, distance: int = 4, compared: int = COMPARED)
                    .mapInArrow(partial(_meet, distance=distance, compared=compared), "a long, b long")
                    .distinct(), "simhash-links")
     crowded = found.filter(F.col("b").isNull()).select(F.col("a").alias("fingerprint"))
-    whole = _shared(crowded, [((1 << BITS) - 1, 0, _ball(list(range(BITS)), distance // 2))])
-    tops = whole.groupBy("value").agg(F.min("fingerprint").alias("b"), F.max("fingerprint").alias("last"))
-    stars = (whole.join(tops.filter(F.col("b") != F.col("last")), "value")
+    whole = _shared(crowded, [((1 << BITS) - 1, 0, _ball(list(range(BITS)), (distance + 1) // 2))])
+    # For an odd distance, two at the ball's edge may be too far apart, but one further inside is close to all.
+    inside = F.bit_count(F.col("value").bitwiseXOR(F.col("fingerprint"))) <= distance // 2
+    tops = whole.groupBy("value").agg(F.min(F.when(inside, F.col("fingerprint"))).alias("b"),
+                                      F.min("fingerprint").alias("first"), F.max("fingerprint").alias("last"))
+    stars = (whole.join(tops.filter(F.col("b").isNotNull() & (F.col("first") != F.col("last"))), "value")
              .select(F.col("fingerprint").alias("a"), "b").filter(F.col("a") != F.col("b")).distinct())
     return found.filter(F.col("b").isNotNull()).unionAll(stars)
 

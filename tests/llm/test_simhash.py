@@ -65,6 +65,12 @@ def test_links_connect_what_all_pairs_connect(spark, compared):
     assert found == names
 
 
+def test_crowded_links_at_an_odd_distance(spark):
+    one, two = 7 << 59, 7 << 50
+    table = spark.createDataFrame([(0,), (one,), (two,)], "fingerprint long")
+    assert {frozenset(link) for link in simhash.close_links(table, 3, compared=2).collect()} == {frozenset((0, one)), frozenset((0, two))}
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(5, "a b c d e", 1), (3, "a b c d e", 2), (None, "a b c d e", 3), (9, "quite other words stand in here", 4), (3, "a b c d e", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
