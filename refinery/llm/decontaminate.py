@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.fmindex import FmIndex
 from refinery.llm.words import Words, byte_set, slices
+from refinery.session import stored
 
 #: All ASCII but letters and digits.
 GAPS = byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
@@ -118,15 +119,17 @@ def _search_batches(batches: Iterable[pa.RecordBatch], sought: Phrases, last: bo
         yield pa.record_batch({k: v for k, v in columns.items() if v is not None})
 
 
-def _blocks(benchmark: DataFrame, most: int) -> Iterator[list[tuple]]:
+def _blocks(benchmark: DataFrame, most: int) -> Iterator[tuple[list[tuple], bool]]:
+    """Blocks of items, and whether each is the last. A block is emptied when the next one is asked for."""
     block, size = [], 0
     for item in benchmark.select("item_id", "text").dropna(subset=["text"]).toLocalIterator():
+        if size >= most:
+            yield block, False
+            block.clear()
+            size = 0
         block.append(tuple(item))
         size += len(item.text)
-        if size >= most:
-            yield block
-            block, size = [], 0
-    yield block
+    yield block, True
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -135,15 +138,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, b
     Words are runs of letters and digits, those outside ASCII included, with A-Z as a-z. A word is
     hit if it lies in any occurrence of a window. ``spans`` are the merged word ranges to remove
     (from 0, end exclusive), ``items`` the sorted ids of the items with an occurring window; an item
-    without id marks words only. NULL texts have no words, and equal ids are one item.
+    without id marks words only. NULL texts have no words, and equal ids are one item. What was found is
+    stored before the next block of a large benchmark is read, so only one is held at a time.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     rest = "n_words long, n_hit long, spans array<struct<start:long,end:long>>, items array<string>"
-    found, blocks = docs.select("doc_id", "text"), list(_blocks(benchmark, block_bytes))
-    for k, block in enumerate(blocks):
-        last = k == len(blocks) - 1
+    found = docs.select("doc_id", "text")
+    for block, last in _blocks(benchmark, block_bytes):
         found = found.mapInArrow(partial(_search_batches, sought=phrases(block, window), last=last),
                                  f"doc_id {kind}, {'' if last else 'text string, '}{rest}")
+        if not last:
+            found = stored(found, "benchmark-block")
     return found
 
 

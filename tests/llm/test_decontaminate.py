@@ -60,6 +60,14 @@ def test_documents_match_a_plain_search(spark, block):
     assert all(r.n_hit == sum(s.end - s.start for s in r.spans) for r in got)
 
 
+def test_one_block_is_held_at_a_time(spark):
+    docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one"), (2, "three"), (3, "four")], "item_id long, text string")
+    found = decontaminate.find_passages(docs, items, block_bytes=1)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert [(r.n_hit, r["items"]) for r in found.collect()] == [(2, ["1", "2"])]
+
+
 def test_empty_tables_and_removal(spark):
     passage = " ".join(f"p{i}" for i in range(20))
     docs = spark.createDataFrame([(1, passage), (2, passage + " other" * 400), (3, None), (None, passage)], "doc_id long, text string")
