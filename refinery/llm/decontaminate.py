@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm.fmindex import FmIndex
+from refinery.llm.rows import row_key
 from refinery.llm.words import Words, byte_set, slices
 from refinery.session import stored
 
@@ -160,8 +161,9 @@ def is_contaminated(share: int = 20):
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents of which benchmark passages are a twentieth or more. Rows
     without ``doc_id`` stay."""
-    bad = find_passages(docs, benchmark).filter(is_contaminated()).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    found = find_passages(docs.select(row_key().alias("doc_id"), "text"), benchmark)
+    bad = found.filter(is_contaminated()).select(F.col("doc_id").alias("row key")).distinct()
+    return docs.join(bad, row_key() == bad["row key"], "left_anti").select(*docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

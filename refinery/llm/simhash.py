@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.llm.rows import row_key
 from refinery.llm.words import Words, slices
 from refinery.operators.components import connected_components
 from refinery.session import stored
@@ -195,11 +196,17 @@ def hex_digits(fingerprint: Column) -> Column:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, seed: int = 42) -> DataFrame:
-    """``docs`` with one document of each component: that with the smallest ``doc_id``. Rows that
-    repeat a ``doc_id`` are one document; rows without one stay."""
-    others = (near_duplicates(docs, shingle, distance, seed)
-              .filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each component: one with the smallest ``doc_id``. Rows without ``doc_id`` stay."""
+    rows = near_duplicates(docs.select(row_key().alias("doc_id"), "text"), shingle, distance, seed)
+    first = F.col("doc_id") == F.col("component_id")
+    listed = stored(rows.filter(F.col("doc_id").isNotNull()).groupBy("doc_id", "component_id").count()
+                    .filter(~first | (F.col("count") > 1)).select(F.col("doc_id").alias("row key"), first.alias("first")), "simhash-rows")
+    kept = docs.join(listed, row_key() == listed["row key"], "left_anti").select(*docs.columns)
+    repeated = listed.filter("first").select("row key")
+    if repeated.isEmpty():
+        return kept
+    again = docs.withColumn("row key", row_key()).join(repeated, "row key", "left_semi").dropDuplicates(["row key"])
+    return kept.unionAll(again.select(*docs.columns))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -76,5 +76,12 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id or 0, r.component_id) for r in kept.collect()) == [(0, 3), (3, 2), (3, 5), (9, 4)]
+    found = sorted((r.doc_id or 0, r.component_id) for r in kept.collect())
+    assert found in ([(0, 3), (3, 2), (9, 4)], [(0, 3), (3, 5), (9, 4)])
     assert simhash.drop_near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_other_texts_with_the_same_id_stay(spark):
+    rows = [(1, "a b c d e"), (7, "a b c d e"), (7, "quite other words stand in here")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
