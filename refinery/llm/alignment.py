@@ -34,6 +34,8 @@ from refinery.session import stored
 SPACE = 0x20
 MARK = "▁"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Bytes of documents that are aligned together. Fewer take less memory, more have fewer new pieces.
+SLICE_BYTES = 3 << 20
 #: Bytes of text that are tokenised at once.
 JOINED = 1 << 16
 #: Last two bytes of white space outside ASCII, which can lie in one token with the space after it.
@@ -216,7 +218,7 @@ def _sorted_pairs(aligned: Aligned, doc: np.ndarray, codes: np.ndarray, same: np
 
 def _slice_batches(batches: Iterable[pa.RecordBatch], byte_level: str, pieces: bytes) -> Iterator[pa.RecordBatch]:
     tokenizers = _tokenizers(byte_level, pieces)
-    for number, batch in enumerate(slices(batches)):
+    for number, batch in enumerate(slices(batches, most=SLICE_BYTES)):
         aligned = Aligned(batch.column("text"), tokenizers)
         doc = np.repeat(np.arange(batch.num_rows), np.diff(aligned.first))
         whole = np.bincount(doc, ~aligned.usable[aligned.codes], batch.num_rows) == 0
