@@ -11,7 +11,7 @@ from refinery.operators.validate import email_counts, reason_column
 from refinery.profiles import CUSTOMER_PROFILE, CleansingProfile
 
 
-def _given(profile: CleansingProfile) -> dict[str, Column]:
+def given_fields(profile: CleansingProfile) -> dict[str, Column]:
     """When a submission says something about a field, rather than leaving it unknown."""
     return {"last_name": F.col("last_name") != profile.unknown_last_name,
             "birth_date": F.col("birth_date") != F.lit(profile.blank_date),
@@ -26,7 +26,7 @@ def merged_duplicates(judged: DataFrame, clean: DataFrame,
 
     Every value is an aggregate of fixed size, so an address with very many copies is no burden, and
     the clean layer is looked up once per e-mail."""
-    given = _given(profile)
+    given = given_fields(profile)
 
     def latest(field: str) -> Column:
         return F.max_by(field, F.when(given[field], F.col("raw_id")))
@@ -51,7 +51,7 @@ def updated_customers(staging: DataFrame, clean: DataFrame,
                       profile: CleansingProfile = CUSTOMER_PROFILE) -> DataFrame:
     """The clean layer with each customer's latest valid submission taken over, if it is newer than the
     one they came from; ``updated`` tells which changed. What a submission leaves unknown stays."""
-    given = _given(profile)
+    given = given_fields(profile)
     fields = ["first_name", "last_name", "phone", "birth_date", "city"]
     valid = (staging.withColumn("copies", F.lit(None).cast("long"))
              .filter(reason_column(profile).isNull() & fits_widths()))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.times import wall_clock
+from refinery.operators.history import customer_periods
 from refinery.operators.ids import assign_ids
 from refinery.operators.routing import max_id
 from refinery.operators.staging import build_staging
@@ -80,3 +81,17 @@ def erase_deleted_customers(spark: SparkSession, root: str) -> DataFrame:
     return erase_customers(ensure_parallelism(read_table(spark, root, "customer_raw")),
                            read_table(spark, root, "customer_clean"), read_table(spark, root, "clean_at_full"),
                            new_workspace(spark, "erase"))
+
+
+def keep_history(staging: DataFrame, clean: DataFrame, path: str) -> DataFrame:
+    """Writes every customer's details over time as the table ``path`` and returns it. It follows from the records alone,
+    so a rerun writes the same rows again."""
+    write_whole(customer_periods(staging, clean), path)
+    return staging.sparkSession.read.parquet(path)
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each clean customer's details were at any time."""
+    raw = ensure_parallelism(read_table(spark, root, "customer_raw"))
+    return keep_history(build_staging(raw, keep=["ingested_at"]), read_table(spark, root, "customer_clean"),
+                        version_path(f"{new_workspace(spark, 'history')}/customer_history", 1))

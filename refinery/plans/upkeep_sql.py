@@ -43,3 +43,27 @@ SELECT 'customer_raw', raw_id FROM staged
 WHERE coalesce(email IN (SELECT email FROM gone), false)
    OR (raw_id IN (SELECT source_raw_id FROM gone)
        AND NOT coalesce(email IN (SELECT email FROM customer_clean), false))"""
+
+CUSTOMER_PERIODS_SQL = JUDGED_CTE + f"""
+, valid AS (
+  SELECT * FROM judged WHERE (reason IS NULL OR reason = 'email_duplicate') AND {_FITS} AND ingested_at IS NOT NULL
+), sent AS (
+  SELECT c.customer_id, j.ingested_at AS valid_from, j.first_name, j.last_name, j.phone, j.birth_date, j.city
+  FROM valid j JOIN customer_clean c ON c.email = j.email
+  QUALIFY row_number() OVER (PARTITION BY c.customer_id, j.ingested_at ORDER BY j.raw_id DESC) = 1
+), held AS (
+  SELECT customer_id, valid_from, first_name,
+    coalesce(last_value(nullif(last_name, 'Bilinmiyor') IGNORE NULLS) OVER w, 'Bilinmiyor') AS last_name, phone,
+    coalesce(last_value(nullif(birth_date, DATE '1900-01-01') IGNORE NULLS) OVER w, DATE '1900-01-01') AS birth_date,
+    coalesce(last_value(nullif(city, '') IGNORE NULLS) OVER w, first_value(city) OVER w) AS city
+  FROM sent WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from ROWS UNBOUNDED PRECEDING)
+), changed AS (
+  SELECT * FROM held WINDOW o AS (PARTITION BY customer_id ORDER BY valid_from)
+  QUALIFY row_number() OVER o = 1 OR first_name <> lag(first_name) OVER o OR last_name <> lag(last_name) OVER o
+    OR phone <> lag(phone) OVER o OR birth_date <> lag(birth_date) OVER o OR city IS DISTINCT FROM lag(city) OVER o
+)
+SELECT customer_id, valid_from, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
+       first_name, last_name, phone, birth_date, city FROM changed
+UNION ALL
+SELECT customer_id, inserted_at, NULL, first_name, last_name, phone, birth_date, city FROM customer_clean
+WHERE customer_id NOT IN (SELECT customer_id FROM sent)"""

@@ -92,6 +92,7 @@ CASES = [
     (upkeep.merge_duplicate_customers, us.MERGED_DUPLICATES_SQL),
     (upkeep.update_clean_customers, us.UPDATED_CUSTOMERS_SQL),
     (upkeep.erase_deleted_customers, us.ERASED_RECORDS_SQL),
+    (upkeep.customer_history, us.CUSTOMER_PERIODS_SQL),
 ]
 
 @pytest.fixture(scope="module")
