@@ -15,6 +15,7 @@ from refinery.operators.skew import hot_keys, salted_join
 from refinery.operators.upkeep import given_fields
 from refinery.operators.validate import email_counts, reason_column
 from refinery.profiles import CUSTOMER_PROFILE, CleansingProfile
+from refinery.session import stored
 
 FIELDS = ["first_name", "last_name", "phone", "birth_date", "city"]
 
@@ -22,8 +23,9 @@ FIELDS = ["first_name", "last_name", "phone", "birth_date", "city"]
 def customer_submissions(staging: DataFrame, clean: DataFrame, profile: CleansingProfile = CUSTOMER_PROFILE) -> DataFrame:
     """The valid submissions under each clean customer's e-mail, one for each moment: that with the largest
     ``raw_id``. ``staging`` also holds ``ingested_at``; submissions without it are left out."""
-    valid = (staging.withColumn("copies", F.lit(None).cast("long"))
-             .filter(reason_column(profile).isNull() & fits_widths() & F.col("ingested_at").isNotNull()))
+    valid = stored(staging.withColumn("copies", F.lit(None).cast("long"))
+                   .filter(reason_column(profile).isNull() & fits_widths() & F.col("ingested_at").isNotNull())
+                   .select("raw_id", "email", "ingested_at", *FIELDS), "valid")
     hot = hot_keys(email_counts(valid), "email", "occurrences")
     owned = salted_join(valid, clean.select("email", "customer_id"), "email", spread=["raw_id"], how="inner", hot=hot)
     latest = owned.groupBy("customer_id", "ingested_at").agg(F.max_by(F.struct(*FIELDS), "raw_id").alias("x"))
@@ -64,7 +66,8 @@ def detail_periods(submissions: DataFrame, profile: CleansingProfile = CUSTOMER_
 def customer_periods(staging: DataFrame, clean: DataFrame, profile: CleansingProfile = CUSTOMER_PROFILE) -> DataFrame:
     """:func:`detail_periods` of all clean customers. One without a valid submission has the clean layer's details
     since ``inserted_at``."""
-    periods = detail_periods(customer_submissions(staging, clean, profile), profile)
-    others = clean.join(periods.select("customer_id").distinct(), "customer_id", "left_anti")
+    submissions = stored(customer_submissions(staging, clean, profile), "submissions")
+    periods = detail_periods(submissions, profile)
+    others = clean.join(submissions.select("customer_id").distinct(), "customer_id", "left_anti")
     return periods.unionByName(others.select("customer_id", F.col("inserted_at").alias("valid_from"),
                                              F.lit(None).cast("timestamp_ntz").alias("valid_to"), *FIELDS))
