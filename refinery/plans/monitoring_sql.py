@@ -197,6 +197,12 @@ FAILURE_WINDOWS_SQL = """
 SELECT dataset, date_trunc('hour', ts) AS window_start, count(DISTINCT log_id) AS failures
 FROM run_events WHERE status = 'FAILED' GROUP BY 1, 2"""
 
+OVERDUE_ATTEMPTS_SQL = """
+SELECT log_id, any_value(dataset) AS dataset, any_value(kind) AS kind, any_value(path) AS path, min(ts) AS started_at,
+       min(ts) + INTERVAL 24 HOURS AS overdue_at
+FROM run_events GROUP BY log_id
+HAVING max(seq) = 0 AND min(ts) + INTERVAL 24 HOURS < (SELECT max(ts) FROM run_events)"""
+
 STREAMED_ALERTS_SQL = """
 WITH f AS (SELECT log_id, arg_min(dataset, ts) AS dataset, arg_min(kind, ts) AS kind,
                   arg_min(message, ts) AS message, min(ts) AS ts

@@ -12,7 +12,7 @@ from refinery.sources.tables import table_path
 from refinery.streaming.customers import (current_staging, incremental_load_stream,
                                           read_clean_layer, staging_streams)
 from refinery.streaming.run_states import (alert_stream, current_states,
-                                           failure_window_stream, failure_windows,
+                                           failure_window_stream, failure_windows, overdue_attempts,
                                            read_alerts, run_state_stream)
 
 AS_OF = dt.datetime(2026, 7, 1)
@@ -30,6 +30,13 @@ def stream_run_states(spark: SparkSession, root: str) -> DataFrame:
     return current_states(spark, f"{ws}/states")
 
 
+def stream_stuck_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts on the live feed without an end after 24 hours, as of its latest event."""
+    ws = new_workspace(spark, "stream-stuck")
+    _finish(run_state_stream(spark, table_path(root, "run_events"), f"{ws}/states", f"{ws}/checkpoint"))
+    return overdue_attempts(spark, f"{ws}/states")
+
+
 def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "stream-alerts")
     _finish(alert_stream(spark, table_path(root, "run_events"), f"{ws}/alerts",

@@ -55,6 +55,19 @@ def current_states(spark: SparkSession, target: str) -> DataFrame:
     return read_current(spark, target, ["log_id"], BACKUP_LOG)
 
 
+def overdue_attempts(spark: SparkSession, target: str, hours: int = 24) -> DataFrame:
+    """Attempts of :func:`run_state_stream` that started over ``hours`` before the feed's latest event and have no end yet.
+
+    Read it at any time while the feed runs: an attempt is listed once it is overdue and no longer when its end
+    arrives, however late. An end without a start is never listed."""
+    states = current_states(spark, target)
+    latest = states.agg(F.greatest(F.max("started_at"), F.max("finished_at"))).scalar()
+    overdue_at = F.col("started_at") + F.make_dt_interval(hours=F.lit(hours))
+    return (states.filter(F.col("finished_at").isNull()).withColumn("overdue_at", overdue_at)
+            .filter(F.col("overdue_at") < latest)
+            .select("log_id", "dataset", "kind", "path", "started_at", "overdue_at"))
+
+
 def alert_stream(spark: SparkSession, events: str, alerts: str, checkpoint: str,
                  base_alerts: str | None = None, max_files_per_trigger: int | None = None,
                  once: bool = True) -> StreamingQuery:

@@ -85,6 +85,7 @@ CASES = [
     (snapshots.snapshot_restore, ss.RESTORED_CLEAN_SQL),
     (snapshots.snapshot_restore_keyless, ss.RESTORED_CLEAN_SQL),
     (streams.stream_run_states, ms.RUN_STATES_SQL),
+    (streams.stream_stuck_attempts, ms.OVERDUE_ATTEMPTS_SQL),
     (streams.stream_alerts, ms.STREAMED_ALERTS_SQL),
     (streams.stream_failure_windows, ms.FAILURE_WINDOWS_SQL),
     (streams.stream_staging, cs.STREAMED_STAGING_SQL),

@@ -1,5 +1,6 @@
 """Streaming jobs over several input files give the batch answers, also after a restart."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,12 +10,13 @@ from refinery.operators.runstates import fold_run_states
 from refinery.operators.staging import build_staging
 from refinery.operators.validate import judge
 from refinery.plans.etl import EtlStore, read_clean, run_etl
+from refinery.sources.schemas import RUN_EVENTS
 from refinery.sources.tables import read_table, table_path
 from refinery.streaming.customers import (current_staging, incremental_load_stream,
                                           read_clean_layer, staging_streams)
 from refinery.streaming.common import append_rows, read_appended
 from refinery.streaming.run_states import (alert_stream, current_states,
-                                           failure_window_stream, failure_windows,
+                                           failure_window_stream, failure_windows, overdue_attempts,
                                            read_alerts, run_state_stream)
 
 
@@ -167,3 +169,21 @@ def test_compacted_changes_read_the_same(spark, scratch):
     assert got == {"a": 3, "b": None, "c": 5}
     early = {r.k: r.v for r in read_current(spark, table, ["k"], schema, before=2).collect()}
     assert early == {"a": 2, "b": 1}
+
+
+def test_overdue_attempts_are_listed_until_their_end_arrives(spark, scratch):
+    """Made-up attempts: one that ends late, one that never ends, one whose end comes first, and one just started."""
+    feed, started = f"{scratch}/feed", dt.datetime(2026, 6, 1)
+    at = lambda hours: started + dt.timedelta(hours=hours)
+
+    def arrive(*events):
+        rows = [(log_id, seq, "crm", "FULL", "/p", "SUCCEEDED" if seq else "STARTED", None, ts) for log_id, seq, ts in events]
+        spark.createDataFrame(rows, RUN_EVENTS).coalesce(1).write.mode("append").parquet(feed)
+        run_state_stream(spark, feed, f"{scratch}/states", f"{scratch}/ck").awaitTermination()
+        return sorted(row.log_id for row in overdue_attempts(spark, f"{scratch}/states").collect())
+
+    assert arrive((1, 0, at(0)), (2, 0, at(1)), (3, 1, at(5))) == []
+    assert arrive((4, 0, at(24)), (1, 0, at(0))) == []
+    assert arrive((5, 0, at(25.5)), (3, 0, at(0.5))) == [1, 2]
+    assert arrive((1, 1, at(3)), (1, 1, at(3))) == [2]
+    assert arrive((5, 1, at(60))) == [2, 4]
