@@ -159,8 +159,8 @@ def is_contaminated(share: int = 20):
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents of which benchmark passages are a twentieth or more. Rows
-    without ``doc_id`` stay."""
+    """``docs`` without the documents of which benchmark passages are a twentieth or more. NULL texts
+    stay; rows without ``doc_id`` are judged like all others."""
     found = find_passages(docs.select(row_key().alias("doc_id"), "text"), benchmark)
     bad = found.filter(is_contaminated()).select(F.col("doc_id").alias("row key")).distinct()
     return docs.join(bad, row_key() == bad["row key"], "left_anti").select(*docs.columns)

@@ -85,8 +85,9 @@ def _element(data: bytes | _Bytes, at: int) -> tuple[int, int, int] | None:
 
 
 def _sequence_end(data: bytes | _Bytes) -> int | None:
-    """Where a private key's sequence at the start of ``data`` ends: a version number, then two or
-    more elements, all of which fill it exactly."""
+    """Where a private key's sequence at the start of ``data`` ends. Its elements fill it exactly: a version
+    number, then either two or more of which one is a string of bytes, or numbers only: five in the
+    traditional DSA form, eight or more in the RSA form."""
     outer = _element(data, 0)
     if not outer or outer[0] != 0x30 or outer[2] > len(data):
         return None
@@ -99,7 +100,9 @@ def _sequence_end(data: bytes | _Bytes) -> int | None:
             return None
         tags.append(inner[0])
         at = inner[2]
-    return at if len(tags) > 2 and set(tags) & {0x02, 0x04} and (0x04 in tags or len(tags) > 8) else None
+    if 0x04 in tags:
+        return at if len(tags) > 2 else None
+    return at if len(tags) > 8 or tags == [0x02] * 6 else None
 
 
 def _openssh_end(data: bytes | _Bytes) -> int | None:
@@ -114,11 +117,11 @@ def _openssh_end(data: bytes | _Bytes) -> int | None:
         if at + 4 > len(data):
             return None
     keys, at = int.from_bytes(data[at:at + 4], "big"), at + 4
-    for _ in range(min(keys, 16) + 1):
+    for _ in range(keys + 1):
         if at + 4 > len(data):
             return None
         at += 4 + int.from_bytes(data[at:at + 4], "big")
-    return at if 0 < keys <= 16 and at <= len(data) else None
+    return at if keys and at <= len(data) else None
 
 
 def _key_end(data: bytes | _Bytes) -> int | None:
@@ -195,7 +198,7 @@ def _redact_batches(batches: Iterable[pa.RecordBatch], mark: str) -> Iterator[pa
 
 
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with ``mark`` in place of every secret, or of several that overlap."""
+    """``docs`` with ``mark`` in place of every secret, or of several that overlap. NULL and empty texts stay."""
     return docs.mapInArrow(partial(_redact_batches, mark=mark), docs.schema)
 
 

@@ -196,10 +196,10 @@ def hex_digits(fingerprint: Column) -> Column:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, seed: int = 42) -> DataFrame:
-    """``docs`` with one row of each component: one with the smallest ``doc_id``. Rows without ``doc_id`` stay."""
+    """``docs`` with one row of each component: one with the smallest ``doc_id``, or one without where none has any."""
     rows = near_duplicates(docs.select(row_key().alias("doc_id"), "text"), shingle, distance, seed)
     first = F.col("doc_id") == F.col("component_id")
-    listed = stored(rows.filter(F.col("doc_id").isNotNull()).groupBy("doc_id", "component_id").count()
+    listed = stored(rows.groupBy("doc_id", "component_id").count()
                     .filter(~first | (F.col("count") > 1)).select(F.col("doc_id").alias("row key"), first.alias("first")), "simhash-rows")
     kept = docs.join(listed, row_key() == listed["row key"], "left_anti").select(*docs.columns)
     repeated = listed.filter("first").select("row key")

@@ -72,6 +72,6 @@ def test_empty_tables_and_removal(spark):
     passage = " ".join(f"p{i}" for i in range(20))
     docs = spark.createDataFrame([(1, passage), (1, "clean"), (2, passage + " other" * 400), (3, None), (None, passage)], "doc_id long, text string")
     items = spark.createDataFrame([(1, passage)], "item_id long, text string")
-    assert sorted(r.doc_id or 0 for r in decontaminate.drop_contaminated(docs, items).collect()) == [0, 1, 2, 3]
+    assert sorted(r.doc_id or 0 for r in decontaminate.drop_contaminated(docs, items).collect()) == [1, 2, 3]
     assert decontaminate.drop_contaminated(docs, items.limit(0)).count() == 5
     assert decontaminate.find_passages(docs.limit(0), items).count() == 0

@@ -51,6 +51,16 @@ def test_encoded_keys_need_their_structure():
         assert not [k for k, _ in kinds(f"a {text64(other)} b") if k == "key"]
 
 
+def test_keys_of_numbers_and_files_of_many_keys():
+    numbers = lambda count: encoded(0x30, NUMBER + encoded(2, bytes(range(1, 40))) * count)
+    found = {count: kinds(f"a {text64(numbers(count))} b") for count in range(1, 10)}
+    assert {count for count, spans in found.items() if spans} == {5, 8, 9}
+    for count in (1, 17, 300):
+        many = b"openssh-key-v1\0" + part(b"none") * 2 + part(b"") + count.to_bytes(4, "big") + part(b"p" * 50) * count + part(b"s" * 120)
+        assert kinds(f"a {text64(many)} b") == [("key", text64(many))]
+        assert kinds(f"a {text64(many[:-60])} b") == []
+
+
 def test_keys_in_quoted_and_indented_text():
     for key in (KEY, SSH):
         lines = re.findall(".{1,64}", text64(key))

@@ -77,7 +77,9 @@ def test_one_document_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     found = sorted((r.doc_id or 0, r.component_id) for r in kept.collect())
-    assert found in ([(0, 3), (3, 2), (9, 4)], [(0, 3), (3, 5), (9, 4)])
+    assert found in ([(3, 2), (9, 4)], [(3, 5), (9, 4)])
+    unnamed = spark.createDataFrame([(None, t) for t in ("a b c d e", "A b c d e", "a b c d e", "other words stand here", None, "")], "doc_id long, text string")
+    assert sorted((r.text or "").lower() for r in simhash.drop_near_duplicates(unnamed).collect()) == ["", "a b c d e", "other words stand here"]
     assert simhash.drop_near_duplicates(docs.limit(0)).collect() == []
 
 
