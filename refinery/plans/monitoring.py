@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from refinery.operators import monitoring as m
 from refinery.operators.runstates import fold_run_states, new_alerts, upsert_backup_log
+from refinery.operators.survival import finish_odds
 from refinery.session import new_workspace
 from refinery.sources.layers import read_segments, segment_path, version_path, write_whole
 from refinery.sources.schemas import ALERT_COLUMNS, BACKUP_ALERT, BACKUP_LOG_COLUMNS
@@ -69,6 +70,11 @@ def stuck_attempts(spark: SparkSession, root: str) -> DataFrame:
     return m.stuck_attempts(_log(spark, root), MONITOR_AS_OF)
 
 
+def backup_finish_odds(spark: SparkSession, root: str) -> DataFrame:
+    """The chance of every running attempt to end within the next hour."""
+    return finish_odds(_log(spark, root), MONITOR_AS_OF)
+
+
 def backup_duration_stats(spark: SparkSession, root: str) -> DataFrame:
     return m.backup_duration_stats(_log(spark, root))
 

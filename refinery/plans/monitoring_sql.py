@@ -254,3 +254,23 @@ SELECT log_id, dataset, kind,
        OR coalesce(finished_at > TIMESTAMP '2026-06-01', false) AS keep,
        (SELECT CAST(sum(size_bytes) AS BIGINT) FROM backup_catalog c WHERE c.log_id = ok.log_id) AS size_bytes
 FROM ok"""
+
+# Each running attempt beside every length at which others ended within the hour after its own.
+FINISH_ODDS_SQL = """
+WITH ended AS (
+  SELECT dataset, kind, epoch_us(finished_at) - epoch_us(started_at) AS len FROM backup_log
+  WHERE status IN ('SUCCEEDED', 'FAILED') AND finished_at >= started_at
+), running AS (
+  SELECT log_id, dataset, kind, epoch_us(TIMESTAMP '2026-06-01') - epoch_us(started_at) AS len FROM backup_log
+  WHERE status = 'STARTED' AND started_at <= TIMESTAMP '2026-06-01'
+), lengths AS (
+  SELECT dataset, kind, len, sum(done) AS e,
+         sum(count(*)) OVER (PARTITION BY dataset, kind ORDER BY len DESC) AS r
+  FROM (SELECT *, 1 AS done FROM ended UNION ALL SELECT dataset, kind, len, 0 FROM running)
+  GROUP BY dataset, kind, len
+)
+SELECT log_id, dataset, kind, CAST(len AS DOUBLE) / 1000000 AS running_s, 1 - coalesce((
+  SELECT product(1 - e / r) FROM lengths b
+  WHERE a.dataset IS NOT DISTINCT FROM b.dataset AND a.kind IS NOT DISTINCT FROM b.kind
+    AND b.e > 0 AND b.len > a.len AND b.len <= a.len + 3600000000), 1) AS finish_chance
+FROM running a"""

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from refinery.plans import (cleansing, cleansing_sql as cs, learned, learned_sql as ls,
+from refinery.plans import (cleansing, cleansing_sql as cs, discovery, discovery_sql as ds, learned, learned_sql as ls,
                             monitoring, monitoring_sql as ms, snapshots, snapshots_sql as ss,
                             streams, upkeep, upkeep_sql as us)
 from tests.oracle import assert_same, duckdb_over
@@ -64,6 +64,8 @@ CASES = [
     (monitoring.daily_backup_success_rate, ms.DAILY_SUCCESS_RATE_SQL),
     (monitoring.backup_staleness, ms.STALENESS_SQL),
     (monitoring.stuck_attempts, ms.STUCK_ATTEMPTS_SQL),
+    (monitoring.backup_finish_odds, ms.FINISH_ODDS_SQL),
+    (discovery.reject_drivers, ds.REJECT_DRIVERS_SQL),
     (monitoring.backup_duration_stats, ms.DURATION_STATS_SQL),
     (monitoring.duration_anomalies, ms.DURATION_ANOMALIES_SQL),
     (monitoring.failure_streaks, ms.FAILURE_STREAKS_SQL),
