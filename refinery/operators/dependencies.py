@@ -2,17 +2,23 @@
 
 Rules with one decider are judged first, all of them in one pass; then those with two, and so on. A
 rule is left out as soon as fewer of its deciders are known to be enough. Rows are counted by value
-before they are shuffled, so a very common value costs no more than a rare one.
+before they are shuffled, so a very common value costs no more than a rare one. Short numbers stand for
+the values, and a row is only looked at for rules whose deciders' values all occur in other rows too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refinery.operators.values import ONCE, numbered_values
+from refinery.session import stored
+
 _RESULT = "deciders string, decided string, rows long, exceptions long"
 
 
@@ -24,7 +30,8 @@ def column_dependencies(table: DataFrame, columns: Sequence[str], most_exception
     decided value; a rule holds with at most ``most_exceptions`` of the rows. Rules that need only some of the
     deciders of another one replace it. There is one result row per rule, so the list is small.
     """
-    texts = table.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    texts = stored(table.select(*[F.col(c).cast("string").alias(c) for c in columns]), "texts")
+    numbers = numbered_values(texts, columns)
     held: list[tuple[tuple[str, ...], str, int, int]] = []
     for size in range(1, len(columns)):
         rules = [(deciders, decided) for deciders in combinations(columns, size) for decided in columns
@@ -32,11 +39,12 @@ def column_dependencies(table: DataFrame, columns: Sequence[str], most_exception
         if not rules:
             break
         judged = F.array(*[
-            F.when(~F.greatest(*[F.col(c).isNull() for c in (*deciders, decided)]),
+            F.when(reduce(and_, [F.col(c) != ONCE for c in deciders], F.col(decided).isNotNull()),
                    F.struct(F.lit(k).alias("rule"), F.array(*deciders).alias("key"), F.col(decided).alias("value")))
             for k, (deciders, decided) in enumerate(rules)])
-        values = texts.select(F.inline(F.array_compact(judged))).groupBy("rule", "key", "value").count()
-        groups = values.groupBy("rule", "key").agg(F.sum("count").alias("rows"), F.max("count").alias("most")).filter("rows > 1")
+        values = numbers.select(F.inline(F.array_compact(judged))).groupBy("rule", "key", "value").count()
+        most = F.max(F.when(F.col("value") == ONCE, 1).otherwise(F.col("count")))
+        groups = values.groupBy("rule", "key").agg(F.sum("count").alias("rows"), most.alias("most")).filter("rows > 1")
         sums = groups.groupBy("rule").agg(F.sum("rows").alias("rows"), F.sum(F.col("rows") - F.col("most")).alias("exceptions"))
         held += [(*rules[r.rule], r.rows, r.exceptions) for r in sums.collect() if r.exceptions / r.rows <= most_exceptions]
     return table.sparkSession.createDataFrame([(",".join(some), *rest) for some, *rest in held], _RESULT)
