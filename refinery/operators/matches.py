@@ -7,13 +7,15 @@ built only where their pattern makes a match likely.
 
 from __future__ import annotations
 
-from itertools import combinations
+from functools import reduce
 from math import prod
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.operators.pairing import GROUP_ROWS, pairs_within
+from refinery.operators.values import ONCE, numbered_values
 
 ROUNDS = 50
 FIRST_AGREEMENT = 0.9
@@ -22,15 +24,14 @@ FIRST_AGREEMENT = 0.9
 def pattern_counts(records: DataFrame, fields: list[str]) -> list[int]:
     """How many pairs of ``records`` agree in exactly each set of ``fields``, by the set's number: field k is the
     bit k. A NULL agrees with nothing."""
-    counts = records.groupBy(*fields).agg(F.count(F.lit(1)).alias("n"))
-    sets = [[f for k, f in enumerate(fields) if number >> k & 1] for number in range(1 << len(fields))]
-    grouped = counts.groupingSets([[F.col(f) for f in chosen] for chosen in sets], *fields)
-    known = F.lit(True)
-    for field in fields:
-        known = known & ((F.grouping(field) == 1) | F.col(field).isNotNull())
-    number = sum((F.when(F.grouping(f) == 0, 1 << k).otherwise(0) for k, f in enumerate(fields)), F.lit(0))
-    pairs = (grouped.agg(F.sum("n").cast("decimal(38,0)").alias("n"), number.alias("number"), known.alias("known"))
-             .filter("known").groupBy("number").agg(F.sum(F.col("n") * (F.col("n") - 1)).alias("twice")))
+    def agreeing(number: int) -> Column:
+        chosen = [f for k, f in enumerate(fields) if number >> k & 1]
+        key = [(F.col(f) if f in chosen else F.lit(None).cast(records.schema[f].dataType)).alias(f) for f in fields]
+        return F.when(reduce(and_, [F.col(f).isNotNull() for f in chosen], F.lit(True)), F.struct(F.lit(number).alias("number"), *key))
+
+    sets = F.array_compact(F.array(*[agreeing(number) for number in range(1 << len(fields))]))
+    groups = records.select(F.inline(sets)).groupBy("number", *fields).agg(F.count(F.lit(1)).cast("decimal(38,0)").alias("n"))
+    pairs = groups.groupBy("number").agg(F.sum(F.col("n") * (F.col("n") - 1)).alias("twice"))
     least = {row.number: int(row.twice) // 2 for row in pairs.collect()}
     exact = [least.get(number, 0) for number in range(1 << len(fields))]
     for k in range(len(fields)):  # take out the pairs that agree in one more field
@@ -77,8 +78,11 @@ def matching_pairs(records: DataFrame, fields: list[str], least: float = 0.5, ro
     """(``a``, ``b``, ``probability``): all pairs of ``records`` whose chance to be a match is at least ``least``.
 
     ``records`` has a unique ``id`` and ``fields``, in which NULL agrees with nothing. The result depends on neither
-    the rows' order nor how they are stored.
+    the rows' order nor how they are stored. Values that only one record has can't agree, so they are left out
+    early, and numbers stand for the others.
     """
+    numbers = numbered_values(records.select("id", *fields), fields)
+    records = numbers.select("id", *[F.nullif(F.col(f), F.lit(ONCE)).alias(f) for f in fields])
     chances = match_chances(pattern_counts(records, fields), max(1, records.count()), rounds)
     likely = [number for number, chance in enumerate(chances) if chance >= least]
     keys = _smallest(likely)
