@@ -22,6 +22,8 @@ BUCKETS = 1 << 15
 FACTORS = 8
 #: Labelled documents that the model is fitted on at most; they are chosen by a hash of the id.
 SAMPLE = 8192
+#: Bytes of text whose features are worked out at once. They take many times the memory of the text.
+SLICE_BYTES = 2 << 20
 
 #: Byte classes whose shares of a text describe its structure.
 CLASSES = {
@@ -136,7 +138,7 @@ def fit(rows: Features, labels: np.ndarray, metadata: Sequence[str] = (), epochs
 
 
 def _feature_batches(batches: Iterable[pa.RecordBatch], metadata: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, most=SLICE_BYTES):
         rows = features(batch, metadata)
         cut = lambda x: [x[a:b].tobytes() for a, b in zip(rows.first, rows.first[1:])]
         yield pa.record_batch([pa.array(cut(rows.at.astype(np.uint16)), pa.binary()), pa.array(cut(rows.value), pa.binary()),
@@ -163,7 +165,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", metadata:
 
 
 def _score_batches(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, most=SLICE_BYTES):
         scores = pa.array(model.scores(features(batch, model.metadata)), pa.float64())
         yield pa.record_batch([batch.column("doc_id"), scores], ["doc_id", "score"])
 
@@ -177,7 +179,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def _kept_batches(batches: Iterable[pa.RecordBatch], model: Model, least: float) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, most=SLICE_BYTES):
         yield batch.filter(pa.array(model.scores(features(batch, model.metadata)) >= least))
 
 

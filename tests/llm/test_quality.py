@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from refinery.llm import quality
@@ -38,3 +39,20 @@ def test_odd_rows(spark):
     untaught = quality.train(docs, labels.filter(F.lit(False)))
     assert all(0 <= r.score <= 1 for r in quality.score(docs, untaught).collect())
     assert quality.score(docs.limit(0), model).collect() == []
+
+
+def test_features_are_made_of_a_few_megabytes_at_once(monkeypatch):
+    made = []
+
+    def watched(batch, metadata, plain=quality.features):
+        made.append(batch.column("text").nbytes)
+        return plain(batch, metadata)
+
+    texts = [f"word{k} " * 100_000 for k in range(9)]
+    batch = pa.record_batch({"doc_id": pa.array(range(9)), "text": texts, "n_chars": pa.array(map(len, texts))})
+    model = quality.fit(quality.features(batch.slice(0, 2), ["n_chars"]), np.array([0.0, 1.0]), ["n_chars"], epochs=1)
+    whole = model.scores(quality.features(batch, ["n_chars"]))
+    monkeypatch.setattr(quality, "features", watched)
+    scored = pa.Table.from_batches(quality._score_batches([batch], model))
+    assert scored.column("doc_id").to_pylist() == list(range(9)) and np.allclose(scored.column("score"), whole)
+    assert len(made) > 1 and max(made) <= 2_200_000
