@@ -63,7 +63,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as a table in a new folder of its own and read back: later steps neither
     repeat its work nor depend on the executors that did it."""
     path = f"{new_workspace(df.sparkSession, label)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -29,7 +29,7 @@ def segment_path(table: str, name: str) -> str:
 
 def write_whole(df: DataFrame, path: str) -> None:
     """Write ``df`` as one committed folder, replacing an earlier uncommitted attempt."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
 def committed_versions(spark: SparkSession, layer: str) -> list[int]:

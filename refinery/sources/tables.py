@@ -32,6 +32,16 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 SPREAD_BYTES = 1 << 30
 
 
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Spark's estimate of the size of ``df``. None if it has none: in a remote session, or for rows that don't come
+    from files, for which it names a size that no table has."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except PySparkAttributeError:
+        return None
+    return size if size < 1 << 56 else None
+
+
 def ensure_parallelism(df: DataFrame, most: int = SPREAD_BYTES) -> DataFrame:
     """Spread a small batch input over all cores when it arrives in fewer splits than there are (a small
     file, or one written as a single row group), so CPU-heavy projections do not run in one task.

@@ -3,9 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from refinery.operators.staging import build_staging
-from refinery.operators.validate import judge
+from refinery.operators.validate import judge, with_copies
 from refinery.sources.schemas import RAW
 
 BASE = dict(first_name="Ada", last_name="Er", email="ada@example.com", phone="05000000001",
@@ -110,3 +111,22 @@ def test_staging_keeps_one_row_per_raw_row(spark):
     rows = run(spark, *[{} for _ in range(5)])
     assert sorted(rows) == [1, 2, 3, 4, 5]
     assert all(r.reason is None for r in rows.values())
+
+
+def test_only_repeated_emails_are_moved(spark):
+    """Rows with an e-mail of their own stay in their partition, even where joins can't broadcast."""
+    rows = spark.range(0, 4_000, numPartitions=5).select(
+        F.col("id").alias("raw_id"), F.spark_partition_id().alias("before"),
+        F.when(F.col("id") % 100 != 7, F.concat((F.col("id") - F.when(F.col("id") % 10 == 1, 1).otherwise(0)).cast("string"),
+                                                F.lit("@example.com"))).alias("email"))
+    expected = {k: None if k % 100 == 7 else 2 if k % 10 < 2 else 1 for k in range(4_000)}
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = with_copies(rows, small_bytes=0).withColumn("after", F.spark_partition_id()).collect()
+        crowded = with_copies(rows, bits=64, small_bytes=0).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert {r.raw_id: r.copies for r in found} == {r.raw_id: r.copies for r in crowded} == expected
+    assert len(found) == len(crowded) == 4_000
+    assert all(r.before == r.after for r in found if r.copies != 2)
