@@ -120,3 +120,36 @@ def test_quantiles_of_small_large_and_zero_groups(spark):
     for r in m.approx_duration_quantiles(log).collect():
         for col in ("p50_s", "p95_s"):
             assert abs(getattr(r, col) - getattr(exact[r.dataset], col)) <= 0.02 * getattr(exact[r.dataset], col)
+
+
+def test_overlaps_match_looking_at_every_pair(spark, monkeypatch):
+    """Made-up attempts with equal starts, touching ends, open ends, empty and reversed intervals, repeated rows and
+    ids against the order of starts, over several blocks."""
+    monkeypatch.setattr(m, "BLOCK", 4)
+    monkeypatch.setattr(m, "PAIRS_PER_TASK", 50)
+    rows = []
+    for i in range(60):
+        start = T0 + dt.timedelta(hours=(i * 7) % 40)
+        end = None if i % 9 == 0 else start + dt.timedelta(hours=(i * 5) % 13 - 1)
+        rows.append(("ab"[i % 5 == 0], 100 - i if i % 2 else i, start, end))
+    rows += rows[:3]
+    log = spark.createDataFrame(rows, "dataset string, log_id long, started_at timestamp_ntz, finished_at timestamp_ntz")
+    open_end = T0 + dt.timedelta(days=3)
+    spans = [(d, i, s, e or open_end) for d, i, s, e in rows]
+    expected = sorted((d, i, j) for d, i, s, e in spans for other, j, t, u in spans
+                      if d == other and i < j and s < e and t < u and s < u and t < e)
+    assert len(expected) > 200
+    assert sorted(map(tuple, m.overlapping_attempts(log, open_end).collect())) == expected
+
+
+def test_overlaps_of_unfinished_attempts_take_little_room(spark, scratch):
+    """One attempt in 100 never ends, so it overlaps all later ones of its dataset: about 4.5 million pairs."""
+    start = F.lit(T0).cast("timestamp_ntz") + F.make_dt_interval(mins=(F.col("log_id") * 10).cast("int"))
+    log = (spark.range(30_000).select(F.lit("crm").alias("dataset"), F.col("id").alias("log_id"))
+           .withColumn("started_at", start)
+           .withColumn("finished_at", F.when(F.col("log_id") % 100 != 0, start + F.make_dt_interval(mins=F.lit(5)))))
+    m.overlapping_attempts(log, T0 + dt.timedelta(days=400)).write.parquet(f"{scratch}/pairs")
+    pairs = spark.read.parquet(f"{scratch}/pairs").count()
+    assert pairs == sum(29_999 - i for i in range(0, 30_000, 100))
+    written = sum(os.path.getsize(f"{scratch}/pairs/{name}") for name in os.listdir(f"{scratch}/pairs"))
+    assert written < pairs
